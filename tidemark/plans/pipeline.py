@@ -1,0 +1,373 @@
+"""The refresh pipeline: current source files -> lake CSV -> staging -> decade-partitioned fact.
+
+Stages exchange data only through storage, as the three writes of one Spark
+application:
+
+* land: bind the current files' records to their headers, validate (required
+  columns per file, whole years, strict days), type, and replace the lake CSV;
+* stage: re-read the lake CSV by column name, re-validate and re-type, and
+  replace the staging table under its explicit schema;
+* build: compute the annual fact with window expressions and replace the fact
+  table, partitioned by decade and clustered by entity.
+
+Each replacement is validate-then-publish (`tidemark.sources.tables`), so a
+failing stage leaves its previous output intact while earlier stages' outputs
+stay. Row counts are collected with `DataFrame.observe` on the writes, with no
+extra scans.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tidemark.functions.csv_fields import null_if_token
+from tidemark.functions.parsing import (
+    coerce_double,
+    coerce_long_strict,
+    coerce_text,
+    extract_year,
+    parse_day_strict,
+)
+from tidemark.operators.conform import MissingColumnsError, drop_nulls, require_columns
+from tidemark.operators.series import latest_per_period, period_delta, rolling_mean, round_measures
+from tidemark.plans.specs import FACT_COLUMNS, SEA_LEVEL, SPECS, TEMPERATURE, DatasetSpec
+from tidemark.sources.fields import data_fields, headers
+from tidemark.sources.lake import Lake, current_objects
+from tidemark.sources.tables import (
+    load_staging,
+    read_csv,
+    read_table,
+    write_lake_csv,
+    write_range_partitioned,
+)
+
+# ---------------------------------------------------------------------------
+# Source side
+
+
+def current_files(lake: Lake, dataset: str, listed_by: Column | None = None) -> DataFrame:
+    """The dataset's current objects (optionally as of a listing cutoff)."""
+    return current_objects(lake.objects(), listed_by).where(F.col("dataset") == dataset)
+
+
+def missing_required(header: Column, required: list[str]) -> Column:
+    """ARRAY<STRING> of required names absent from a header list, in required order."""
+    names = F.array(*[F.lit(c) for c in required])
+    present = F.coalesce(header, F.array().cast("array<string>"))
+    return F.filter(names, lambda c: ~F.array_contains(present, c))
+
+
+def validate_headers(header_table: DataFrame, spec: DatasetSpec) -> None:
+    """Raise MissingColumnsError naming every required column some file lacks.
+
+    Only a bounded summary reaches the driver: the distinct missing names (at
+    most the required list) and a few example object names.
+    """
+    bad = header_table.select(
+        "object_name", missing_required(F.col("header"), spec.required).alias("missing")
+    ).where(F.size("missing") > 0)
+    summary = bad.agg(
+        F.array_distinct(F.flatten(F.collect_set("missing"))).alias("missing"),
+        F.slice(F.sort_array(F.collect_set("object_name")), 1, 20).alias("examples"),
+    ).collect()[0]
+    if summary["missing"]:
+        missing = [c for c in spec.required if c in set(summary["missing"])]
+        raise MissingColumnsError(missing, where=f"{spec.name} files {summary['examples']}")
+
+
+def source_fields(
+    lake: Lake,
+    spec: DatasetSpec,
+    objects: DataFrame | None = None,
+    tokens_to_null: bool = True,
+) -> DataFrame:
+    """Data records of `objects` (default: current files) with the required fields as text."""
+    objects = current_files(lake, spec.name) if objects is None else objects
+    records = lake.records(spec.name)
+    return data_fields(records, headers(records, objects), spec.required, tokens_to_null)
+
+
+def type_temperature(df: DataFrame, anomaly: str) -> DataFrame:
+    return df.select(
+        coerce_text(F.col("entity")).alias("entity"),
+        coerce_text(F.col("code")).alias("code"),
+        coerce_long_strict(F.col("year")).alias("year"),
+        coerce_double(F.col(anomaly)).alias("global_temperature_anomaly"),
+    )
+
+
+def type_sea_level(df: DataFrame, average: str) -> DataFrame:
+    return df.select(
+        coerce_text(F.col("entity")).alias("entity"),
+        coerce_text(F.col("code")).alias("code"),
+        parse_day_strict(F.col("day")).alias("day"),
+        coerce_double(F.col("sea_level_church_and_white_2011")).alias("sea_level_church_and_white_2011"),
+        coerce_double(F.col("sea_level_uhslc")).alias("sea_level_uhslc"),
+        coerce_double(F.col(average)).alias("sea_level_change"),
+    )
+
+
+def normalise(fields: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Rename and type bound source fields; every row is kept, strict casts fail the job."""
+    if spec.name == TEMPERATURE:
+        return type_temperature(fields, "near_surface_temperature_anomaly")
+    return type_sea_level(fields, "sea_level_average")
+
+
+def retype_lake(raw: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Type the all-string lake CSV columns by name, with the same rules as the source."""
+    raw = raw.select(*[null_if_token(F.col(c)).alias(c) for c in spec.lake_columns])
+    if spec.name == TEMPERATURE:
+        return type_temperature(raw, "global_temperature_anomaly")
+    return type_sea_level(raw, "sea_level_change")
+
+
+def staged_rows(lake: Lake, spec: DatasetSpec, objects: DataFrame | None = None) -> DataFrame:
+    """Typed staging rows computed straight from the source files (no lake round trip).
+
+    The lake CSV round trip is exact (doubles print in round-trip form), so these
+    equal the rows a refresh loads into staging.
+    """
+    objects = current_files(lake, spec.name) if objects is None else objects
+    records = lake.records(spec.name)
+    head = headers(records, objects)
+    validate_headers(head, spec)
+    return normalise(data_fields(records, head, spec.required), spec)
+
+
+# ---------------------------------------------------------------------------
+# Facts
+
+
+def build_fact_temperature(stg: DataFrame) -> DataFrame:
+    """Valid rows with a five-row trailing mean per entity, rounded to six places.
+
+    Per entity, rows are ordered by year, then anomaly descending; repeated rows
+    are not collapsed. Rounding happens after averaging.
+    """
+    base = drop_nulls(stg, ["year", "global_temperature_anomaly"]).select(
+        "year", "entity", F.col("global_temperature_anomaly").alias("temperature_anomaly")
+    )
+    smoothed = rolling_mean(
+        base,
+        ["entity"],
+        [F.col("year").asc(), F.col("temperature_anomaly").desc()],
+        "temperature_anomaly",
+        rows=5,
+        out="anomaly_5yr_avg",
+    )
+    return round_measures(smoothed, ["temperature_anomaly", "anomaly_5yr_avg"], 6).select(
+        *FACT_COLUMNS[TEMPERATURE]
+    )
+
+
+def build_fact_sea_level(stg: DataFrame) -> DataFrame:
+    """Last reading per entity and year, fallback series, change from the previous year.
+
+    Order matters: rank on the last day first, then resolve the value from that one
+    row (blended series, else Church and White), then drop years without a value,
+    then difference against the previous remaining year, and round last.
+    """
+    dated = drop_nulls(stg, ["day"])
+    last = latest_per_period(
+        dated,
+        ["entity"],
+        "day",
+        extract_year(F.col("day")),
+        tiebreak=[
+            F.col("sea_level_change").desc_nulls_last(),
+            F.col("sea_level_church_and_white_2011").desc_nulls_last(),
+            F.col("sea_level_uhslc").desc_nulls_last(),
+        ],
+        period_name="year",
+    )
+    annual = last.select(
+        "entity",
+        "year",
+        F.coalesce("sea_level_change", "sea_level_church_and_white_2011").alias("sea_level_change"),
+    ).where(F.col("sea_level_change").isNotNull())
+    delta = period_delta(annual, ["entity"], [F.col("year").asc()], "sea_level_change", out="yoy_change_mm")
+    return round_measures(delta, ["sea_level_change", "yoy_change_mm"], 4).select(*FACT_COLUMNS[SEA_LEVEL])
+
+
+FACT_BUILDERS = {TEMPERATURE: build_fact_temperature, SEA_LEVEL: build_fact_sea_level}
+
+
+def fact_rows(lake: Lake, dataset: str, objects: DataFrame | None = None) -> DataFrame:
+    """The fact a refresh would write, computed in one plan from the source files."""
+    return FACT_BUILDERS[dataset](staged_rows(lake, SPECS[dataset], objects))
+
+
+# ---------------------------------------------------------------------------
+# Refresh
+
+
+@dataclass(frozen=True)
+class MartPaths:
+    """Where one mart keeps its layers; all under a root chosen by the caller."""
+
+    root: str
+
+    def lake_csv(self, dataset: str) -> str:
+        return f"{self.root}/lake/raw/{dataset}"
+
+    def staging(self, dataset: str) -> str:
+        return f"{self.root}/staging/stg_{dataset}"
+
+    def fact(self, dataset: str) -> str:
+        return f"{self.root}/mart/fact_{dataset}"
+
+    def quarantine(self) -> str:
+        return f"{self.root}/mart/quarantine"
+
+
+@dataclass
+class StageCounts:
+    fetched: int | None = None
+    normalised: int | None = None
+    loaded: int | None = None
+    fact_rows: int | None = None
+    extra: dict = field(default_factory=dict)
+
+
+def _count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    obs = Observation(name)
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+
+def land(lake: Lake, spec: DatasetSpec, paths: MartPaths, counts: StageCounts) -> None:
+    """Validate, rename and type the current source files; replace the lake CSV."""
+    objects = current_files(lake, spec.name)
+    records = lake.records(spec.name)
+    head = headers(records, objects)
+    validate_headers(head, spec)
+    fields, fetched = _count(data_fields(records, head, spec.required), f"fetched_{spec.name}")
+    typed, normalised = _count(normalise(fields, spec), f"normalised_{spec.name}")
+    write_lake_csv(typed, paths.lake_csv(spec.name))
+    counts.fetched = fetched.get["rows"]
+    counts.normalised = normalised.get["rows"]
+
+
+def stage(spark: SparkSession, spec: DatasetSpec, paths: MartPaths, counts: StageCounts) -> None:
+    """Re-read the lake CSV by name, re-validate and re-type it, replace staging."""
+    uri = paths.lake_csv(spec.name)
+    raw = require_columns(read_csv(spark, uri), spec.lake_columns, where=uri)
+    raw, read = _count(raw, f"read_{spec.name}")
+    typed, loaded = _count(retype_lake(raw, spec), f"loaded_{spec.name}")
+    load_staging(typed, spec.staging_schema, paths.staging(spec.name))
+    counts.extra["read"] = read.get["rows"]
+    counts.loaded = loaded.get["rows"]
+
+
+def build(spark: SparkSession, spec: DatasetSpec, paths: MartPaths, counts: StageCounts) -> None:
+    """Compute the fact from staging and replace it in the decade layout."""
+    stg = read_table(spark, paths.staging(spec.name))
+    fact, written = _count(FACT_BUILDERS[spec.name](stg), f"fact_{spec.name}")
+    write_range_partitioned(fact, paths.fact(spec.name), cluster=["entity", "year"])
+    counts.fact_rows = written.get["rows"]
+
+
+def refresh(
+    lake: Lake, dataset: str, paths: MartPaths, start: str = "source", counts: StageCounts | None = None
+) -> StageCounts:
+    """Rebuild lake CSV, staging and fact for one dataset, stopping at the first failure.
+
+    `start="staging"` restarts from the existing lake CSV without reading any
+    source file.
+    """
+    spec = SPECS[dataset]
+    counts = StageCounts() if counts is None else counts
+    if start not in ("source", "staging"):
+        raise ValueError(f"start must be 'source' or 'staging', not {start!r}")
+    if start == "source":
+        land(lake, spec, paths, counts)
+    stage(lake.spark, spec, paths, counts)
+    build(lake.spark, spec, paths, counts)
+    return counts
+
+
+def read_fact_table(spark: SparkSession, paths: MartPaths, dataset: str) -> DataFrame:
+    return read_table(spark, paths.fact(dataset)).select(*FACT_COLUMNS[dataset])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, over views lake_objects, temperature_records and
+# sea_level_records). The tests compare the Spark jobs with these statements.
+
+from tidemark.functions.parsing import NUMBER_PATTERN as _NUM  # noqa: E402
+from tidemark.sources.fields import fields_sql as _fields_sql  # noqa: E402
+from tidemark.sources.lake import CURRENT_OBJECTS_SQL as _CURRENT  # noqa: E402
+
+
+def _current_of(dataset: str) -> str:
+    return f"SELECT * FROM ({_CURRENT}) c WHERE dataset = '{dataset}'"
+
+
+def _number_sql(col: str) -> str:
+    return f"CASE WHEN regexp_matches({col}, '{_NUM}') THEN TRY_CAST({col} AS DOUBLE) END"
+
+
+def _day_sql(col: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches({col}, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}$') "
+        f"THEN CAST(try_strptime({col}, '%Y-%m-%d') AS DATE) END"
+    )
+
+
+SOURCE_FIELDS_TEMPERATURE_SQL = _fields_sql(
+    _current_of("temperature"), "temperature_records", SPECS[TEMPERATURE].required
+)
+SOURCE_FIELDS_SEA_LEVEL_SQL = _fields_sql(
+    _current_of("sea_level"), "sea_level_records", SPECS[SEA_LEVEL].required
+)
+
+STAGED_TEMPERATURE_SQL = f"""
+SELECT entity, code,
+       CAST({_number_sql('year')} AS BIGINT) AS year,
+       {_number_sql('near_surface_temperature_anomaly')} AS global_temperature_anomaly
+FROM ({SOURCE_FIELDS_TEMPERATURE_SQL}) f
+"""
+
+STAGED_SEA_LEVEL_SQL = f"""
+SELECT entity, code, {_day_sql('day')} AS day,
+       {_number_sql('sea_level_church_and_white_2011')} AS sea_level_church_and_white_2011,
+       {_number_sql('sea_level_uhslc')} AS sea_level_uhslc,
+       {_number_sql('sea_level_average')} AS sea_level_change
+FROM ({SOURCE_FIELDS_SEA_LEVEL_SQL}) f
+"""
+
+FACT_TEMPERATURE_SQL = f"""
+WITH base AS (
+    SELECT year, entity, global_temperature_anomaly AS a
+    FROM ({STAGED_TEMPERATURE_SQL}) s
+    WHERE year IS NOT NULL AND global_temperature_anomaly IS NOT NULL
+)
+SELECT year, entity,
+       round(a, 6) + 0.0 AS temperature_anomaly,
+       round(avg(a) OVER (PARTITION BY entity ORDER BY year, a DESC
+                          ROWS BETWEEN 4 PRECEDING AND CURRENT ROW), 6) + 0.0 AS anomaly_5yr_avg
+FROM base
+"""
+
+FACT_SEA_LEVEL_SQL = f"""
+WITH ranked AS (
+    SELECT *, CAST(year(day) AS BIGINT) AS yr,
+           row_number() OVER (
+               PARTITION BY entity, year(day)
+               ORDER BY day DESC, sea_level_change DESC NULLS LAST,
+                        sea_level_church_and_white_2011 DESC NULLS LAST,
+                        sea_level_uhslc DESC NULLS LAST) AS rn
+    FROM ({STAGED_SEA_LEVEL_SQL}) s
+    WHERE day IS NOT NULL
+),
+kept AS (
+    SELECT entity, yr AS year, coalesce(sea_level_change, sea_level_church_and_white_2011) AS v
+    FROM ranked WHERE rn = 1 AND coalesce(sea_level_change, sea_level_church_and_white_2011) IS NOT NULL
+)
+SELECT year, entity, round(v, 4) + 0.0 AS sea_level_change,
+       round(v - lag(v) OVER (PARTITION BY entity ORDER BY year), 4) + 0.0 AS yoy_change_mm
+FROM kept
+"""
