@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.csv_fields import null_if_token
+from tidemark.functions.parsing import NUMBER_PATTERN as _NUM
 from tidemark.functions.parsing import (
     coerce_double,
     coerce_long_strict,
@@ -33,8 +34,11 @@ from tidemark.functions.parsing import (
 )
 from tidemark.operators.conform import MissingColumnsError, drop_nulls, require_columns
 from tidemark.operators.series import latest_per_period, period_delta, rolling_mean, round_measures
+from tidemark.plans.sql_text import sql_round
 from tidemark.plans.specs import FACT_COLUMNS, SEA_LEVEL, SPECS, TEMPERATURE, DatasetSpec
 from tidemark.sources.fields import data_fields, headers
+from tidemark.sources.fields import fields_sql as _fields_sql
+from tidemark.sources.lake import CURRENT_OBJECTS_SQL as _CURRENT
 from tidemark.sources.lake import Lake, current_objects
 from tidemark.sources.tables import (
     load_staging,
@@ -142,29 +146,34 @@ def staged_rows(lake: Lake, spec: DatasetSpec, objects: DataFrame | None = None)
 # Facts
 
 
-def build_fact_temperature(stg: DataFrame) -> DataFrame:
-    """Valid rows with a five-row trailing mean per entity, rounded to six places.
+def temperature_order() -> list[Column]:
+    """Row order within an entity's temperature series: year, then anomaly descending."""
+    return [F.col("year").asc(), F.col("temperature_anomaly").desc()]
 
-    Per entity, rows are ordered by year, then anomaly descending; repeated rows
-    are not collapsed. Rounding happens after averaging.
-    """
+
+def fact_temperature_unrounded(stg: DataFrame) -> DataFrame:
+    """The temperature fact before its final rounding."""
     base = drop_nulls(stg, ["year", "global_temperature_anomaly"]).select(
         "year", "entity", F.col("global_temperature_anomaly").alias("temperature_anomaly")
     )
-    smoothed = rolling_mean(
-        base,
-        ["entity"],
-        [F.col("year").asc(), F.col("temperature_anomaly").desc()],
-        "temperature_anomaly",
-        rows=5,
-        out="anomaly_5yr_avg",
+    return rolling_mean(
+        base, ["entity"], temperature_order(), "temperature_anomaly", rows=5, out="anomaly_5yr_avg"
     )
+
+
+def fact_temperature(stg: DataFrame) -> DataFrame:
+    """Valid rows with a five-row trailing mean per entity, rounded to six places.
+
+    Per entity, rows are ordered by year, then anomaly descending; repeated rows
+    are not collapsed. Rounding happens after averaging.
+    """
+    smoothed = fact_temperature_unrounded(stg)
     return round_measures(smoothed, ["temperature_anomaly", "anomaly_5yr_avg"], 6).select(
         *FACT_COLUMNS[TEMPERATURE]
     )
 
 
-def build_fact_sea_level(stg: DataFrame) -> DataFrame:
+def fact_sea_level_unrounded(stg: DataFrame) -> DataFrame:
     """Last reading per entity and year, fallback series, change from the previous year.
 
     Order matters: rank on the last day first, then resolve the value from that one
@@ -189,11 +198,16 @@ def build_fact_sea_level(stg: DataFrame) -> DataFrame:
         "year",
         F.coalesce("sea_level_change", "sea_level_church_and_white_2011").alias("sea_level_change"),
     ).where(F.col("sea_level_change").isNotNull())
-    delta = period_delta(annual, ["entity"], [F.col("year").asc()], "sea_level_change", out="yoy_change_mm")
+    return period_delta(annual, ["entity"], [F.col("year").asc()], "sea_level_change", out="yoy_change_mm")
+
+
+def fact_sea_level(stg: DataFrame) -> DataFrame:
+    """The sea-level fact, rounded to four places after differencing."""
+    delta = fact_sea_level_unrounded(stg)
     return round_measures(delta, ["sea_level_change", "yoy_change_mm"], 4).select(*FACT_COLUMNS[SEA_LEVEL])
 
 
-FACT_BUILDERS = {TEMPERATURE: build_fact_temperature, SEA_LEVEL: build_fact_sea_level}
+FACT_BUILDERS = {TEMPERATURE: fact_temperature, SEA_LEVEL: fact_sea_level}
 
 
 def fact_rows(lake: Lake, dataset: str, objects: DataFrame | None = None) -> DataFrame:
@@ -297,9 +311,6 @@ def read_fact_table(spark: SparkSession, paths: MartPaths, dataset: str) -> Data
 # Reference SQL (DuckDB dialect, over views lake_objects, temperature_records and
 # sea_level_records). The tests compare the Spark jobs with these statements.
 
-from tidemark.functions.parsing import NUMBER_PATTERN as _NUM  # noqa: E402
-from tidemark.sources.fields import fields_sql as _fields_sql  # noqa: E402
-from tidemark.sources.lake import CURRENT_OBJECTS_SQL as _CURRENT  # noqa: E402
 
 
 def _current_of(dataset: str) -> str:
@@ -339,20 +350,24 @@ SELECT entity, code, {_day_sql('day')} AS day,
 FROM ({SOURCE_FIELDS_SEA_LEVEL_SQL}) f
 """
 
-FACT_TEMPERATURE_SQL = f"""
-WITH base AS (
+FACT_TEMPERATURE_UNROUNDED_SQL = f"""
+SELECT year, entity, a AS temperature_anomaly,
+       avg(a) OVER (PARTITION BY entity ORDER BY year, a DESC
+                    ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS anomaly_5yr_avg
+FROM (
     SELECT year, entity, global_temperature_anomaly AS a
     FROM ({STAGED_TEMPERATURE_SQL}) s
     WHERE year IS NOT NULL AND global_temperature_anomaly IS NOT NULL
-)
-SELECT year, entity,
-       round(a, 6) + 0.0 AS temperature_anomaly,
-       round(avg(a) OVER (PARTITION BY entity ORDER BY year, a DESC
-                          ROWS BETWEEN 4 PRECEDING AND CURRENT ROW), 6) + 0.0 AS anomaly_5yr_avg
-FROM base
+) base
 """
 
-FACT_SEA_LEVEL_SQL = f"""
+FACT_TEMPERATURE_SQL = f"""
+SELECT year, entity, {sql_round("temperature_anomaly", 6)} AS temperature_anomaly,
+       {sql_round("anomaly_5yr_avg", 6)} AS anomaly_5yr_avg
+FROM ({FACT_TEMPERATURE_UNROUNDED_SQL}) u
+"""
+
+FACT_SEA_LEVEL_UNROUNDED_SQL = f"""
 WITH ranked AS (
     SELECT *, CAST(year(day) AS BIGINT) AS yr,
            row_number() OVER (
@@ -367,7 +382,200 @@ kept AS (
     SELECT entity, yr AS year, coalesce(sea_level_change, sea_level_church_and_white_2011) AS v
     FROM ranked WHERE rn = 1 AND coalesce(sea_level_change, sea_level_church_and_white_2011) IS NOT NULL
 )
-SELECT year, entity, round(v, 4) + 0.0 AS sea_level_change,
-       round(v - lag(v) OVER (PARTITION BY entity ORDER BY year), 4) + 0.0 AS yoy_change_mm
+SELECT year, entity, v AS sea_level_change,
+       v - lag(v) OVER (PARTITION BY entity ORDER BY year) AS yoy_change_mm
 FROM kept
 """
+
+FACT_SEA_LEVEL_SQL = f"""
+SELECT year, entity, {sql_round("sea_level_change", 4)} AS sea_level_change,
+       {sql_round("yoy_change_mm", 4)} AS yoy_change_mm
+FROM ({FACT_SEA_LEVEL_UNROUNDED_SQL}) u
+"""
+
+
+# ---------------------------------------------------------------------------
+# Jobs over a lake root: each takes (spark, lake_root) and returns its result.
+
+
+def _fresh_mart(spark: SparkSession) -> MartPaths:
+    from tidemark.session import fresh_dir
+
+    return MartPaths(fresh_dir(spark, "mart"))
+
+
+def _remember(spark: SparkSession, lake_root: str, dataset: str, paths: MartPaths) -> None:
+    from tidemark.plans.mart import remember
+
+    remember(spark, lake_root, dataset, paths)
+
+
+def source_fields_temperature(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Current temperature files split into header-bound text fields, one row per data record."""
+    return source_fields(Lake(spark, lake_root), SPECS[TEMPERATURE]).drop("n_fields")
+
+
+def source_fields_sea_level(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Current sea-level files split into header-bound text fields, one row per data record."""
+    return source_fields(Lake(spark, lake_root), SPECS[SEA_LEVEL]).drop("n_fields")
+
+
+def _land_job(spark: SparkSession, lake_root: str, dataset: str) -> DataFrame:
+    paths = _fresh_mart(spark)
+    land(Lake(spark, lake_root), SPECS[dataset], paths, StageCounts())
+    return retype_lake(read_csv(spark, paths.lake_csv(dataset)), SPECS[dataset])
+
+
+def land_temperature(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Write the normalised temperature lake CSV; returns its rows, re-read by name."""
+    return _land_job(spark, lake_root, TEMPERATURE)
+
+
+def land_sea_level(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Write the normalised sea-level lake CSV; returns its rows, re-read by name."""
+    return _land_job(spark, lake_root, SEA_LEVEL)
+
+
+def _stage_job(spark: SparkSession, lake_root: str, dataset: str) -> DataFrame:
+    paths = _fresh_mart(spark)
+    counts = StageCounts()
+    land(Lake(spark, lake_root), SPECS[dataset], paths, counts)
+    stage(spark, SPECS[dataset], paths, counts)
+    return read_table(spark, paths.staging(dataset))
+
+
+def stage_temperature(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Land, then load stg_temperature from the lake CSV; returns the staging rows."""
+    return _stage_job(spark, lake_root, TEMPERATURE)
+
+
+def stage_sea_level(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Land, then load stg_sea_level from the lake CSV; returns the staging rows."""
+    return _stage_job(spark, lake_root, SEA_LEVEL)
+
+
+def _refresh_job(spark: SparkSession, lake_root: str, dataset: str) -> DataFrame:
+    paths = _fresh_mart(spark)
+    refresh(Lake(spark, lake_root), dataset, paths)
+    _remember(spark, lake_root, dataset, paths)
+    return read_fact_table(spark, paths, dataset)
+
+
+def refresh_temperature(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Full temperature refresh into a fresh mart; returns the fact rows written."""
+    return _refresh_job(spark, lake_root, TEMPERATURE)
+
+
+def refresh_sea_level(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Full sea-level refresh into a fresh mart; returns the fact rows written."""
+    return _refresh_job(spark, lake_root, SEA_LEVEL)
+
+
+def build_fact_temperature(spark: SparkSession, lake_root: str) -> DataFrame:
+    """fact_temperature as the refresh builds and lays it out; returns its rows."""
+    return _refresh_job(spark, lake_root, TEMPERATURE)
+
+
+def build_fact_sea_level(spark: SparkSession, lake_root: str) -> DataFrame:
+    """fact_sea_level as the refresh builds and lays it out; returns its rows."""
+    return _refresh_job(spark, lake_root, SEA_LEVEL)
+
+
+def _restage_job(spark: SparkSession, lake_root: str, dataset: str) -> DataFrame:
+    paths = _fresh_mart(spark)
+    lake = Lake(spark, lake_root)
+    # The precondition: a lake CSV landed from the current files.
+    land(lake, SPECS[dataset], paths, StageCounts())
+    refresh(lake, dataset, paths, start="staging")
+    return read_fact_table(spark, paths, dataset)
+
+
+def restage_temperature(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Rebuild stg_temperature and fact_temperature from the landed lake CSV alone."""
+    return _restage_job(spark, lake_root, TEMPERATURE)
+
+
+def restage_sea_level(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Rebuild stg_sea_level and fact_sea_level from the landed lake CSV alone."""
+    return _restage_job(spark, lake_root, SEA_LEVEL)
+
+
+def refresh_all(lake: Lake, paths: MartPaths) -> dict[str, tuple[str, StageCounts]]:
+    """Refresh temperature, then sea level, stopping at the first failure."""
+    outcome: dict[str, tuple[str, StageCounts]] = {}
+    failed = False
+    for dataset in (TEMPERATURE, SEA_LEVEL):
+        counts = StageCounts()
+        if failed:
+            outcome[dataset] = ("skipped", counts)
+            continue
+        try:
+            refresh(lake, dataset, paths, counts=counts)
+            outcome[dataset] = ("ok", counts)
+        except Exception as err:  # a failed stage: report it and stop
+            if not _is_job_failure(err):
+                raise
+            outcome[dataset] = ("failed", counts)
+            failed = True
+    return outcome
+
+
+def _is_job_failure(err: Exception) -> bool:
+    from pyspark.errors import PySparkException
+
+    return isinstance(err, (MissingColumnsError, PySparkException)) or "Py4J" in type(err).__name__
+
+
+def refresh_climate_mart(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Refresh both datasets in order and report each one's status and fact rows."""
+    paths = _fresh_mart(spark)
+    outcome = refresh_all(Lake(spark, lake_root), paths)
+    for dataset, (status, _) in outcome.items():
+        if status == "ok":
+            _remember(spark, lake_root, dataset, paths)
+    rows = [
+        (dataset, status, counts.fact_rows if status == "ok" else None)
+        for dataset, (status, counts) in outcome.items()
+    ]
+    return spark.createDataFrame(rows, "dataset string, status string, fact_rows bigint")
+
+
+def stage_row_counts(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Rows fetched, normalised, loaded and written per dataset in one refresh of each."""
+    lake = Lake(spark, lake_root)
+    paths = _fresh_mart(spark)
+    rows = []
+    for dataset in (TEMPERATURE, SEA_LEVEL):
+        counts = StageCounts()
+        try:
+            refresh(lake, dataset, paths, counts=counts)
+            _remember(spark, lake_root, dataset, paths)
+        except Exception as err:
+            if not _is_job_failure(err):
+                raise
+        rows.append((dataset, counts.fetched, counts.normalised, counts.loaded, counts.fact_rows))
+    return spark.createDataFrame(
+        rows, "dataset string, fetched bigint, normalised bigint, loaded bigint, fact_rows bigint"
+    )
+
+
+# Reference SQL for the job reports (expected on a lake whose current files are valid).
+REFRESH_CLIMATE_MART_SQL = f"""
+SELECT 'temperature' AS dataset, 'ok' AS status, (SELECT count(*) FROM ({FACT_TEMPERATURE_SQL}) t) AS fact_rows
+UNION ALL
+SELECT 'sea_level', 'ok', (SELECT count(*) FROM ({FACT_SEA_LEVEL_SQL}) s)
+"""
+
+STAGE_ROW_COUNTS_SQL = f"""
+SELECT 'temperature' AS dataset,
+       (SELECT count(*) FROM ({SOURCE_FIELDS_TEMPERATURE_SQL}) a) AS fetched,
+       (SELECT count(*) FROM ({STAGED_TEMPERATURE_SQL}) b) AS normalised,
+       (SELECT count(*) FROM ({STAGED_TEMPERATURE_SQL}) c) AS loaded,
+       (SELECT count(*) FROM ({FACT_TEMPERATURE_SQL}) d) AS fact_rows
+UNION ALL
+SELECT 'sea_level',
+       (SELECT count(*) FROM ({SOURCE_FIELDS_SEA_LEVEL_SQL}) a),
+       (SELECT count(*) FROM ({STAGED_SEA_LEVEL_SQL}) b),
+       (SELECT count(*) FROM ({STAGED_SEA_LEVEL_SQL}) c),
+       (SELECT count(*) FROM ({FACT_SEA_LEVEL_SQL}) d)
+"""
