@@ -87,7 +87,7 @@ def _all_fields(lake: Lake, dataset: str, columns: list[str], tokens_to_null: bo
     records = lake.records(dataset)
     head = headers(records, objects).withColumn("header_fields", F.size("header"))
     return data_fields(
-        records, head, columns, tokens_to_null, keep=["header_fields", "is_current", "header"]
+        records, head, columns, tokens_to_null, keep=["header_fields", "is_current", "header"], objects=objects
     )
 
 

@@ -91,7 +91,7 @@ def source_fields(
     """Data records of `objects` (default: current files) with the required fields as text."""
     objects = current_files(lake, spec.name) if objects is None else objects
     records = lake.records(spec.name)
-    return data_fields(records, headers(records, objects), spec.required, tokens_to_null)
+    return data_fields(records, headers(records, objects), spec.required, tokens_to_null, objects=objects)
 
 
 def type_temperature(df: DataFrame, anomaly: str) -> DataFrame:
@@ -139,7 +139,7 @@ def staged_rows(lake: Lake, spec: DatasetSpec, objects: DataFrame | None = None)
     records = lake.records(spec.name)
     head = headers(records, objects)
     validate_headers(head, spec)
-    return normalise(data_fields(records, head, spec.required), spec)
+    return normalise(data_fields(records, head, spec.required, objects=objects), spec)
 
 
 # ---------------------------------------------------------------------------
@@ -258,7 +258,7 @@ def land(lake: Lake, spec: DatasetSpec, paths: MartPaths, counts: StageCounts) -
     records = lake.records(spec.name)
     head = headers(records, objects)
     validate_headers(head, spec)
-    fields, fetched = _count(data_fields(records, head, spec.required), f"fetched_{spec.name}")
+    fields, fetched = _count(data_fields(records, head, spec.required, objects=objects), f"fetched_{spec.name}")
     typed, normalised = _count(normalise(fields, spec), f"normalised_{spec.name}")
     write_lake_csv(typed, paths.lake_csv(spec.name))
     counts.fetched = fetched.get["rows"]

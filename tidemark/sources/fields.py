@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.csv_fields import NULL_TOKENS, null_if_token, split_fields
+from tidemark.sources.lake import spread
 
 # Most objects whose headers are shipped to every task; above it the bind is a
 # shuffle join on object_id with AQE skew splitting.
@@ -39,6 +40,15 @@ def small_enough_to_broadcast(df: DataFrame, limit: int = BROADCAST_HEADER_LIMIT
     return df.limit(limit + 1).count() <= limit
 
 
+def headers_to_broadcast(header_table: DataFrame, objects: DataFrame | None = None) -> bool:
+    """Whether the per-object header table is small enough to ship to every task.
+
+    The header table has one row per object, so counting the objects (a scan
+    of the listing only) bounds it without reading any records.
+    """
+    return small_enough_to_broadcast(objects if objects is not None else header_table)
+
+
 def data_fields(
     records: DataFrame,
     header_table: DataFrame,
@@ -46,12 +56,15 @@ def data_fields(
     tokens_to_null: bool = True,
     keep: list[str] | None = None,
     broadcast: bool | None = None,
+    objects: DataFrame | None = None,
 ) -> DataFrame:
     """Data records of the objects in `header_table`, with `columns` bound by header name.
 
     Output: object_id, record_no, the header-table columns listed in `keep`, one
     STRING column per name in `columns`, and `n_fields` (the record's field count).
     With `tokens_to_null`, empty fields and missing-value tokens become NULL.
+    `objects`, when given, is the listing the header table was built from; its
+    row count decides the broadcast.
     """
     keep = keep or []
     positions = header_table.select(
@@ -60,10 +73,10 @@ def data_fields(
         *[F.array_position(F.col("header"), name).alias(f"_pos_{i}") for i, name in enumerate(columns)],
     )
     if broadcast is None:
-        broadcast = small_enough_to_broadcast(positions)
+        broadcast = headers_to_broadcast(positions, objects)
     if broadcast:
         positions = F.broadcast(positions)
-    data = records.where(F.col("record_no") > 0).select(
+    data = spread(records.where(F.col("record_no") > 0)).select(
         "object_id", "record_no", split_fields(F.col("record")).alias("_fields")
     )
     bound = data.join(positions, "object_id")

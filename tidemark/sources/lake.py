@@ -31,6 +31,18 @@ class Lake:
         return self.spark.read.parquet(f"{self.root}/{dataset}_records.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that arrives in fewer tasks than the cluster has cores.
+
+    A large lake is read in many splits and passes through unchanged; a small
+    file with a single row group would otherwise be parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def _winner_order() -> list[Column]:
     return [F.col("generation").desc(), F.col("object_id").asc()]
 
