@@ -12,10 +12,33 @@ from pyspark.sql import functions as F
 from tidemark.operators.series import round_half_up
 
 
+# Exact arithmetic for means of decimal-valued measures: sums do not depend on
+# row order or partitioning, and decimal ties round away from zero as stated.
+EXACT = "decimal(38,12)"
+
+
 def is_finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))
 
 
+def _not_exact(c: Column) -> Column:
+    """True for values decimal arithmetic cannot hold: NaN, infinities, magnitudes of 1e20 and up."""
+    return F.isnan(c) | ~(F.abs(c) < 1e20)
+
+
+def exact_mean(c: Column, window=None) -> Column:
+    """Mean of `c` in exact decimal arithmetic; IEEE doubles when any value is infinite or NaN.
+
+    With `window`, the mean is taken over that window instead of a group.
+    """
+    bad = F.count_if(_not_exact(c))
+    exact = F.avg(c.cast(EXACT))
+    plain = F.avg(c)
+    if window is not None:
+        bad, exact, plain = bad.over(window), exact.over(window), plain.over(window)
+    return F.when(bad == 0, exact.cast("double")).otherwise(plain)
+
+
 def top_n(df: DataFrame, keys: list[str], order: list[Column], n: int, rank: str = "rank") -> DataFrame:
     """The first `n` rows per key by `order`, numbered 1..n (ties numbered in turn)."""
     w = Window.partitionBy(*keys).orderBy(*order)
@@ -56,10 +79,14 @@ def interpolate_gaps(yearly: DataFrame, keys: list[str], time: str, value: str,
         "_v1",
         F.explode(F.sequence(F.col(time) + 1, F.col("_t1") - 1)).alias(time),
     )
-    frac = (F.col(time) - F.col("_t0")) / (F.col("_t1") - F.col("_t0"))
-    return filled.select(
-        *keys, F.col(time), round_half_up(F.col("_v0") + (F.col("_v1") - F.col("_v0")) * frac, digits).alias("filled")
-    )
+    # (v0 * (t1 - t) + v1 * (t - t0)) / (t1 - t0), in exact decimals for moderate values.
+    t, t0, t1 = (F.col(c).cast("int") for c in (time, "_t0", "_t1"))
+    d0, d1 = F.col("_v0").cast("decimal(24,12)"), F.col("_v1").cast("decimal(24,12)")
+    exact = ((d0 * (t1 - t) + d1 * (t - t0)) / (t1 - t0)).cast("double")
+    plain = (F.col("_v0") * (t1 - t) + F.col("_v1") * (t - t0)) / (t1 - t0)
+    small = (F.abs(F.col("_v0")) < 1e11) & (F.abs(F.col("_v1")) < 1e11)
+    value = F.when(small, exact).otherwise(plain)
+    return filled.select(*keys, F.col(time), round_half_up(value, digits).alias("filled"))
 
 
 def best_two_level_split(
@@ -69,7 +96,8 @@ def best_two_level_split(
 
     Candidate t splits rows into time < t and time >= t, both with at least
     `min_side` rows; the cost is the summed squared deviation from each side's
-    mean. Values are centred on the series mean first for numerical stability.
+    mean. Values are centred on the series mean first for numerical stability;
+    the reported side means are exact decimal means (finite values only).
     Built from per-time sums and running window sums: no pairs are formed.
     """
     centred = df.withColumn("_c", F.col(value) - F.avg(value).over(Window.partitionBy(key)))
@@ -77,7 +105,7 @@ def best_two_level_split(
         F.count(F.lit(1)).alias("_n"),
         F.sum("_c").alias("_s"),
         F.sum(F.col("_c") * F.col("_c")).alias("_ss"),
-        F.sum(value).alias("_raw"),
+        F.sum(F.col(value).cast(EXACT)).alias("_raw"),
     )
     before = Window.partitionBy(key).orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(key)
@@ -87,7 +115,7 @@ def best_two_level_split(
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("nl"),
         F.coalesce(F.sum("_s").over(before), F.lit(0.0)).alias("sl"),
         F.coalesce(F.sum("_ss").over(before), F.lit(0.0)).alias("ssl"),
-        F.coalesce(F.sum("_raw").over(before), F.lit(0.0)).alias("rawl"),
+        F.coalesce(F.sum("_raw").over(before), F.lit(0).cast(EXACT)).alias("rawl"),
         F.sum("_n").over(whole).alias("nt"),
         F.sum("_s").over(whole).alias("st"),
         F.sum("_ss").over(whole).alias("sst"),
@@ -102,6 +130,6 @@ def best_two_level_split(
     return best.select(
         key,
         F.col(time).alias("break_year"),
-        round_half_up(F.col("rawl") / F.col("nl"), digits).alias("mean_before"),
-        round_half_up((F.col("rawt") - F.col("rawl")) / nr, digits).alias("mean_after"),
+        round_half_up((F.col("rawl") / F.col("nl")).cast("double"), digits).alias("mean_before"),
+        round_half_up(((F.col("rawt") - F.col("rawl")) / nr).cast("double"), digits).alias("mean_after"),
     )

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.buckets import range_bucket
 from tidemark.operators.series import period_delta, rolling_mean, round_half_up
-from tidemark.operators.stats import best_two_level_split, interpolate_gaps, is_finite, ols_slope, top_n
+from tidemark.operators.stats import (
+    best_two_level_split,
+    exact_mean,
+    interpolate_gaps,
+    is_finite,
+    ols_slope,
+    top_n,
+)
 from tidemark.plans.dashboard import BUCKET_SQL
 from tidemark.plans.mart import fact_table, staging_table
 from tidemark.plans.refresh import (
@@ -25,7 +32,7 @@ from tidemark.plans.refresh import (
     fact_sea_level_unrounded,
     fact_temperature_unrounded,
 )
-from tidemark.plans.sql_text import sql_round
+from tidemark.plans.sql_text import sql_exact_mean, sql_round
 from tidemark.plans.specs import SEA_LEVEL, TEMPERATURE
 
 BASELINE_LO, BASELINE_HI = 1951, 1980
@@ -43,7 +50,7 @@ def decadal_mean_anomaly(spark: SparkSession, lake_root: str) -> DataFrame:
     fact = fact_table(spark, lake_root, TEMPERATURE)
     return fact.groupBy("entity", range_bucket(F.col("year")).alias("year_bucket")).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        round_half_up(F.avg("temperature_anomaly"), 6).alias("mean_anomaly"),
+        round_half_up(exact_mean(F.col("temperature_anomaly")), 6).alias("mean_anomaly"),
     )
 
 
@@ -51,7 +58,7 @@ def rebased_temperature_anomaly(spark: SparkSession, lake_root: str) -> DataFram
     """Each anomaly restated against the entity's own 1951-1980 mean (one window, no join)."""
     fact = fact_table(spark, lake_root, TEMPERATURE)
     in_base = F.col("year").between(BASELINE_LO, BASELINE_HI)
-    baseline = F.avg(F.when(in_base, F.col("temperature_anomaly"))).over(Window.partitionBy("entity"))
+    baseline = exact_mean(F.when(in_base, F.col("temperature_anomaly")), Window.partitionBy("entity"))
     return fact.select(
         "entity",
         "year",
@@ -119,7 +126,8 @@ def temperature_yoy_change(spark: SparkSession, lake_root: str) -> DataFrame:
 def sea_level_rolling_mean(spark: SparkSession, lake_root: str) -> DataFrame:
     """Per entity, a five-row trailing mean of the unrounded annual sea level."""
     fact = fact_sea_level_unrounded(staging_table(spark, lake_root, SEA_LEVEL))
-    rolled = rolling_mean(fact, ["entity"], [F.col("year").asc()], "sea_level_change", rows=5, out="mean_5")
+    w = Window.partitionBy("entity").orderBy(F.col("year").asc()).rowsBetween(-4, 0)
+    rolled = fact.withColumn("mean_5", exact_mean(F.col("sea_level_change"), w))
     return rolled.select(
         "entity",
         "year",
@@ -151,7 +159,7 @@ def temperature_trend_slope(
 
 def yearly_means(fact: DataFrame, value: str = "temperature_anomaly") -> DataFrame:
     """One row per entity and year: the mean of its finite values that year."""
-    return fact.where(is_finite(F.col(value))).groupBy("entity", "year").agg(F.avg(value).alias("value"))
+    return fact.where(is_finite(F.col(value))).groupBy("entity", "year").agg(exact_mean(F.col(value)).alias("value"))
 
 
 def gap_filled_temperature(spark: SparkSession, lake_root: str) -> DataFrame:
@@ -231,14 +239,13 @@ SELECT entity, CAST(rnk AS INTEGER) AS rank, year, temperature_anomaly FROM (
 
 DECADAL_MEAN_ANOMALY_SQL = f"""
 SELECT entity, CAST({BUCKET_SQL} AS BIGINT) AS year_bucket, count(*) AS n_rows,
-       {sql_round("avg(temperature_anomaly)", 6)} AS mean_anomaly
+       {sql_round(sql_exact_mean("temperature_anomaly"), 6)} AS mean_anomaly
 FROM ({FACT_TEMPERATURE_SQL}) f GROUP BY 1, 2
 """
 
 REBASED_TEMPERATURE_ANOMALY_SQL = f"""
 SELECT entity, year, temperature_anomaly,
-       {sql_round("""temperature_anomaly - avg(CASE WHEN year BETWEEN 1951 AND 1980 THEN temperature_anomaly END)
-             OVER (PARTITION BY entity)""", 6)} AS rebased_anomaly
+       {sql_round("temperature_anomaly - " + sql_exact_mean("CASE WHEN year BETWEEN 1951 AND 1980 THEN temperature_anomaly END", "OVER (PARTITION BY entity)"), 6)} AS rebased_anomaly
 FROM ({FACT_TEMPERATURE_SQL}) f
 """
 
@@ -277,8 +284,7 @@ FROM ({FACT_TEMPERATURE_UNROUNDED_SQL}) f
 
 SEA_LEVEL_ROLLING_MEAN_SQL = f"""
 SELECT entity, year, {sql_round("sea_level_change", 4)} AS sea_level_change,
-       {sql_round("""avg(sea_level_change) OVER (PARTITION BY entity ORDER BY year
-             ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)""", 4)} AS mean_5
+       {sql_round(sql_exact_mean("sea_level_change", "OVER (PARTITION BY entity ORDER BY year ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)"), 4)} AS mean_5
 FROM ({FACT_SEA_LEVEL_UNROUNDED_SQL}) f
 """
 
@@ -297,14 +303,15 @@ FROM ({FACT_TEMPERATURE_SQL}) f GROUP BY entity
 
 GAP_FILLED_TEMPERATURE_SQL = f"""
 WITH yearly AS (
-    SELECT entity, year, avg(temperature_anomaly) AS v FROM ({FACT_TEMPERATURE_SQL}) f
+    SELECT entity, year, {sql_exact_mean("temperature_anomaly")} AS v FROM ({FACT_TEMPERATURE_SQL}) f
     WHERE isfinite(temperature_anomaly) GROUP BY entity, year
 ),
 pairs AS (
     SELECT entity, year AS y0, v AS v0, lead(year) OVER w AS y1, lead(v) OVER w AS v1
     FROM yearly WINDOW w AS (PARTITION BY entity ORDER BY year)
 )
-SELECT entity, y AS year, {sql_round("v0 + (v1 - v0) * (y - y0) / (y1 - y0)", 6)} AS filled
+SELECT entity, y AS year,
+       {sql_round("(CAST(v0 AS DECIMAL(24, 12)) * (y1 - y) + CAST(v1 AS DECIMAL(24, 12)) * (y - y0)) / (y1 - y0)", 6)} AS filled
 FROM pairs, LATERAL (SELECT unnest(range(y0 + 1, y1)) AS y) r
 WHERE y1 - y0 > 1
 """
@@ -318,8 +325,8 @@ costs AS (
     SELECT c.entity, c.year,
            count(*) FILTER (WHERE r.year < c.year) AS nl,
            count(*) FILTER (WHERE r.year >= c.year) AS nr,
-           avg(r.a) FILTER (WHERE r.year < c.year) AS ml,
-           avg(r.a) FILTER (WHERE r.year >= c.year) AS mr,
+           CAST(avg(CAST(r.a AS DECIMAL(38, 12))) FILTER (WHERE r.year < c.year) AS DOUBLE) AS ml,
+           CAST(avg(CAST(r.a AS DECIMAL(38, 12))) FILTER (WHERE r.year >= c.year) AS DOUBLE) AS mr,
            coalesce(var_pop(r.a) FILTER (WHERE r.year < c.year), 0) * count(*) FILTER (WHERE r.year < c.year)
              + coalesce(var_pop(r.a) FILTER (WHERE r.year >= c.year), 0) * count(*) FILTER (WHERE r.year >= c.year) AS cost
     FROM cand c JOIN rows_ r ON c.entity IS NOT DISTINCT FROM r.entity
