@@ -41,9 +41,9 @@ def _required_array(dataset: Column) -> Column:
     )
 
 
-def all_headers(lake: Lake) -> DataFrame:
-    """Every listed object with its header field list (NULL when it has no record 0)."""
-    objects = listed_objects(lake)
+def all_headers(lake: Lake, objects: DataFrame | None = None) -> DataFrame:
+    """Every listed object (or those given) with its header field list (NULL without record 0)."""
+    objects = listed_objects(lake) if objects is None else objects
     parts = [
         headers(lake.records(ds), objects.where(F.col("dataset") == ds)) for ds in DATASETS
     ]
@@ -81,9 +81,11 @@ def header_rename_candidates(spark: SparkSession, lake_root: str) -> DataFrame:
     return candidates.distinct()
 
 
-def _all_fields(lake: Lake, dataset: str, columns: list[str], tokens_to_null: bool = True) -> DataFrame:
-    """Data records of every listed object of a dataset, bound to `columns`, with listing columns."""
-    objects = listed_objects(lake).where(F.col("dataset") == dataset)
+def _all_fields(
+    lake: Lake, dataset: str, columns: list[str], tokens_to_null: bool = True, objects: DataFrame | None = None
+) -> DataFrame:
+    """Data records of every listed object of a dataset (or those given), bound to `columns`."""
+    objects = (listed_objects(lake) if objects is None else objects).where(F.col("dataset") == dataset)
     records = lake.records(dataset)
     head = headers(records, objects).withColumn("header_fields", F.size("header"))
     return data_fields(
@@ -110,37 +112,48 @@ def record_shape_check(spark: SparkSession, lake_root: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def fractional_years(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Temperature records whose year is a number but not a finite whole one."""
-    rows = _all_fields(Lake(spark, lake_root), TEMPERATURE, ["year"])
+def fractional_year_rows(lake: Lake, objects: DataFrame | None = None) -> DataFrame:
+    rows = _all_fields(lake, TEMPERATURE, ["year"], objects=objects)
     has_year = F.array_contains(F.col("header"), "year")
     return rows.where(has_year & is_fractional_number(F.col("year"))).select(
         "object_id", "record_no", F.col("year").alias("raw_year"), "is_current"
     )
 
 
-def malformed_days(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Sea-level records whose day is present but not a real Y-M-D date."""
-    rows = _all_fields(Lake(spark, lake_root), SEA_LEVEL, ["day"])
+def fractional_years(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Temperature records whose year is a number but not a finite whole one."""
+    return fractional_year_rows(Lake(spark, lake_root))
+
+
+def malformed_day_rows(lake: Lake, objects: DataFrame | None = None) -> DataFrame:
+    rows = _all_fields(lake, SEA_LEVEL, ["day"], objects=objects)
     has_day = F.array_contains(F.col("header"), "day")
     return rows.where(has_day & F.col("day").isNotNull() & ~is_strict_day(F.col("day"))).select(
         "object_id", "record_no", F.col("day").alias("raw_day"), "is_current"
     )
 
 
-def bad_objects(lake: Lake) -> DataFrame:
-    """Every listed object that would fail a refresh, with its sorted distinct reasons."""
-    head = all_headers(lake)
+def malformed_days(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Sea-level records whose day is present but not a real Y-M-D date."""
+    return malformed_day_rows(Lake(spark, lake_root))
+
+
+def bad_objects(lake: Lake, objects: DataFrame | None = None) -> DataFrame:
+    """Every listed object (or those given) that would fail a refresh, with sorted distinct reasons.
+
+    `objects` needs the listing columns and is_current.
+    """
+    objects = listed_objects(lake) if objects is None else objects
+    head = all_headers(lake, objects)
     present = F.coalesce(F.col("header"), F.array().cast("array<string>"))
     missing = F.filter(_required_array(F.col("dataset")), lambda c: ~F.array_contains(present, c))
     reasons = head.where(F.size(missing) > 0).select("object_id", F.lit("missing_columns").alias("reason"))
-    spark = lake.spark
-    frac = fractional_years(spark, lake.root).select("object_id", F.lit("fractional_year").alias("reason"))
-    days = malformed_days(spark, lake.root).select("object_id", F.lit("malformed_day").alias("reason"))
+    frac = fractional_year_rows(lake, objects).select("object_id", F.lit("fractional_year").alias("reason"))
+    days = malformed_day_rows(lake, objects).select("object_id", F.lit("malformed_day").alias("reason"))
     grouped = reasons.unionByName(frac).unionByName(days).groupBy("object_id").agg(
         F.array_sort(F.collect_set("reason")).alias("reasons")
     )
-    return listed_objects(lake).join(grouped, "object_id").select(*LISTING, "reasons")
+    return objects.join(grouped, "object_id").select(*LISTING, "reasons")
 
 
 def quarantine_bad_objects(spark: SparkSession, lake_root: str) -> DataFrame:
