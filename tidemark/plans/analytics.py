@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.buckets import range_bucket
+from tidemark.operators.pairs import top_correlated_partners
 from tidemark.operators.series import period_delta, rolling_mean, round_half_up
 from tidemark.operators.stats import (
     best_two_level_split,
@@ -174,6 +175,15 @@ def mean_shift_breakpoint(spark: SparkSession, lake_root: str) -> DataFrame:
     return best_two_level_split(fact, "entity", "year", "temperature_anomaly")
 
 
+def cross_entity_correlation(spark: SparkSession, lake_root: str, top: int = 5, min_common: int = 20) -> DataFrame:
+    """For every entity, the `top` other entities whose yearly anomaly correlates most with it."""
+    fact = fact_table(spark, lake_root, TEMPERATURE).where(
+        is_finite(F.col("temperature_anomaly")) & F.col("entity").isNotNull()
+    )
+    yearly = fact.groupBy("entity", "year").agg(F.avg("temperature_anomaly").alias("value"))
+    return top_correlated_partners(yearly, top=top, min_common=min_common)
+
+
 SIGMA_SCHEMA = "entity string, n_kept bigint, n_removed bigint, rounds int, mean_kept double, std_kept double"
 
 
@@ -336,3 +346,22 @@ SELECT entity, year AS break_year, {sql_round("ml", 6)} AS mean_before, {sql_rou
     SELECT *, row_number() OVER (PARTITION BY entity ORDER BY cost, year) AS rn FROM costs WHERE nl >= 5 AND nr >= 5
 ) b WHERE rn = 1
 """
+
+CROSS_ENTITY_CORRELATION_SQL = f"""
+WITH v AS (
+    SELECT entity, year, avg(temperature_anomaly) AS a FROM ({FACT_TEMPERATURE_SQL}) f
+    WHERE isfinite(temperature_anomaly) AND entity IS NOT NULL GROUP BY entity, year
+),
+p AS (
+    SELECT x.entity, y.entity AS partner, count(*) AS common_years,
+           covar_pop(x.a, y.a) / nullif(stddev_pop(x.a) * stddev_pop(y.a), 0) AS r
+    FROM v x JOIN v y ON x.year = y.year AND x.entity <> y.entity
+    GROUP BY x.entity, y.entity HAVING count(*) >= 20
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY entity ORDER BY round(r, 6) DESC, partner) AS rk
+    FROM p WHERE r IS NOT NULL AND NOT isnan(r)
+)
+SELECT entity, CAST(rk AS INTEGER) AS rank, partner, common_years, {sql_round("r", 6)} AS r
+FROM ranked WHERE rk <= 5
+"""
