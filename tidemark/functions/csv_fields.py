@@ -49,9 +49,13 @@ def unquote_field(field: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """ARRAY<STRING> of the record's unquoted fields; nothing is trimmed."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
-    return F.transform(raw, unquote_field)
+    """ARRAY<STRING> of the record's unquoted fields; nothing is trimmed.
+
+    Records without a double quote (most of them) take a plain comma split;
+    only quoted records go through the field pattern and unquoting.
+    """
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1), unquote_field)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ",", -1))
 
 
 def null_if_token(value: Column, tokens: list[str] | None = None) -> Column:
