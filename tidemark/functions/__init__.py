@@ -1,12 +1,15 @@
 """Column-level functions: CSV field splitting, lenient and strict parsing, range buckets."""
 
-from tidemark.functions.csv_fields import NULL_TOKENS, split_fields, unquote_field, null_if_token
+from tidemark.functions.csv_fields import NULL_TOKENS, null_if_token, null_tokens, split_fields, unquote_field
 from tidemark.functions.parsing import (
     NUMBER_PATTERN,
     coerce_text,
     coerce_double,
     is_number,
+    coerce_long,
     coerce_long_strict,
+    first_available,
+    parse_date,
     is_fractional_number,
     parse_day_strict,
     is_strict_day,
@@ -20,6 +23,10 @@ __all__ = [
     "split_fields",
     "unquote_field",
     "null_if_token",
+    "null_tokens",
+    "coerce_long",
+    "parse_date",
+    "first_available",
     "NUMBER_PATTERN",
     "coerce_text",
     "coerce_double",

@@ -62,3 +62,9 @@ def null_if_token(value: Column, tokens: list[str] | None = None) -> Column:
     """NULL for an empty field or one that equals a missing-value token exactly."""
     tokens = NULL_TOKENS if tokens is None else tokens
     return F.when((value != "") & ~value.isin(tokens), value)
+
+
+def null_tokens(df, tokens: list[str] | None = None, columns: list[str] | None = None):
+    """Apply `null_if_token` to every string column of `df` (or the listed ones)."""
+    names = columns or [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    return df.withColumns({c: null_if_token(F.col(c), tokens) for c in names})

@@ -74,3 +74,18 @@ def parse_day_strict(value: Column) -> Column:
 
 def extract_year(day: Column) -> Column:
     return F.year(day).cast("long")
+
+
+def coerce_long(value: Column, what: str = "year") -> Column:
+    """Lenient parse to a nullable BIGINT; a fractional or infinite value fails the job."""
+    return coerce_long_strict(value, what)
+
+
+def parse_date(value: Column) -> Column:
+    """Strict Y-M-D date: NULL passes, malformed text fails the job."""
+    return parse_day_strict(value)
+
+
+def first_available(*cols: Column) -> Column:
+    """The first non-NULL of the given series, in order (the fallback chain)."""
+    return F.coalesce(*cols)

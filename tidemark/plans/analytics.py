@@ -158,6 +158,15 @@ def temperature_trend_slope(
     return slopes.select("entity", "n_rows", F.col("slope").alias("slope_per_decade"))
 
 
+def sea_level_trend_slope(
+    spark: SparkSession, lake_root: str, lo: int | None = None, hi: int | None = None
+) -> DataFrame:
+    """Per entity, the least-squares rate of sea-level change in mm per year over lo..hi."""
+    fact = fact_table(spark, lake_root, SEA_LEVEL, lo, hi)
+    slopes = ols_slope(fact, ["entity"], "sea_level_change", "year", scale=1.0, digits=4)
+    return slopes.select("entity", "n_rows", F.col("slope").alias("mm_per_year"))
+
+
 def yearly_means(fact: DataFrame, value: str = "temperature_anomaly") -> DataFrame:
     """One row per entity and year: the mean of its finite values that year."""
     return fact.where(is_finite(F.col(value))).groupBy("entity", "year").agg(exact_mean(F.col(value)).alias("value"))
@@ -311,6 +320,13 @@ SELECT entity, count(*) AS n_rows,
 FROM ({FACT_TEMPERATURE_SQL}) f GROUP BY entity
 """
 
+SEA_LEVEL_TREND_SLOPE_SQL = f"""
+SELECT entity, count(*) AS n_rows,
+       CASE WHEN count(DISTINCT year) >= 2
+            THEN {sql_round("covar_pop(sea_level_change, year) / var_pop(year)", 4)} END AS mm_per_year
+FROM ({FACT_SEA_LEVEL_SQL}) f GROUP BY entity
+"""
+
 GAP_FILLED_TEMPERATURE_SQL = f"""
 WITH yearly AS (
     SELECT entity, year, {sql_exact_mean("temperature_anomaly")} AS v FROM ({FACT_TEMPERATURE_SQL}) f

@@ -70,6 +70,15 @@ def hemisphere_temperature(
     return hemisphere_columns(fact_table(spark, lake_root, TEMPERATURE, lo, hi)).orderBy("year")
 
 
+def hemisphere_gap(
+    spark: SparkSession, lake_root: str, lo: int = DEFAULT_LO, hi: int = DEFAULT_HI
+) -> DataFrame:
+    """Per year with both hemispheres: northern minus southern smoothed anomaly, for lo..hi."""
+    both = hemisphere_columns(fact_table(spark, lake_root, TEMPERATURE, lo, hi))
+    gap = both.where(F.col("northern").isNotNull() & F.col("southern").isNotNull())
+    return gap.select("year", round_half_up(F.col("northern") - F.col("southern"), 6).alias("gap")).orderBy("year")
+
+
 def sea_level_trend(
     spark: SparkSession, lake_root: str, lo: int = DEFAULT_LO, hi: int = DEFAULT_HI
 ) -> DataFrame:
@@ -161,6 +170,11 @@ WHERE entity IN ('Northern Hemisphere', 'Southern Hemisphere') AND year BETWEEN
 GROUP BY year
 """
 
+HEMISPHERE_GAP_SQL = f"""
+SELECT year, {sql_round("northern - southern", 6)} AS gap FROM ({HEMISPHERE_TEMPERATURE_SQL}) h
+WHERE northern IS NOT NULL AND southern IS NOT NULL ORDER BY year
+"""
+
 SEA_LEVEL_TREND_SQL = f"""
 SELECT year, sea_level_change FROM ({FACT_SEA_LEVEL_SQL}) f
 WHERE entity = 'World' AND year BETWEEN 1993 AND 2020

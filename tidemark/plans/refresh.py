@@ -30,6 +30,7 @@ from tidemark.functions.parsing import (
     coerce_long_strict,
     coerce_text,
     extract_year,
+    first_available,
     parse_day_strict,
 )
 from tidemark.operators.conform import MissingColumnsError, drop_nulls, require_columns
@@ -121,6 +122,16 @@ def normalise(fields: DataFrame, spec: DatasetSpec) -> DataFrame:
     return type_sea_level(fields, "sea_level_average")
 
 
+def normalise_temperature(fields: DataFrame) -> DataFrame:
+    """Validated, renamed and typed temperature rows from bound source fields."""
+    return normalise(fields, SPECS[TEMPERATURE])
+
+
+def normalise_sea_level(fields: DataFrame) -> DataFrame:
+    """Validated, renamed and typed sea-level rows from bound source fields."""
+    return normalise(fields, SPECS[SEA_LEVEL])
+
+
 def retype_lake(raw: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Type the all-string lake CSV columns by name, with the same rules as the source."""
     raw = raw.select(*[null_if_token(F.col(c)).alias(c) for c in spec.lake_columns])
@@ -196,7 +207,7 @@ def fact_sea_level_unrounded(stg: DataFrame) -> DataFrame:
     annual = last.select(
         "entity",
         "year",
-        F.coalesce("sea_level_change", "sea_level_church_and_white_2011").alias("sea_level_change"),
+        first_available(F.col("sea_level_change"), F.col("sea_level_church_and_white_2011")).alias("sea_level_change"),
     ).where(F.col("sea_level_change").isNotNull())
     return period_delta(annual, ["entity"], [F.col("year").asc()], "sea_level_change", out="yoy_change_mm")
 

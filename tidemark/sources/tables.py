@@ -97,21 +97,41 @@ def read_table(spark: SparkSession, uri: str) -> DataFrame:
     return spark.read.parquet(uri)
 
 
-def with_year_bucket(df: DataFrame, col: str = "year") -> DataFrame:
-    return df.withColumn(BUCKET, range_bucket(F.col(col), START, END, STEP))
+def with_year_bucket(
+    df: DataFrame, col: str = "year", start: int = START, end: int = END, step: int = STEP, name: str = BUCKET
+) -> DataFrame:
+    return df.withColumn(name, range_bucket(F.col(col), start, end, step))
 
 
-def write_range_partitioned(df: DataFrame, target: str, cluster: list[str]) -> None:
-    """Replace a fact table laid out in decade ranges of `year`, clustered by `cluster`.
+def cluster_by(df: DataFrame, partition_col: str, cols: list[str]) -> DataFrame:
+    """Keep rows with equal `cols` together inside each output partition (a local sort, no shuffle)."""
+    return df.sortWithinPartitions(partition_col, *cols)
+
+
+def write_range_partitioned(
+    df: DataFrame,
+    target: str,
+    cluster: list[str],
+    col: str = "year",
+    start: int = START,
+    end: int = END,
+    step: int = STEP,
+) -> None:
+    """Replace a table laid out in integer ranges of `col` (decades by default), clustered by `cluster`.
 
     The rows are not shuffled again for the layout: each task writes its own
-    rows into the decades they belong to, sorted by entity and year, so an
-    entity's rows sit together in one file per decade.
+    rows into the ranges they belong to, sorted by `cluster`, so an entity's
+    rows sit together in one file per range.
     """
-    laid = with_year_bucket(df).sortWithinPartitions(BUCKET, *cluster)
+    laid = cluster_by(with_year_bucket(df, col, start, end, step), BUCKET, cluster)
     replace_table(laid, target, partition_by=[BUCKET], sort_within=[BUCKET, *cluster])
 
 
+def write_csv(df: DataFrame, uri: str) -> None:
+    """Replace a header CSV dataset (no index column), validated before the old one goes."""
+    write_lake_csv(df, uri)
+
+
 def read_fact(spark: SparkSession, uri: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
     """Scan a fact table for lo <= year <= hi, reading only the decades that overlap.
 
