@@ -74,13 +74,12 @@ def validate_headers(header_table: DataFrame, spec: DatasetSpec) -> None:
     bad = header_table.select(
         "object_name", missing_required(F.col("header"), spec.required).alias("missing")
     ).where(F.size("missing") > 0)
-    summary = bad.agg(
-        F.array_distinct(F.flatten(F.collect_set("missing"))).alias("missing"),
-        F.slice(F.sort_array(F.collect_set("object_name")), 1, 20).alias("examples"),
-    ).collect()[0]
-    if summary["missing"]:
-        missing = [c for c in spec.required if c in set(summary["missing"])]
-        raise MissingColumnsError(missing, where=f"{spec.name} files {summary['examples']}")
+    # The set of missing-name lists is bounded by the required list's subsets.
+    missing_sets = bad.agg(F.array_distinct(F.flatten(F.collect_set("missing"))).alias("m")).collect()[0]["m"]
+    if missing_sets:
+        examples = sorted(r[0] for r in bad.select("object_name").limit(20).collect())
+        missing = [c for c in spec.required if c in set(missing_sets)]
+        raise MissingColumnsError(missing, where=f"{spec.name} files such as {examples}")
 
 
 def source_fields(
