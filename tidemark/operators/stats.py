@@ -39,6 +39,20 @@ def exact_mean(c: Column, window=None) -> Column:
     return F.when(bad == 0, exact.cast("double")).otherwise(plain)
 
 
+def join_per_key(df: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a one-row-per-key table back onto `df`, NULL keys matching NULL keys.
+
+    The per-key side is broadcast when its row count is under a checked limit;
+    otherwise Spark shuffles both sides and AQE splits a hot key's partition.
+    """
+    from tidemark.sources.fields import small_enough_to_broadcast
+
+    side = per_key.withColumnRenamed(key, "_key")
+    if small_enough_to_broadcast(per_key):
+        side = F.broadcast(side)
+    return df.join(side, df[key].eqNullSafe(side["_key"]), how).drop("_key")
+
+
 def top_n(df: DataFrame, keys: list[str], order: list[Column], n: int, rank: str = "rank") -> DataFrame:
     """The first `n` rows per key by `order`, numbered 1..n (ties numbered in turn)."""
     w = Window.partitionBy(*keys).orderBy(*order)
@@ -100,7 +114,8 @@ def best_two_level_split(
     the reported side means are exact decimal means (finite values only).
     Built from per-time sums and running window sums: no pairs are formed.
     """
-    centred = df.withColumn("_c", F.col(value) - F.avg(value).over(Window.partitionBy(key)))
+    means = df.groupBy(key).agg(F.avg(value).alias("_m"))
+    centred = join_per_key(df, means, key).withColumn("_c", F.col(value) - F.col("_m"))
     per_time = centred.groupBy(key, time).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("_c").alias("_s"),

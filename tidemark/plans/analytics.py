@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.buckets import range_bucket
 from tidemark.operators.pairs import top_correlated_partners
-from tidemark.operators.series import period_delta, rolling_mean, round_half_up
+from tidemark.operators.series import delta_of_copies, period_delta, round_half_up
 from tidemark.operators.stats import (
     best_two_level_split,
     exact_mean,
     interpolate_gaps,
     is_finite,
+    join_per_key,
     ols_slope,
     top_n,
 )
@@ -29,9 +30,8 @@ from tidemark.plans.refresh import (
     FACT_SEA_LEVEL_UNROUNDED_SQL,
     FACT_TEMPERATURE_SQL,
     FACT_TEMPERATURE_UNROUNDED_SQL,
-    temperature_order,
     fact_sea_level_unrounded,
-    fact_temperature_unrounded,
+    temperature_base,
 )
 from tidemark.plans.sql_text import sql_exact_mean, sql_round
 from tidemark.plans.specs import SEA_LEVEL, TEMPERATURE
@@ -58,13 +58,14 @@ def decadal_mean_anomaly(spark: SparkSession, lake_root: str) -> DataFrame:
 def rebased_temperature_anomaly(spark: SparkSession, lake_root: str) -> DataFrame:
     """Each anomaly restated against the entity's own 1951-1980 mean (one window, no join)."""
     fact = fact_table(spark, lake_root, TEMPERATURE)
-    in_base = F.col("year").between(BASELINE_LO, BASELINE_HI)
-    baseline = exact_mean(F.when(in_base, F.col("temperature_anomaly")), Window.partitionBy("entity"))
-    return fact.select(
+    in_base = fact.where(F.col("year").between(BASELINE_LO, BASELINE_HI))
+    baseline = in_base.groupBy("entity").agg(exact_mean(F.col("temperature_anomaly")).alias("_baseline"))
+    joined = join_per_key(fact, baseline, "entity", how="left")
+    return joined.select(
         "entity",
         "year",
         "temperature_anomaly",
-        round_half_up(F.col("temperature_anomaly") - baseline, 6).alias("rebased_anomaly"),
+        round_half_up(F.col("temperature_anomaly") - F.col("_baseline"), 6).alias("rebased_anomaly"),
     )
 
 
@@ -114,8 +115,8 @@ def year_gaps(spark: SparkSession, lake_root: str) -> DataFrame:
 
 def temperature_yoy_change(spark: SparkSession, lake_root: str) -> DataFrame:
     """Per entity, anomaly minus the previous fact row's, from the unrounded values."""
-    fact = fact_temperature_unrounded(staging_table(spark, lake_root, TEMPERATURE))
-    delta = period_delta(fact, ["entity"], temperature_order(), "temperature_anomaly", out="change")
+    base = temperature_base(staging_table(spark, lake_root, TEMPERATURE))
+    delta = delta_of_copies(base, ["entity"], "year", "temperature_anomaly", out="change")
     return delta.select(
         "entity",
         "year",

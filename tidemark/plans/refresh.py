@@ -34,7 +34,12 @@ from tidemark.functions.parsing import (
     parse_day_strict,
 )
 from tidemark.operators.conform import MissingColumnsError, drop_nulls, require_columns
-from tidemark.operators.series import latest_per_period, period_delta, rolling_mean, round_measures
+from tidemark.operators.series import (
+    latest_per_period,
+    period_delta,
+    round_measures,
+    trailing_mean_of_copies,
+)
 from tidemark.plans.sql_text import sql_round
 from tidemark.plans.specs import FACT_COLUMNS, SEA_LEVEL, SPECS, TEMPERATURE, DatasetSpec
 from tidemark.sources.fields import data_fields, headers
@@ -161,14 +166,23 @@ def temperature_order() -> list[Column]:
     return [F.col("year").asc(), F.col("temperature_anomaly").desc()]
 
 
-def fact_temperature_unrounded(stg: DataFrame) -> DataFrame:
-    """The temperature fact before its final rounding."""
-    base = drop_nulls(stg, ["year", "global_temperature_anomaly"]).select(
+def temperature_base(stg: DataFrame) -> DataFrame:
+    """Staging rows with a year and an anomaly, as (year, entity, temperature_anomaly)."""
+    return drop_nulls(stg, ["year", "global_temperature_anomaly"]).select(
         "year", "entity", F.col("global_temperature_anomaly").alias("temperature_anomaly")
     )
-    return rolling_mean(
-        base, ["entity"], temperature_order(), "temperature_anomaly", rows=5, out="anomaly_5yr_avg"
-    )
+
+
+def fact_temperature_unrounded(stg: DataFrame) -> DataFrame:
+    """The temperature fact before its final rounding.
+
+    The five-row frame runs over runs of identical rows (see
+    `trailing_mean_of_copies`), so an entity with a huge number of repeated
+    records does not pile into one sort; the result equals the plain window.
+    """
+    return trailing_mean_of_copies(
+        temperature_base(stg), ["entity"], "year", "temperature_anomaly", rows=5, out="anomaly_5yr_avg"
+    ).select("year", "entity", "temperature_anomaly", "anomaly_5yr_avg")
 
 
 def fact_temperature(stg: DataFrame) -> DataFrame:
