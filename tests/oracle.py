@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over a lake folder and compare with a Spark result."""
+"""Run test SQL in DuckDB over a lake folder and compare with a Spark result."""
 
 from __future__ import annotations
 

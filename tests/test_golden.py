@@ -20,17 +20,17 @@ from tidemark.sources.lake import Lake
 from tidemark.sources.tables import read_csv, read_table
 
 T1 = """entity,code,year,near_surface_temperature_anomaly,extra
-World,OWID_WRL,1996,1.0,x
-World,OWID_WRL,1990,0.1,x
-World,OWID_WRL,1991,0.2,x
-World,OWID_WRL,1992,,x
-World,OWID_WRL,1993,0.4,x
-World,OWID_WRL,1994,0.5,x
-World,OWID_WRL,1995,0.8,x
-World,OWID_WRL,bad,9.9,x
-Northern Hemisphere,OWID_NH,1849,-0.5,x
-Northern Hemisphere,OWID_NH,1993.0,0.1234567,x
-Northern Hemisphere,OWID_NH,1994,oops,x
+World,W_WLD,1996,1.0,x
+World,W_WLD,1990,0.1,x
+World,W_WLD,1991,0.2,x
+World,W_WLD,1992,,x
+World,W_WLD,1993,0.4,x
+World,W_WLD,1994,0.5,x
+World,W_WLD,1995,0.8,x
+World,W_WLD,bad,9.9,x
+Northern Hemisphere,W_NH,1849,-0.5,x
+Northern Hemisphere,W_NH,1993.0,0.1234567,x
+Northern Hemisphere,W_NH,1994,oops,x
 Southern Hemisphere,,1993,-0.25,x
 Southern Hemisphere,NA,1994,NaN,x
 Southern Hemisphere,,2100,0.75,x""".split("\n")
@@ -49,15 +49,15 @@ T1_FACT = {
 }
 
 T2 = """entity,code,day,sea_level_church_and_white_2011,sea_level_uhslc,sea_level_average
-World,OWID_WRL,1990-10-15,-8.0,-6.0,-7.0
-World,OWID_WRL,1990-04-15,-10.0,,-10.0
-World,OWID_WRL,1991-10-15,-4.5,,
-World,OWID_WRL,1992-04-15,1.0,3.0,2.0
-World,OWID_WRL,1992-10-15,,5.0,
-World,OWID_WRL,1993-10-15,,,3.00004
-World,OWID_WRL,1994-10-15,,,4.00008
-World,OWID_WRL,1995-10-15,8.0,10.0,9.0
-World,OWID_WRL,,1.0,1.0,1.0
+World,W_WLD,1990-10-15,-8.0,-6.0,-7.0
+World,W_WLD,1990-04-15,-10.0,,-10.0
+World,W_WLD,1991-10-15,-4.5,,
+World,W_WLD,1992-04-15,1.0,3.0,2.0
+World,W_WLD,1992-10-15,,5.0,
+World,W_WLD,1993-10-15,,,3.00004
+World,W_WLD,1994-10-15,,,4.00008
+World,W_WLD,1995-10-15,8.0,10.0,9.0
+World,W_WLD,,1.0,1.0,1.0
 Atlantic,,1880-04-15,2.5,,oops""".split("\n")
 
 T2_FACT = {
@@ -151,7 +151,7 @@ def test_fractional_year_fails_and_keeps_previous_output(spark, lake_builder, tm
     paths = MartPaths(f"{tmp_root}/mart")
     refresh(Lake(spark, root), "temperature", paths)
     before = _rows(read_fact_table(spark, paths, "temperature"))
-    lake_builder.add("temperature", "raw/temperature/global.csv", 2, T1 + ["World,OWID_WRL,1997.5,1.1,x"])
+    lake_builder.add("temperature", "raw/temperature/global.csv", 2, T1 + ["World,W_WLD,1997.5,1.1,x"])
     lake_builder.write()
     with pytest.raises(PySparkException, match="fractional or infinite year"):
         refresh(Lake(spark, root), "temperature", paths)
@@ -167,7 +167,7 @@ def test_malformed_day_fails_and_keeps_previous_output(spark, lake_builder, tmp_
     paths = MartPaths(f"{tmp_root}/mart")
     refresh(Lake(spark, root), "sea_level", paths)
     before = _rows(read_fact_table(spark, paths, "sea_level"))
-    lake_builder.add("sea_level", "raw/sea_level/global.csv", 2, T2 + [f"World,OWID_WRL,{day},1,1,1"])
+    lake_builder.add("sea_level", "raw/sea_level/global.csv", 2, T2 + [f"World,W_WLD,{day},1,1,1"])
     lake_builder.write()
     with pytest.raises(PySparkException, match="malformed day"):
         refresh(Lake(spark, root), "sea_level", paths)

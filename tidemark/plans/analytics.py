@@ -248,7 +248,7 @@ def sigma_clipped_sea_level(spark: SparkSession, lake_root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the lake views.
+# Test SQL (DuckDB dialect) over the lake views.
 
 WARMEST_YEARS_SQL = f"""
 SELECT entity, CAST(rnk AS INTEGER) AS rank, year, temperature_anomaly FROM (

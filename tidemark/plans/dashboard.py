@@ -148,7 +148,7 @@ def decade_partition_layout(spark: SparkSession, lake_root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the lake views.
+# Test SQL (DuckDB dialect) over the lake views.
 
 BUCKET_SQL = (
     "CASE WHEN year < 1850 THEN 1840 WHEN year >= 2100 THEN 2100 "

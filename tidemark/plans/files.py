@@ -265,7 +265,7 @@ def late_listings(spark: SparkSession, lake_root: str, max_lag: int = 3600) -> D
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the lake views.
+# Test SQL (DuckDB dialect) over the lake views.
 
 _LISTED_SQL = f"""
 SELECT o.object_id, o.dataset, o.object_name, o.generation, o.listed_at, o.uploaded_at,

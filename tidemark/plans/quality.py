@@ -142,7 +142,7 @@ def approx_anomaly_quantiles(spark: SparkSession, lake_root: str, accuracy: int
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the lake views.
+# Test SQL (DuckDB dialect) over the lake views.
 
 DUPLICATE_KEYS_SQL = f"""
 SELECT 'temperature' AS dataset, entity, CAST(year AS VARCHAR) AS key_value, count(*) AS n_rows,

@@ -332,7 +332,7 @@ def read_fact_table(spark: SparkSession, paths: MartPaths, dataset: str) -> Data
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, over views lake_objects, temperature_records and
+# Test SQL (DuckDB dialect, over views lake_objects, temperature_records and
 # sea_level_records). The tests compare the Spark jobs with these statements.
 
 
@@ -583,7 +583,7 @@ def stage_row_counts(spark: SparkSession, lake_root: str) -> DataFrame:
     )
 
 
-# Reference SQL for the job reports (expected on a lake whose current files are valid).
+# Test SQL for the job reports (expected on a lake whose current files are valid).
 REFRESH_CLIMATE_MART_SQL = f"""
 SELECT 'temperature' AS dataset, 'ok' AS status, (SELECT count(*) FROM ({FACT_TEMPERATURE_SQL}) t) AS fact_rows
 UNION ALL

@@ -1,4 +1,4 @@
-"""Helpers for writing the reference SQL (DuckDB dialect) that the tests compare against."""
+"""Helpers for writing the test SQL (DuckDB dialect) that the tests compare against."""
 
 from __future__ import annotations
 

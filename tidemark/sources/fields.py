@@ -94,7 +94,7 @@ def _sql_list(values: list[str]) -> str:
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
 
 
-# Reference SQL fragments (DuckDB dialect). FIELDS_SQL splits and unquotes every
+# Test SQL fragments (DuckDB dialect). FIELDS_SQL splits and unquotes every
 # record of the objects selected by {objects}, binds the data records to their
 # header by exact name and turns empty fields and missing-value tokens into NULL.
 SPLIT_RECORD_SQL = (

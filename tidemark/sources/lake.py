@@ -83,7 +83,7 @@ def distinct_generations(objects: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, over a view named lake_objects) for the current
+# Test SQL (DuckDB dialect, over a view named lake_objects) for the current
 # version of every object name; the tests compare `current_objects` with it.
 CURRENT_OBJECTS_SQL = """
 SELECT object_name, dataset, object_id, generation, uploaded_at, listed_at
