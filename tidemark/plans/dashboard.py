@@ -37,12 +37,29 @@ def hemisphere_columns(fact: DataFrame, value: str = "anomaly_5yr_avg") -> DataF
     )
 
 
+SIDE_BY_SIDE_COLUMNS = ["entity", "year", "temperature_anomaly", "anomaly_5yr_avg", "sea_level_change", "yoy_change_mm"]
+
+
 def side_by_side(temp: DataFrame, sea: DataFrame) -> DataFrame:
-    """Full outer equi-join on entity and year; NULL entities match nothing."""
-    joined = temp.join(sea, ["entity", "year"], "full")
-    return joined.select(
-        "entity", "year", "temperature_anomaly", "anomaly_5yr_avg", "sea_level_change", "yoy_change_mm"
+    """Full outer equi-join on entity and year; NULL entities match nothing.
+
+    Written as its two halves, a left outer join plus the sea-level rows whose key
+    has no temperature row (an anti join against the distinct temperature keys).
+    The result is the full outer join's, but AQE can split a hot key on the
+    temperature side, which it cannot do for a full outer join.
+    """
+    keys = ["entity", "year"]
+    left = temp.join(sea, keys, "left").select(*SIDE_BY_SIDE_COLUMNS)
+    only_sea = sea.join(temp.select(*keys).distinct(), keys, "left_anti")
+    right = only_sea.select(
+        "entity",
+        "year",
+        F.lit(None).cast("double").alias("temperature_anomaly"),
+        F.lit(None).cast("double").alias("anomaly_5yr_avg"),
+        "sea_level_change",
+        "yoy_change_mm",
     )
+    return left.unionByName(right)
 
 
 def pearson_by_entity(pairs: DataFrame, x: str, y: str) -> DataFrame:
