@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +12,6 @@ from tidemark.operators.pairs import top_correlated_partners
 from tidemark.plans import analytics, models, quality
 from tidemark.plans.mart import fact_table, staging_table
 
-from .oracle import run_sql
 
 
 @pytest.fixture(scope="module")

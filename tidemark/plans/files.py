@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.csv_fields import NULL_TOKENS, null_if_token
+from tidemark.functions.csv_fields import NULL_TOKENS
 from tidemark.functions.parsing import coerce_double, is_fractional_number, is_number, is_strict_day, parse_day_lenient
 from tidemark.plans.refresh import (
     SOURCE_FIELDS_SEA_LEVEL_SQL,
     SOURCE_FIELDS_TEMPERATURE_SQL,
     MartPaths,
-    missing_required,
     source_fields,
 )
 from tidemark.plans.specs import DATASETS, SEA_LEVEL, SPECS, TEMPERATURE
