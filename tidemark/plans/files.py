@@ -140,18 +140,32 @@ def malformed_days(spark: SparkSession, lake_root: str) -> DataFrame:
 def bad_objects(lake: Lake, objects: DataFrame | None = None) -> DataFrame:
     """Every listed object (or those given) that would fail a refresh, with sorted distinct reasons.
 
-    `objects` needs the listing columns and is_current.
+    `objects` needs the listing columns and is_current. Per dataset, one header
+    table serves both the missing-column check and the value check, in one pass
+    over the records.
     """
     objects = listed_objects(lake) if objects is None else objects
-    head = all_headers(lake, objects)
-    present = F.coalesce(F.col("header"), F.array().cast("array<string>"))
-    missing = F.filter(_required_array(F.col("dataset")), lambda c: ~F.array_contains(present, c))
-    reasons = head.where(F.size(missing) > 0).select("object_id", F.lit("missing_columns").alias("reason"))
-    frac = fractional_year_rows(lake, objects).select("object_id", F.lit("fractional_year").alias("reason"))
-    days = malformed_day_rows(lake, objects).select("object_id", F.lit("malformed_day").alias("reason"))
-    grouped = reasons.unionByName(frac).unionByName(days).groupBy("object_id").agg(
-        F.array_sort(F.collect_set("reason")).alias("reasons")
-    )
+    reasons = None
+    for ds in DATASETS:
+        objs = objects.where(F.col("dataset") == ds)
+        records = lake.records(ds)
+        head = headers(records, objs)
+        present = F.coalesce(F.col("header"), F.array().cast("array<string>"))
+        required = F.array(*[F.lit(c) for c in SPECS[ds].required])
+        missing = head.where(F.size(F.filter(required, lambda c: ~F.array_contains(present, c))) > 0).select(
+            "object_id", F.lit("missing_columns").alias("reason")
+        )
+        period = "year" if ds == TEMPERATURE else "day"
+        rows = data_fields(records, head, [period], keep=["header"], objects=objs)
+        has_col = F.array_contains(F.col("header"), period)
+        if ds == TEMPERATURE:
+            bad, label = is_fractional_number(F.col(period)), "fractional_year"
+        else:
+            bad, label = F.col(period).isNotNull() & ~is_strict_day(F.col(period)), "malformed_day"
+        values = rows.where(has_col & bad).select("object_id", F.lit(label).alias("reason")).distinct()
+        part = missing.unionByName(values)
+        reasons = part if reasons is None else reasons.unionByName(part)
+    grouped = reasons.groupBy("object_id").agg(F.array_sort(F.collect_set("reason")).alias("reasons"))
     return objects.join(grouped, "object_id").select(*LISTING, "reasons")
 
 
