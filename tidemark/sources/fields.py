@@ -23,11 +23,24 @@ from tidemark.sources.lake import spread
 # Most objects whose headers are shipped to every task; above it the bind is a
 # shuffle join on object_id with AQE skew splitting.
 BROADCAST_HEADER_LIMIT = 200_000
+# Most objects whose ids are also pushed into the records scan as an IN filter
+# (Parquet skips row groups outside their id range).
+ID_PUSHDOWN_LIMIT = 10_000
+
+
+def restrict_to_objects(records: DataFrame, objects: DataFrame | None) -> DataFrame:
+    """Records of `objects` only, by a pushed-down id filter when the objects are few."""
+    if objects is None:
+        return records
+    ids = [r[0] for r in objects.select("object_id").limit(ID_PUSHDOWN_LIMIT + 1).collect()]
+    if len(ids) > ID_PUSHDOWN_LIMIT:
+        return records
+    return records.where(F.col("object_id").isin(ids))
 
 
 def headers(records: DataFrame, objects: DataFrame) -> DataFrame:
     """One row per object in `objects`: object_id and its header field list (NULL if absent)."""
-    head = records.where(F.col("record_no") == 0).select(
+    head = restrict_to_objects(records, objects).where(F.col("record_no") == 0).select(
         "object_id", split_fields(F.col("record")).alias("header")
     )
     # Repeated record 0 rows are copies; keep one.
@@ -76,7 +89,7 @@ def data_fields(
         broadcast = headers_to_broadcast(positions, objects)
     if broadcast:
         positions = F.broadcast(positions)
-    data = spread(records.where(F.col("record_no") > 0)).select(
+    data = spread(restrict_to_objects(records, objects).where(F.col("record_no") > 0)).select(
         "object_id", "record_no", split_fields(F.col("record")).alias("_fields")
     )
     bound = data.join(positions, "object_id")
