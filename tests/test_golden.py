@@ -248,3 +248,16 @@ def test_restart_from_staging_reads_no_source(spark, lake_builder, tmp_root):
     empty = Lake(spark, f"{tmp_root}/no-such-lake")
     refresh(empty, "temperature", paths, start="staging")
     assert _rows(read_fact_table(spark, paths, "temperature")) == T1_FACT
+
+
+def test_reports_after_a_failing_stage(spark, lake_builder):
+    from tidemark.plans.refresh import refresh_climate_mart, stage_row_counts
+
+    lake_builder.add("temperature", "raw/temperature/global.csv", 1, T1 + ["World,W_WLD,1997.5,1.1,x"])
+    lake_builder.add("sea_level", "raw/sea_level/global.csv", 1, T2)
+    root = lake_builder.write()
+    status = {r.dataset: (r.status, r.fact_rows) for r in refresh_climate_mart(spark, root).collect()}
+    assert status == {"temperature": ("failed", None), "sea_level": ("skipped", None)}
+    counts = {r.dataset: tuple(r)[1:] for r in stage_row_counts(spark, root).collect()}
+    assert counts["temperature"] == (15, None, None, None)
+    assert counts["sea_level"] == (10, 10, 10, 6)

@@ -280,11 +280,17 @@ def land(lake: Lake, spec: DatasetSpec, paths: MartPaths, counts: StageCounts) -
     """Validate, rename and type the current source files; replace the lake CSV."""
     objects = current_files(lake, spec.name)
     records = lake.records(spec.name)
-    head = headers(records, objects)
-    validate_headers(head, spec)
-    fields, fetched = _count(data_fields(records, head, spec.required, objects=objects), f"fetched_{spec.name}")
-    typed, normalised = _count(normalise(fields, spec), f"normalised_{spec.name}")
-    write_lake_csv(typed, paths.lake_csv(spec.name))
+    try:
+        head = headers(records, objects)
+        validate_headers(head, spec)
+        fields, fetched = _count(data_fields(records, head, spec.required, objects=objects), f"fetched_{spec.name}")
+        typed, normalised = _count(normalise(fields, spec), f"normalised_{spec.name}")
+        write_lake_csv(typed, paths.lake_csv(spec.name))
+    except Exception:
+        # The write's observation never completed: count the fetched records on their own.
+        data = records.where(F.col("record_no") > 0).join(objects.select("object_id"), "object_id", "left_semi")
+        counts.fetched = data.count()
+        raise
     counts.fetched = fetched.get["rows"]
     counts.normalised = normalised.get["rows"]
 
