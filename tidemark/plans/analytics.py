@@ -55,6 +55,15 @@ def decadal_mean_anomaly(spark: SparkSession, lake_root: str) -> DataFrame:
     )
 
 
+def decadal_sea_level_rise(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Per entity and decade bucket: fact years with a yearly change, and their mean change in mm."""
+    fact = fact_table(spark, lake_root, SEA_LEVEL).where(F.col("yoy_change_mm").isNotNull())
+    return fact.groupBy("entity", range_bucket(F.col("year")).alias("year_bucket")).agg(
+        F.count(F.lit(1)).alias("n_years"),
+        round_half_up(exact_mean(F.col("yoy_change_mm")), 4).alias("mean_change_mm"),
+    )
+
+
 def rebased_temperature_anomaly(spark: SparkSession, lake_root: str) -> DataFrame:
     """Each anomaly restated against the entity's own 1951-1980 mean (one window, no join)."""
     fact = fact_table(spark, lake_root, TEMPERATURE)
@@ -263,6 +272,12 @@ SELECT entity, CAST({BUCKET_SQL} AS BIGINT) AS year_bucket, count(*) AS n_rows,
 FROM ({FACT_TEMPERATURE_SQL}) f GROUP BY 1, 2
 """
 
+DECADAL_SEA_LEVEL_RISE_SQL = f"""
+SELECT entity, CAST({BUCKET_SQL} AS BIGINT) AS year_bucket, count(*) AS n_years,
+       {sql_round(sql_exact_mean("yoy_change_mm"), 4)} AS mean_change_mm
+FROM ({FACT_SEA_LEVEL_SQL}) f WHERE yoy_change_mm IS NOT NULL GROUP BY 1, 2
+"""
+
 REBASED_TEMPERATURE_ANOMALY_SQL = f"""
 SELECT entity, year, temperature_anomaly,
        {sql_round("temperature_anomaly - " + sql_exact_mean("CASE WHEN year BETWEEN 1951 AND 1980 THEN temperature_anomaly END", "OVER (PARTITION BY entity)"), 6)} AS rebased_anomaly
