@@ -7,18 +7,25 @@ sub-folder, so concurrent and repeated runs never share scratch files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises if the cluster names none."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", "")
+    """The session's shared checkpoint folder.
+
+    On a cluster it must be named (spark.checkpoint.dir); in local mode, where
+    this machine is the whole cluster, a fresh local folder is taken when none is.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", "")
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for scratch data")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for scratch data")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
