@@ -18,6 +18,7 @@ extra scans.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -54,6 +55,8 @@ from tidemark.sources.tables import (
     write_range_partitioned,
 )
 
+log = logging.getLogger("tidemark.refresh")
+
 # ---------------------------------------------------------------------------
 # Source side
 
@@ -293,6 +296,7 @@ def land(lake: Lake, spec: DatasetSpec, paths: MartPaths, counts: StageCounts) -
         raise
     counts.fetched = fetched.get["rows"]
     counts.normalised = normalised.get["rows"]
+    log.info("%s: fetched %d rows, normalised %d rows into %s", spec.name, counts.fetched, counts.normalised, paths.lake_csv(spec.name))
 
 
 def stage(spark: SparkSession, spec: DatasetSpec, paths: MartPaths, counts: StageCounts) -> None:
@@ -304,6 +308,7 @@ def stage(spark: SparkSession, spec: DatasetSpec, paths: MartPaths, counts: Stag
     load_staging(typed, spec.staging_schema, paths.staging(spec.name))
     counts.extra["read"] = read.get["rows"]
     counts.loaded = loaded.get["rows"]
+    log.info("%s: read %d lake rows, loaded %d staging rows", spec.name, counts.extra["read"], counts.loaded)
 
 
 def build(spark: SparkSession, spec: DatasetSpec, paths: MartPaths, counts: StageCounts) -> None:
@@ -312,6 +317,7 @@ def build(spark: SparkSession, spec: DatasetSpec, paths: MartPaths, counts: Stag
     fact, written = _count(FACT_BUILDERS[spec.name](stg), f"fact_{spec.name}")
     write_range_partitioned(fact, paths.fact(spec.name), cluster=["entity", "year"])
     counts.fact_rows = written.get["rows"]
+    log.info("%s: wrote %d fact rows to %s", spec.name, counts.fact_rows, paths.fact(spec.name))
 
 
 def refresh(
