@@ -64,3 +64,29 @@ def test_header_binding_broadcasts_the_small_header_table(spark, small_lake):
 def test_record_filters_reach_the_scan(spark, small_lake):
     plan = _formatted(source_fields(Lake(spark, small_lake), SPECS["temperature"]))
     assert "PushedFilters: [IsNotNull(record_no), GreaterThan(record_no,0)" in plan or "GreaterThan(record_no,0)" in plan
+
+
+def test_header_binding_without_broadcast_gives_the_same_rows(spark, small_lake):
+    from tidemark.plans.refresh import current_files
+    from tidemark.sources.fields import data_fields, headers
+
+    lake = Lake(spark, small_lake)
+    objects = current_files(lake, "sea_level")
+    records = lake.records("sea_level")
+    cols = SPECS["sea_level"].required
+    small = data_fields(records, headers(records, objects), cols, broadcast=True)
+    large = data_fields(records, headers(records, objects), cols, broadcast=False)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" in _plan(large) or "ShuffledHashJoin" in _plan(large)
+        assert sorted(map(tuple, small.collect()), key=repr) == sorted(map(tuple, large.collect()), key=repr)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_temperature_frames_aggregate_runs_before_the_window(spark, small_lake):
+    plan = _plan(fact_rows(Lake(spark, small_lake), "temperature"))
+    window_at = plan.index("Window")
+    assert "HashAggregate" in plan[window_at:]
