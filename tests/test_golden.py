@@ -261,3 +261,21 @@ def test_reports_after_a_failing_stage(spark, lake_builder):
     counts = {r.dataset: tuple(r)[1:] for r in stage_row_counts(spark, root).collect()}
     assert counts["temperature"] == (15, None, None, None)
     assert counts["sea_level"] == (10, 10, 10, 6)
+
+
+def test_lake_csv_has_the_normalised_header_and_no_index(spark, lake_builder, tmp_root):
+    import glob
+
+    root = _both(lake_builder)
+    paths = MartPaths(f"{tmp_root}/mart")
+    refresh(Lake(spark, root), "temperature", paths)
+    refresh(Lake(spark, root), "sea_level", paths)
+    for dataset, header in (
+        ("temperature", "entity,code,year,global_temperature_anomaly"),
+        ("sea_level", "entity,code,day,sea_level_church_and_white_2011,sea_level_uhslc,sea_level_change"),
+    ):
+        parts = [p for p in glob.glob(f"{paths.lake_csv(dataset)}/part-*") if os.path.getsize(p) > 0]
+        assert parts
+        for part in parts:
+            with open(part, encoding="utf-8") as fh:
+                assert fh.readline().rstrip("\n") == header
