@@ -279,3 +279,21 @@ def test_lake_csv_has_the_normalised_header_and_no_index(spark, lake_builder, tm
         for part in parts:
             with open(part, encoding="utf-8") as fh:
                 assert fh.readline().rstrip("\n") == header
+
+
+def test_facts_ignore_record_order_and_partitioning(spark, data_dir, tmp_root):
+    from tidemark.plans.refresh import fact_rows
+
+    source = f"{data_dir}/sf0.001"
+    copy = f"{tmp_root}/shuffled"
+    spark.read.parquet(f"{source}/lake_objects.parquet").orderBy(F.rand(7)).repartition(3).write.parquet(
+        f"{copy}/lake_objects.parquet"
+    )
+    for ds in ("temperature", "sea_level"):
+        spark.read.parquet(f"{source}/{ds}_records.parquet").orderBy(F.rand(11)).repartition(5).write.parquet(
+            f"{copy}/{ds}_records.parquet"
+        )
+    for ds in ("temperature", "sea_level"):
+        original = sorted(map(tuple, fact_rows(Lake(spark, source), ds).collect()), key=repr)
+        shuffled = sorted(map(tuple, fact_rows(Lake(spark, copy), ds).collect()), key=repr)
+        assert original == shuffled
