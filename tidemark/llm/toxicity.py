@@ -186,6 +186,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return texts.mapInArrow(score, "doc_id bigint, score double")
 
 
+def keep_clean(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """The rows of `docs` that score below the limit, with all their columns."""
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = model.present()
+        for batch in batches:
+            for rows, texts in text_slices(batch):
+                text, index = find(texts)
+                total = np.bincount(text, weights=model.weights[index], minlength=len(texts)) + model.bias
+                yield rows.filter(pa.array(_sigmoid(total) < limit))
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
 def is_held_out(doc_id: str = "doc_id"):
     """A fifth of the documents, by checksum of the id, that training never sees."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
