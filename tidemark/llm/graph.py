@@ -14,18 +14,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each pass points a node's neighbours at the smallest node in reach. The minimum is taken
     with a map-side combined aggregate, so a node with very many links costs no single task.
     """
-    links = materialize(_normal(links))
-    state = None
-    while True:
+    links = materialize(_normal(_lower_star(_normal(links))))
+    while not _is_flat(links):
         links = materialize(_normal(_lower_star(_normal(_upper_star(links)))))
-        seen = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if tuple(seen) == state:
-            break
-        state = tuple(seen)
     roots = links.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
+def _is_flat(links: DataFrame) -> bool:
+    """Whether every node has one link, to a root without a link of its own."""
+    total, nodes = links.agg(F.count("*"), F.count_distinct("a")).first()
+    inner = links.join(links.select(F.col("a").alias("b")), "b", "left_semi")
+    return total == nodes and inner.isEmpty()
+
+
 def _normal(links: DataFrame) -> DataFrame:
     """Each link once, larger node first."""
     return (
