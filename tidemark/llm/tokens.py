@@ -11,6 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tidemark.llm.batches import split_words
@@ -64,10 +65,13 @@ class WordEncoder:
     def _encode(self, words: list[str]) -> list[list[int]]:
         out: list[list[int] | None] = []
         marks = {m: self._letters_only(m) for m in ".,"}
+        stems: dict[str, list[int]] = {}
         for word in words:
             stem, mark = (word[:-1], marks[word[-1]]) if word[-1:] in marks else (word, [])
             simple = stem.isalpha() and (stem.isascii() or max(stem) < "Ā")
-            out.append(self._letters_only(stem) + mark if simple else None)
+            if simple and stem not in stems:
+                stems[stem] = self._letters_only(stem)
+            out.append(stems[stem] + mark if simple else None)
         rest = [i for i, ids in enumerate(out) if ids is None]
         coded = self.tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)
         for i, encoding in zip(rest, coded):
@@ -76,13 +80,15 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with `end_id` after each text, and where each text starts among them."""
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():  # the names of special tokens keep their case
+            texts = pc.ascii_lower(texts)
         words = split_words(texts)
         if len(self.numbers) > MAX_CACHED_WORDS:
             self.reset()
         known = len(self.numbers)
         vocabulary = words.vocabulary.to_pylist()
         number = np.fromiter(map(self.numbers.__getitem__, vocabulary), np.int64, len(vocabulary))
-        new = [w for w in vocabulary if self.numbers[w] >= known]
+        new = [vocabulary[i] for i in np.flatnonzero(number >= known)]
         if new:
             coded = self._encode(new)
             self.sizes = np.append(self.sizes, [len(c) for c in coded])
