@@ -176,8 +176,9 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     rounded down.
     """
     size, key = text_size(), F.xxhash64("_id", "_source", "_size")
-    named = docs.withColumns(
-        {"_id": F.col("doc_id").cast("bigint"), "_source": F.col("source").cast("string"), "_size": size}
+    named = docs.select(
+        F.struct(*docs.columns).alias("_row"), F.col("doc_id").cast("bigint").alias("_id"),
+        F.col("source").cast("string").alias("_source"), size.alias("_size"),
     )
     plan = rounded_copies(named.select(F.col("_id").alias("doc_id"), F.col("_source").alias("source"), F.col("_size").alias("size")))
     plan = plan.select(
@@ -187,7 +188,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     taken = F.col("_copies") + (nth <= F.col("_extra")).cast("bigint")
     return (
         named.withColumn("_key", key).join(plan, "_key").withColumn("_taken", taken).filter("_taken > 0")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_taken")))).select(*docs.columns)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_taken")))).select("_row.*")
     )
 
 

@@ -111,7 +111,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Adds sequence_id and offset to `pieces(doc_id, piece, length, ...)`; other columns stay."""
     pieces = materialize(pieces)
     shards = -(-max(1, pieces.count()) // SHARD_PIECES)
-    dealt = pieces.withColumn("_deal", F.xxhash64("doc_id", "piece", "ids_crc32")).withColumns(
+    whole = F.struct(*[c for c in pieces.columns if c not in ("sequence_id", "offset")]).alias("_row")
+    key = F.xxhash64("doc_id", "piece", "ids_crc32").alias("_deal")
+    dealt = pieces.select(whole, key, "doc_id", "piece", "length").withColumns(
         {"_shard": F.pmod("_deal", F.lit(shards)), "_lane": F.pmod(F.shiftright("_deal", 32), F.lit(LANES))}
     )
     classes = ["_shard", "length", "_lane"]
@@ -146,7 +148,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         dealt.withColumn("_rank", rank).join(plan, classes).withColumn("_run", run)
         .withColumn("sequence_id", F.col("_shard") * (1 << 40) + F.col("_run.first") + F.expr("(_rank - _run.begin) div _run.each"))
         .withColumn("offset", F.col("_run.at") + nth % F.col("_run.each") * F.col("length"))
-        .select(*pieces.columns, "sequence_id", "offset")
+        .select("_row.*", "sequence_id", "offset")
     )
 
 
