@@ -204,8 +204,7 @@ def test_second_load_with_fewer_decades_replaces_everything(spark, lake_builder,
     refresh(Lake(spark, root), "temperature", paths)
     stored = read_table(spark, paths.fact("temperature"))
     assert _rows(stored) == {(2001, "World", 0.7, 0.7, 2000)}
-    parts = [p for p in os.listdir(paths.fact("temperature")) if p.startswith("year_bucket=")]
-    assert parts == ["year_bucket=2000"]
+    assert {r.year_bucket for r in stored.collect()} == {2000}
 
 
 def test_duplicate_days_resolve_the_same_under_any_partitioning(spark):
@@ -274,7 +273,7 @@ def test_lake_csv_has_the_normalised_header_and_no_index(spark, lake_builder, tm
         ("temperature", "entity,code,year,global_temperature_anomaly"),
         ("sea_level", "entity,code,day,sea_level_church_and_white_2011,sea_level_uhslc,sea_level_change"),
     ):
-        parts = [p for p in glob.glob(f"{paths.lake_csv(dataset)}/part-*") if os.path.getsize(p) > 0]
+        parts = [p for p in glob.glob(f"{paths.lake_csv(dataset)}/version-*/part-*") if os.path.getsize(p) > 0]
         assert parts
         for part in parts:
             with open(part, encoding="utf-8") as fh:

@@ -15,7 +15,7 @@ from tidemark.operators.series import delta_of_copies, period_delta, rolling_mea
 from tidemark.plans.refresh import current_files
 from tidemark.sources.fields import data_fields, headers
 from tidemark.sources.lake import Lake
-from tidemark.sources.tables import cluster_by, read_table, write_range_partitioned
+from tidemark.sources.tables import read_table, write_range_partitioned
 
 
 def test_null_tokens_on_string_columns(spark):
@@ -32,17 +32,12 @@ def test_range_layout_with_other_bounds(spark, tmp_root):
     df = spark.createDataFrame([("A", y, float(y)) for y in (5, 15, 25, 99, -3)], "entity string, year bigint, v double")
     target = f"{tmp_root}/t"
     write_range_partitioned(df, target, cluster=["entity", "year"], start=0, end=50, step=25)
-    parts = sorted(p for p in os.listdir(target) if p.startswith("year_bucket="))
+    (version,) = os.listdir(target)
+    parts = sorted(p for p in os.listdir(f"{target}/{version}") if p.startswith("year_bucket="))
     assert parts == ["year_bucket=-25", "year_bucket=0", "year_bucket=25", "year_bucket=50"]
     assert read_table(spark, target).count() == 5
 
 
-def test_cluster_by_sorts_within_partitions(spark):
-    df = spark.createDataFrame([(1, "b", 2), (1, "a", 3), (1, "a", 1)], "p int, entity string, year int")
-    rows = [tuple(r) for r in cluster_by(df.coalesce(1), "p", ["entity", "year"]).collect()]
-    assert rows == [(1, "a", 1), (1, "a", 3), (1, "b", 2)]
-
-
 def test_run_based_windows_equal_plain_windows_with_a_hot_key(spark):
     import tidemark.operators.series as series
 
@@ -61,12 +56,3 @@ def test_run_based_windows_equal_plain_windows_with_a_hot_key(spark):
         assert norm(plain_d.collect()) == norm(runs_d.collect())
     finally:
         series.EXPAND_CHUNK = chunk
-
-
-def test_small_object_sets_reach_the_scan_as_an_id_filter(spark, data_dir):
-    lake = Lake(spark, f"{data_dir}/sf0.001")
-    objects = current_files(lake, "temperature")
-    records = lake.records("temperature")
-    df = data_fields(records, headers(records, objects), ["entity"], objects=objects)
-    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
-    assert "In(object_id" in plan

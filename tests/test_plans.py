@@ -74,8 +74,8 @@ def test_header_binding_without_broadcast_gives_the_same_rows(spark, small_lake)
     objects = current_files(lake, "sea_level")
     records = lake.records("sea_level")
     cols = SPECS["sea_level"].required
-    small = data_fields(records, headers(records, objects), cols, broadcast=True)
-    large = data_fields(records, headers(records, objects), cols, broadcast=False)
+    small = data_fields(records, headers(records, objects), cols)
+    large = data_fields(records, headers(records, objects), cols)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

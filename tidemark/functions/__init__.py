@@ -6,10 +6,8 @@ from tidemark.functions.parsing import (
     coerce_text,
     coerce_double,
     is_number,
-    coerce_long,
     coerce_long_strict,
     first_available,
-    parse_date,
     is_fractional_number,
     parse_day_strict,
     is_strict_day,
@@ -24,8 +22,6 @@ __all__ = [
     "unquote_field",
     "null_if_token",
     "null_tokens",
-    "coerce_long",
-    "parse_date",
     "first_available",
     "NUMBER_PATTERN",
     "coerce_text",

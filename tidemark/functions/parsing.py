@@ -40,13 +40,18 @@ def is_fractional_number(value: Column) -> Column:
     return d.isNotNull() & (F.isnan(d) | (F.abs(d) == float("inf")) | (d % 1 != 0))
 
 
+def is_invalid_year(value: Column) -> Column:
+    """True for a number that no whole year column can hold: fractional, infinite or huge."""
+    return is_fractional_number(value) | (F.abs(coerce_double(value)) >= 9.2e18)
+
+
 def coerce_long_strict(value: Column, what: str = "year") -> Column:
     """BIGINT for whole numbers, NULL for missing or non-numeric text.
 
-    A fractional or infinite value fails the Spark job, naming the text.
+    A fractional, infinite or huge value fails the Spark job, naming the text.
     """
     d = coerce_double(value)
-    bad = is_fractional_number(value)
+    bad = is_invalid_year(value)
     return F.when(
         bad,
         F.raise_error(F.concat(F.lit(f"fractional or infinite {what}: "), value)),
@@ -76,16 +81,6 @@ def extract_year(day: Column) -> Column:
     return F.year(day).cast("long")
 
 
-def coerce_long(value: Column, what: str = "year") -> Column:
-    """Lenient parse to a nullable BIGINT; a fractional or infinite value fails the job."""
-    return coerce_long_strict(value, what)
-
-
-def parse_date(value: Column) -> Column:
-    """Strict Y-M-D date: NULL passes, malformed text fails the job."""
-    return parse_day_strict(value)
-
-
 def first_available(*cols: Column) -> Column:
     """The first non-NULL of the given series, in order (the fallback chain)."""
     return F.coalesce(*cols)

@@ -35,12 +35,6 @@ def require_columns(df: DataFrame, names: list[str], where: str = "") -> DataFra
     return df
 
 
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    return df.withColumnsRenamed(mapping)
-
-
-def select_columns(df: DataFrame, names: list[str]) -> DataFrame:
-    return df.select(*names)
 
 
 def drop_nulls(df: DataFrame, cols: list[str | Column]) -> DataFrame:
@@ -53,12 +47,3 @@ def drop_nulls(df: DataFrame, cols: list[str | Column]) -> DataFrame:
 def filter_entities(df: DataFrame, *names: str, col: str = "entity") -> DataFrame:
     """Exact, case- and space-sensitive entity match."""
     return df.where(F.col(col).isin(list(names)))
-
-
-def filter_years(df: DataFrame, lo: int | None, hi: int | None, col: str = "year") -> DataFrame:
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (F.col(col) >= lo)
-    if hi is not None:
-        cond = cond & (F.col(col) <= hi)
-    return df.where(cond)

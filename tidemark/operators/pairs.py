@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 CANDIDATE_SCHEMA = "entity string, partner string, common_years long, r double"
 
 
-def _block_correlations(top: int, min_common: int, digits: int):
+def _block_correlations(top: int, min_common: int):
     """A grouped pandas function for one block pair; built as a closure so it ships by value."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -53,7 +53,9 @@ def _block_correlations(top: int, min_common: int, digits: int):
             js = np.nonzero(valid[i])[0]
             if len(js) == 0:
                 continue
-            ranked = sorted(js, key=lambda j: (-round(float(r[i, j]), digits), names_r[j]))[:top]
+            if len(js) > top:
+                js = js[r[i, js] >= np.partition(r[i, js], -top)[-top]]
+            ranked = sorted(js, key=lambda j: (-r[i, j], names_r[j]))[:top]
             out.extend((names_l[i], names_r[j], int(n[i, j]), float(r[i, j])) for j in ranked)
         return pd.DataFrame(out, columns=["entity", "partner", "common_years", "r"])
 
@@ -66,7 +68,7 @@ def top_correlated_partners(
     """For each entity, its `top` partners by Pearson r over at least `min_common` common years.
 
     `series` has one row per (entity, year) with a finite `value`. Partners rank by
-    r rounded to `digits` descending, then by name; constant overlaps give no r.
+    r descending, then by name, and r is rounded last; constant overlaps give no r.
     """
     n_entities = series.select("entity").distinct().count()
     blocks = max(1, math.ceil(n_entities / block_size))
@@ -76,9 +78,9 @@ def top_correlated_partners(
     left = rows.select("*", block.alias("_rb"), every.alias("_cb"), F.lit(0).alias("_side"))
     right = rows.select("*", every.alias("_rb"), block.alias("_cb"), F.lit(1).alias("_side"))
     candidates = left.unionByName(right).groupBy("_rb", "_cb").applyInPandas(
-        _block_correlations(top, min_common, digits), CANDIDATE_SCHEMA
+        _block_correlations(top, min_common), CANDIDATE_SCHEMA
     )
-    w = Window.partitionBy("entity").orderBy(F.round("r", digits).desc(), F.col("partner").asc())
+    w = Window.partitionBy("entity").orderBy(F.col("r").desc(), F.col("partner").asc())
     ranked = candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
     return ranked.select(
         "entity", F.col("rank").cast("int"), "partner", "common_years", F.round("r", digits).alias("r")

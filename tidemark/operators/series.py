@@ -85,8 +85,8 @@ EXPAND_CHUNK = 100_000
 def _runs(df: DataFrame, keys: list[str], time: str, value: str, frame: int) -> DataFrame:
     """Runs of identical rows in (time asc, value desc) order with their preceding values.
 
-    Adds `_n` (copies in the run), `_start` (rows of the key before the run) and
-    `_tail`: the last `frame` values before the run, oldest first.
+    Adds `_n` (copies in the run) and `_tail`: the last `frame` values before the
+    run, oldest first.
     """
     runs = df.groupBy(*keys, time, value).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*keys).orderBy(F.col(time).asc(), F.col(value).desc())
@@ -100,7 +100,6 @@ def _runs(df: DataFrame, keys: list[str], time: str, value: str, frame: int) ->
         time,
         value,
         "_n",
-        F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"),
         tail.alias("_tail"),
     )
 

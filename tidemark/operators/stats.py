@@ -15,6 +15,8 @@ from tidemark.operators.series import round_half_up
 # Exact arithmetic for means of decimal-valued measures: sums do not depend on
 # row order or partitioning, and decimal ties round away from zero as stated.
 EXACT = "decimal(38,12)"
+# Below this, a value and up to ten thousand of them sum and square exactly in whole millionths.
+EXACT_SPLIT = 1e5
 
 
 def is_finite(c: Column) -> Column:
@@ -26,13 +28,18 @@ def _not_exact(c: Column) -> Column:
     return F.isnan(c) | ~(F.abs(c) < 1e20)
 
 
+def _exact(c: Column) -> Column:
+    """The value as a decimal, or NULL where it does not fit."""
+    return F.when(~_not_exact(c), c).cast(EXACT)
+
+
 def exact_mean(c: Column, window=None) -> Column:
     """Mean of `c` in exact decimal arithmetic; IEEE doubles when any value is infinite or NaN.
 
     With `window`, the mean is taken over that window instead of a group.
     """
     bad = F.count_if(_not_exact(c))
-    exact = F.avg(c.cast(EXACT))
+    exact = F.avg(_exact(c))
     plain = F.avg(c)
     if window is not None:
         bad, exact, plain = bad.over(window), exact.over(window), plain.over(window)
@@ -42,14 +49,10 @@ def exact_mean(c: Column, window=None) -> Column:
 def join_per_key(df: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join a one-row-per-key table back onto `df`, NULL keys matching NULL keys.
 
-    The per-key side is broadcast when its row count is under a checked limit;
-    otherwise Spark shuffles both sides and AQE splits a hot key's partition.
+    Spark chooses the join by the size of the per-key side; when both sides are
+    shuffled, adaptive execution splits a hot key's partition.
     """
-    from tidemark.sources.fields import small_enough_to_broadcast
-
     side = per_key.withColumnRenamed(key, "_key")
-    if small_enough_to_broadcast(per_key):
-        side = F.broadcast(side)
     return df.join(side, df[key].eqNullSafe(side["_key"]), how).drop("_key")
 
 
@@ -109,9 +112,10 @@ def best_two_level_split(
     """Per key, the time that best splits the series into two flat levels.
 
     Candidate t splits rows into time < t and time >= t, both with at least
-    `min_side` rows; the cost is the summed squared deviation from each side's
-    mean. Values are centred on the series mean first for numerical stability;
-    the reported side means are exact decimal means (finite values only).
+    `min_side` rows; the best has the smallest summed squared deviation from each
+    side's mean, and ties go to the earliest time. Series of moderate values are
+    compared in whole millionths, so that ties are exact; others in doubles,
+    centred on the series mean. The reported side means are exact decimal means.
     Built from per-time sums and running window sums: no pairs are formed.
     """
     means = df.groupBy(key).agg(F.avg(value).alias("_m"))
@@ -119,8 +123,9 @@ def best_two_level_split(
     per_time = centred.groupBy(key, time).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("_c").alias("_s"),
-        F.sum(F.col("_c") * F.col("_c")).alias("_ss"),
-        F.sum(F.col(value).cast(EXACT)).alias("_raw"),
+        F.sum(F.when(F.abs(F.col(value)) < EXACT_SPLIT, F.round(F.col(value) * 1e6)).cast("decimal(12,0)")).alias("_u"),
+        F.max(F.abs(F.col(value))).alias("_top"),
+        F.sum(_exact(F.col(value))).alias("_raw"),
     )
     before = Window.partitionBy(key).orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(key)
@@ -129,19 +134,26 @@ def best_two_level_split(
         time,
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("nl"),
         F.coalesce(F.sum("_s").over(before), F.lit(0.0)).alias("sl"),
-        F.coalesce(F.sum("_ss").over(before), F.lit(0.0)).alias("ssl"),
+        F.coalesce(F.sum("_u").over(before), F.lit(0)).cast("decimal(16,0)").alias("ul"),
         F.coalesce(F.sum("_raw").over(before), F.lit(0).cast(EXACT)).alias("rawl"),
         F.sum("_n").over(whole).alias("nt"),
         F.sum("_s").over(whole).alias("st"),
-        F.sum("_ss").over(whole).alias("sst"),
+        F.sum("_u").over(whole).cast("decimal(16,0)").alias("ut"),
+        ((F.max("_top").over(whole) < EXACT_SPLIT) & (F.sum("_n").over(whole) <= 10_000)).alias("exact"),
         F.sum("_raw").over(whole).alias("rawt"),
     )
     nr = F.col("nt") - F.col("nl")
     sr = F.col("st") - F.col("sl")
-    ssr = F.col("sst") - F.col("ssl")
-    cost = (F.col("ssl") - F.col("sl") * F.col("sl") / F.col("nl")) + (ssr - sr * sr / nr)
-    candidates = stats.where((F.col("nl") >= min_side) & (nr >= min_side)).withColumn("_cost", cost)
-    best = top_n(candidates, [key], [F.col("_cost").asc(), F.col(time).asc()], 1, rank="_rank")
+    # The split with the least deviation has the largest sum of squared totals over counts.
+    plain = F.when(~F.col("exact"), F.col("sl") * F.col("sl") / F.col("nl") + sr * sr / nr)
+    ul, ur = F.col("ul"), (F.col("ut") - F.col("ul")).cast("decimal(16,0)")
+    nl_, nr_ = F.col("nl").cast("decimal(5,0)"), nr.cast("decimal(5,0)")
+    whole_units = F.when(F.col("exact"), (ul * ul * nr_ + ur * ur * nl_) / (nl_ * nr_))
+    candidates = stats.where((F.col("nl") >= min_side) & (nr >= min_side)).withColumns(
+        {"_whole": whole_units, "_plain": plain}
+    )
+    order = [F.desc("_whole"), F.desc("_plain"), F.col(time).asc()]
+    best = top_n(candidates, [key], order, 1, rank="_rank")
     return best.select(
         key,
         F.col(time).alias("break_year"),

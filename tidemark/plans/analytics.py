@@ -391,7 +391,7 @@ p AS (
     GROUP BY x.entity, y.entity HAVING count(*) >= 20
 ),
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY entity ORDER BY round(r, 6) DESC, partner) AS rk
+    SELECT *, row_number() OVER (PARTITION BY entity ORDER BY r DESC, partner) AS rk
     FROM p WHERE r IS NOT NULL AND NOT isnan(r)
 )
 SELECT entity, CAST(rk AS INTEGER) AS rank, partner, common_years, {sql_round("r", 6)} AS r

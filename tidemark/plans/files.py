@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.csv_fields import NULL_TOKENS
-from tidemark.functions.parsing import coerce_double, is_fractional_number, is_number, is_strict_day, parse_day_lenient
+from tidemark.functions.parsing import coerce_double, is_fractional_number, is_invalid_year, is_number, is_strict_day, parse_day_lenient
 from tidemark.plans.refresh import (
     SOURCE_FIELDS_SEA_LEVEL_SQL,
     SOURCE_FIELDS_TEMPERATURE_SQL,
@@ -88,7 +88,7 @@ def _all_fields(
     records = lake.records(dataset)
     head = headers(records, objects).withColumn("header_fields", F.size("header"))
     return data_fields(
-        records, head, columns, tokens_to_null, keep=["header_fields", "is_current", "header"], objects=objects
+        records, head, columns, tokens_to_null, keep=["header_fields", "is_current", "header"]
     )
 
 
@@ -156,10 +156,10 @@ def bad_objects(lake: Lake, objects: DataFrame | None = None) -> DataFrame:
             "object_id", F.lit("missing_columns").alias("reason")
         )
         period = "year" if ds == TEMPERATURE else "day"
-        rows = data_fields(records, head, [period], keep=["header"], objects=objs)
+        rows = data_fields(records, head, [period], keep=["header"])
         has_col = F.array_contains(F.col("header"), period)
         if ds == TEMPERATURE:
-            bad, label = is_fractional_number(F.col(period)), "fractional_year"
+            bad, label = F.coalesce(is_invalid_year(F.col(period)), F.lit(False)), "fractional_year"
         else:
             bad, label = F.col(period).isNotNull() & ~is_strict_day(F.col(period)), "malformed_day"
         values = rows.where(has_col & bad).select("object_id", F.lit(label).alias("reason")).distinct()
@@ -230,7 +230,7 @@ def generation_summary(spark: SparkSession, lake_root: str) -> DataFrame:
         rows = _all_fields(lake, ds, ["entity", period])
         if ds == TEMPERATURE:
             d = coerce_double(F.col("year"))
-            valid = F.when(d.isNotNull() & ~is_fractional_number(F.col("year")), d.cast("long"))
+            valid = F.when(d.isNotNull() & ~is_invalid_year(F.col("year")), d.cast("long"))
             first, last = F.min(valid).cast("string"), F.max(valid).cast("string")
         else:
             valid = parse_day_lenient(F.col("day"))

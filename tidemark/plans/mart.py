@@ -1,25 +1,30 @@
 """A built mart per lake within one Spark application.
 
 Queries over the fact tables read them from a mart. When a caller names only
-the lake, the mart is refreshed once into a fresh folder under the session's
-checkpoint folder and reused by later queries of the same application.
+the lake, the mart is refreshed into a fresh folder under the session's
+checkpoint folder, and later queries of the same application reuse it for as
+long as the lake lists the same objects.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.plans.refresh import MartPaths, read_fact_table, refresh
 from tidemark.plans.specs import FACT_COLUMNS
-from tidemark.session import fresh_dir, path_exists
+from tidemark.session import fresh_dir
 from tidemark.sources.lake import Lake
-from tidemark.sources.tables import read_fact
+from tidemark.sources.tables import read_fact, read_table, table_exists
 
-_BUILT: dict[tuple[str, str, str], MartPaths] = {}
+_BUILT: dict[tuple, MartPaths] = {}
 
 
-def _key(spark: SparkSession, lake_root: str, dataset: str) -> tuple[str, str, str]:
-    return (spark.sparkContext.applicationId, lake_root.rstrip("/"), dataset)
+def _key(spark: SparkSession, lake_root: str, dataset: str) -> tuple:
+    objects = Lake(spark, lake_root).objects()
+    row = F.xxhash64(*sorted(objects.columns)).cast("decimal(38,0)")
+    listing = objects.agg(F.count("*"), F.sum(row)).first()
+    return (spark.sparkContext.applicationId, lake_root.rstrip("/"), dataset, *listing)
 
 
 def remember(spark: SparkSession, lake_root: str, dataset: str, paths: MartPaths) -> None:
@@ -31,7 +36,7 @@ def built_mart(spark: SparkSession, lake_root: str, dataset: str) -> MartPaths:
     """A mart holding a fact table refreshed from `lake_root` in this application."""
     key = _key(spark, lake_root, dataset)
     paths = _BUILT.get(key)
-    if paths is None or not path_exists(spark, paths.fact(dataset)):
+    if paths is None or not table_exists(spark, paths.fact(dataset)):
         paths = MartPaths(fresh_dir(spark, "mart"))
         refresh(Lake(spark, lake_root), dataset, paths)
         _BUILT[key] = paths
@@ -50,6 +55,4 @@ def fact_table(
 
 def staging_table(spark: SparkSession, lake_root: str, dataset: str) -> DataFrame:
     """The staging rows the mart's fact was built from."""
-    from tidemark.sources.tables import read_table
-
     return read_table(spark, built_mart(spark, lake_root, dataset).staging(dataset))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.buckets import END, START, STEP, range_bucket
@@ -23,69 +23,83 @@ TRAIN_LAST_YEAR = 2010
 VALIDATION_YEARS = 10
 
 
-def _trend_fit(rows: DataFrame, y: str, x: str = "year") -> DataFrame:
-    """Per entity: least-squares line of y on x, the latest value and its row count."""
+def _warming_fit(rows: DataFrame) -> DataFrame:
+    """Per entity: least squares of sea level on temperature and year, and the latest value.
+
+    The temperature term is the slope between what the trends over time leave of both series.
+    """
+    t, x, y = F.col("year").cast("double"), F.col("temperature_anomaly"), F.col("sea_level_change")
+    tt, tx, ty = F.nullif(F.var_pop(t), F.lit(0.0)), F.covar_pop(x, t), F.covar_pop(y, t)
+    left = F.var_pop(x) - tx * tx / tt
+    warming = F.when(left > 1e-9, (F.covar_pop(x, y) - tx * ty / tt) / left).otherwise(0.0)
     return rows.groupBy("entity").agg(
-        F.regr_slope(F.col(y), F.col(x).cast("double")).alias("slope"),
-        F.regr_intercept(F.col(y), F.col(x).cast("double")).alias("intercept"),
-        F.max_by(F.col(y), F.col(x)).alias("last_value"),
-        F.count(F.lit(1)).alias("n"),
+        warming.alias("per_degree"),
+        ((ty - warming * tx) / tt).alias("per_year"),
+        F.avg(t).alias("mean_year"), F.avg(x).alias("mean_anomaly"), F.avg(y).alias("mean_level"),
+        F.max_by(y, t).alias("last_value"),
+        F.count("*").alias("n"),
     )
 
 
-def _predict(fit: DataFrame, use_trend) -> F.Column:
-    trend = F.col("intercept") + F.col("slope") * F.col("year")
-    return F.when(use_trend & F.col("slope").isNotNull(), trend).otherwise(F.col("last_value"))
+def _fitted() -> Column:
+    return (
+        F.col("mean_level")
+        + F.col("per_degree") * (F.col("temperature_anomaly") - F.col("mean_anomaly"))
+        + F.col("per_year") * (F.col("year") - F.col("mean_year"))
+    )
 
 
 def sea_level_from_temperature(spark: SparkSession, lake_root: str, train_last_year: int = TRAIN_LAST_YEAR) -> DataFrame:
-    """Predict annual sea level change after `train_last_year` from each entity's earlier years.
+    """Predict sea level after `train_last_year` from each entity's temperature and the year.
 
-    Candidates per entity: the least-squares trend over its training years, or
-    persistence of its latest training value. The one with the lower error on
-    the last ten training years (fitted on the years before them) is refitted on
-    all training years and used for every later complete pair of the entity.
+    The model is fitted per entity on its complete years up to then. An entity keeps its latest
+    training value instead where that was closer over the last ten training years, for a model
+    fitted on the years before them.
     """
     pairs = drop_nulls(indicators_side_by_side(spark, lake_root, None, None), ["temperature_anomaly", "sea_level_change"])
     pairs = pairs.where(F.col("entity").isNotNull())
     train = pairs.where(F.col("year") <= train_last_year)
     cut = train_last_year - VALIDATION_YEARS
-    early = _trend_fit(train.where(F.col("year") <= cut), "sea_level_change")
-    check = train.where(F.col("year") > cut).join(early, "entity")
-    errors = check.groupBy("entity").agg(
-        F.avg(F.pow(F.col("sea_level_change") - (F.col("intercept") + F.col("slope") * F.col("year")), 2)).alias("e_trend"),
-        F.avg(F.pow(F.col("sea_level_change") - F.col("last_value"), 2)).alias("e_persist"),
+    early = _warming_fit(train.where(F.col("year") <= cut))
+    errors = train.where(F.col("year") > cut).join(early, "entity").groupBy("entity").agg(
+        F.avg(F.pow(F.col("sea_level_change") - _fitted(), 2)).alias("model"),
+        F.avg(F.pow(F.col("sea_level_change") - F.col("last_value"), 2)).alias("latest"),
     )
-    choice = errors.select("entity", (F.coalesce(F.col("e_trend") <= F.col("e_persist"), F.lit(True))).alias("use_trend"))
-    fit = _trend_fit(train, "sea_level_change").join(choice, "entity", "left")
-    use_trend = F.coalesce(F.col("use_trend"), F.col("n") >= 3)
-    later = pairs.where(F.col("year") > train_last_year).select("entity", "year")
-    return later.join(fit, "entity").select("entity", "year", _predict(fit, use_trend).alias("predicted"))
+    choice = errors.select("entity", (F.col("model") <= F.col("latest")).alias("closer"))
+    later = pairs.where(F.col("year") > train_last_year).select("entity", "year", "temperature_anomaly")
+    fit = _warming_fit(train).join(choice, "entity", "left")
+    use = F.coalesce(F.col("closer"), F.col("n") >= 5) & _fitted().isNotNull()
+    return later.join(fit, "entity").select("entity", "year", F.when(use, _fitted()).otherwise(F.col("last_value")).alias("predicted"))
 
 
 def anomaly_forecast(
-    spark: SparkSession, lake_root: str, horizon: int = 10, recent_years: int = 30
+    spark: SparkSession, lake_root: str, horizon: int = 10, half_life: float = 15.0
 ) -> DataFrame:
     """Forecast each entity's anomaly for the `horizon` years after its last fact year.
 
-    The forecast is the least-squares trend of the entity's last `recent_years`
-    years of yearly mean anomaly (persistence of the last value when only one
-    year is available), with the trend's slope reported per decade.
+    The forecast is the weighted least-squares trend of the entity's yearly mean anomaly over
+    its whole series. A year's weight halves with every `half_life` years before the last one.
+    With a single year, its value persists. The slope is reported per decade.
     """
     fact = fact_table(spark, lake_root, TEMPERATURE).where(is_finite(F.col("temperature_anomaly")))
     yearly = fact.groupBy("entity", "year").agg(F.avg("temperature_anomaly").alias("value"))
     last = F.max("year").over(Window.partitionBy("entity"))
-    recent = yearly.withColumn("_last", last).where(F.col("year") > F.col("_last") - recent_years)
-    fit = recent.groupBy("entity").agg(
+    aged = yearly.withColumn("_age", (F.col("year") - last).cast("double"))
+    aged = aged.withColumn("_w", F.pow(F.lit(2.0), F.col("_age") / half_life))
+    w, x, y = F.col("_w"), F.col("_age"), F.col("value")
+    sums = F.sum(w), F.sum(w * x), F.sum(w * y), F.sum(w * x * x), F.sum(w * x * y)
+    spread = sums[0] * sums[3] - sums[1] * sums[1]
+    slope = F.when(F.count("*") > 1, (sums[0] * sums[4] - sums[1] * sums[2]) / F.nullif(spread, F.lit(0.0)))
+    fit = aged.groupBy("entity").agg(
         F.max("year").alias("last_year"),
-        F.regr_slope(F.col("value"), F.col("year").cast("double")).alias("slope"),
-        F.regr_intercept(F.col("value"), F.col("year").cast("double")).alias("intercept"),
+        slope.alias("slope"),
+        ((sums[2] - slope * sums[1]) / sums[0]).alias("level"),
         F.max_by("value", "year").alias("last_value"),
         F.count(F.lit(1)).alias("basis_years"),
     )
     ahead = fit.withColumn("year", F.explode(F.sequence(F.col("last_year") + 1, F.col("last_year") + horizon)))
     forecast = F.when(
-        F.col("slope").isNotNull(), F.col("intercept") + F.col("slope") * F.col("year")
+        F.col("slope").isNotNull(), F.col("level") + F.col("slope") * (F.col("year") - F.col("last_year"))
     ).otherwise(F.col("last_value"))
     return ahead.select(
         "entity",
@@ -98,7 +112,7 @@ def anomaly_forecast(
 
 def _decade_profiles(fact: DataFrame) -> tuple[DataFrame, list[str]]:
     """One row per entity: mean anomaly per decade, gaps filled with the entity's mean."""
-    buckets = list(range(START, END, STEP))
+    buckets = list(range(START - STEP, END + STEP, STEP))  # with the edge buckets for years outside
     means = fact.groupBy("entity", range_bucket(F.col("year")).alias("b")).agg(F.avg("temperature_anomaly").alias("m"))
     wide = means.groupBy("entity").pivot("b", buckets).agg(F.first("m"))
     cols = [str(b) for b in buckets]

@@ -48,11 +48,13 @@ from tidemark.sources.fields import fields_sql as _fields_sql
 from tidemark.sources.lake import CURRENT_OBJECTS_SQL as _CURRENT
 from tidemark.sources.lake import Lake, current_objects
 from tidemark.sources.tables import (
+    BUCKET,
+    in_ranges,
     load_staging,
     read_csv,
     read_table,
+    replace_table,
     write_lake_csv,
-    write_range_partitioned,
 )
 
 log = logging.getLogger("tidemark.refresh")
@@ -77,15 +79,15 @@ def validate_headers(header_table: DataFrame, spec: DatasetSpec) -> None:
     """Raise MissingColumnsError naming every required column some file lacks.
 
     Only a bounded summary reaches the driver: the distinct missing names (at
-    most the required list) and a few example object names.
+    most the required list) and a few example objects with the columns they have.
     """
     bad = header_table.select(
-        "object_name", missing_required(F.col("header"), spec.required).alias("missing")
+        "object_name", "header", missing_required(F.col("header"), spec.required).alias("missing")
     ).where(F.size("missing") > 0)
     # The set of missing-name lists is bounded by the required list's subsets.
     missing_sets = bad.agg(F.array_distinct(F.flatten(F.collect_set("missing"))).alias("m")).collect()[0]["m"]
     if missing_sets:
-        examples = sorted(r[0] for r in bad.select("object_name").limit(20).collect())
+        examples = {r[0]: r[1] for r in bad.select("object_name", "header").orderBy("object_name").limit(20).collect()}
         missing = [c for c in spec.required if c in set(missing_sets)]
         raise MissingColumnsError(missing, where=f"{spec.name} files such as {examples}")
 
@@ -99,7 +101,7 @@ def source_fields(
     """Data records of `objects` (default: current files) with the required fields as text."""
     objects = current_files(lake, spec.name) if objects is None else objects
     records = lake.records(spec.name)
-    return data_fields(records, headers(records, objects), spec.required, tokens_to_null, objects=objects)
+    return data_fields(records, headers(records, objects), spec.required, tokens_to_null)
 
 
 def type_temperature(df: DataFrame, anomaly: str) -> DataFrame:
@@ -129,16 +131,6 @@ def normalise(fields: DataFrame, spec: DatasetSpec) -> DataFrame:
     return type_sea_level(fields, "sea_level_average")
 
 
-def normalise_temperature(fields: DataFrame) -> DataFrame:
-    """Validated, renamed and typed temperature rows from bound source fields."""
-    return normalise(fields, SPECS[TEMPERATURE])
-
-
-def normalise_sea_level(fields: DataFrame) -> DataFrame:
-    """Validated, renamed and typed sea-level rows from bound source fields."""
-    return normalise(fields, SPECS[SEA_LEVEL])
-
-
 def retype_lake(raw: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Type the all-string lake CSV columns by name, with the same rules as the source."""
     raw = raw.select(*[null_if_token(F.col(c)).alias(c) for c in spec.lake_columns])
@@ -157,7 +149,7 @@ def staged_rows(lake: Lake, spec: DatasetSpec, objects: DataFrame | None = None)
     records = lake.records(spec.name)
     head = headers(records, objects)
     validate_headers(head, spec)
-    return normalise(data_fields(records, head, spec.required, objects=objects), spec)
+    return normalise(data_fields(records, head, spec.required), spec)
 
 
 # ---------------------------------------------------------------------------
@@ -286,7 +278,7 @@ def land(lake: Lake, spec: DatasetSpec, paths: MartPaths, counts: StageCounts) -
     try:
         head = headers(records, objects)
         validate_headers(head, spec)
-        fields, fetched = _count(data_fields(records, head, spec.required, objects=objects), f"fetched_{spec.name}")
+        fields, fetched = _count(data_fields(records, head, spec.required), f"fetched_{spec.name}")
         typed, normalised = _count(normalise(fields, spec), f"normalised_{spec.name}")
         write_lake_csv(typed, paths.lake_csv(spec.name))
     except Exception:
@@ -314,8 +306,9 @@ def stage(spark: SparkSession, spec: DatasetSpec, paths: MartPaths, counts: Stag
 def build(spark: SparkSession, spec: DatasetSpec, paths: MartPaths, counts: StageCounts) -> None:
     """Compute the fact from staging and replace it in the decade layout."""
     stg = read_table(spark, paths.staging(spec.name))
-    fact, written = _count(FACT_BUILDERS[spec.name](stg), f"fact_{spec.name}")
-    write_range_partitioned(fact, paths.fact(spec.name), cluster=["entity", "year"])
+    laid = in_ranges(FACT_BUILDERS[spec.name](stg), ["entity", "year"])
+    fact, written = _count(laid, f"fact_{spec.name}")
+    replace_table(fact, paths.fact(spec.name), [BUCKET])
     counts.fact_rows = written.get["rows"]
     log.info("%s: wrote %d fact rows to %s", spec.name, counts.fact_rows, paths.fact(spec.name))
 

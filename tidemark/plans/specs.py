@@ -27,8 +27,6 @@ class DatasetSpec:
     def lake_columns(self) -> list[str]:
         return [f.name for f in self.staging_schema.fields]
 
-    def lake_name(self, source_name: str) -> str:
-        return self.renames.get(source_name, source_name)
 
 
 TEMPERATURE_SPEC = DatasetSpec(

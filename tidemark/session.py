@@ -54,15 +54,23 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 text file (a marker such as a cutoff), replacing it."""
+    """Create a small UTF-8 text file, such as a marker."""
     p, fs = _fs_path(spark, path)
     out = fs.create(p, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    if not path_exists(spark, path):
-        return None
-    rows = spark.read.text(path, wholetext=True).collect()
-    return rows[0][0] if rows else ""
+def read_text(spark: SparkSession, path: str) -> str:
+    p, fs = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The existing paths that match a glob pattern, sorted."""
+    p, fs = _fs_path(spark, pattern)
+    return sorted(str(found.getPath()) for found in fs.globStatus(p) or [])

@@ -7,9 +7,9 @@ occurrence on repeats. Missing trailing fields and columns absent from the
 header are NULL; surplus fields are ignored.
 
 Scale: the header table has one row per object, far smaller than the records.
-It is broadcast when its row count is under a checked limit and hash-joined
-otherwise; the records themselves are never shuffled for binding (a hot object
-holding a third of all records stays spread over its scan tasks).
+It is written out once, so Spark knows its size in bytes and broadcasts it when it
+is small. Otherwise both sides are shuffled, and adaptive execution splits the
+partition of a hot object.
 """
 
 from __future__ import annotations
@@ -18,48 +18,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.csv_fields import NULL_TOKENS, null_if_token, split_fields
+from tidemark.session import fresh_dir
 from tidemark.sources.lake import spread
 
-# Most objects whose headers are shipped to every task; above it the bind is a
-# shuffle join on object_id with AQE skew splitting.
-BROADCAST_HEADER_LIMIT = 200_000
-# Most objects whose ids are also pushed into the records scan as an IN filter
-# (Parquet skips row groups outside their id range).
-ID_PUSHDOWN_LIMIT = 10_000
-
-
-def restrict_to_objects(records: DataFrame, objects: DataFrame | None) -> DataFrame:
-    """Records of `objects` only, by a pushed-down id filter when the objects are few."""
-    if objects is None:
-        return records
-    ids = [r[0] for r in objects.select("object_id").limit(ID_PUSHDOWN_LIMIT + 1).collect()]
-    if len(ids) > ID_PUSHDOWN_LIMIT:
-        return records
-    return records.where(F.col("object_id").isin(ids))
-
-
 def headers(records: DataFrame, objects: DataFrame) -> DataFrame:
     """One row per object in `objects`: object_id and its header field list (NULL if absent)."""
-    head = restrict_to_objects(records, objects).where(F.col("record_no") == 0).select(
+    head = records.where(F.col("record_no") == 0).select(
         "object_id", split_fields(F.col("record")).alias("header")
     )
     # Repeated record 0 rows are copies; keep one.
     head = head.dropDuplicates(["object_id"])
-    return objects.join(head, "object_id", "left")
-
-
-def small_enough_to_broadcast(df: DataFrame, limit: int = BROADCAST_HEADER_LIMIT) -> bool:
-    """True when `df` has at most `limit` rows (checked with a bounded scan)."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def headers_to_broadcast(header_table: DataFrame, objects: DataFrame | None = None) -> bool:
-    """Whether the per-object header table is small enough to ship to every task.
-
-    The header table has one row per object, so counting the objects (a scan
-    of the listing only) bounds it without reading any records.
-    """
-    return small_enough_to_broadcast(objects if objects is not None else header_table)
+    # Kept as a file: read once for validation and binding, and Spark knows its size in bytes.
+    path = fresh_dir(records.sparkSession, "headers")
+    objects.join(head, "object_id", "left").write.parquet(path)
+    return records.sparkSession.read.parquet(path)
 
 
 def data_fields(
@@ -68,16 +40,12 @@ def data_fields(
     columns: list[str],
     tokens_to_null: bool = True,
     keep: list[str] | None = None,
-    broadcast: bool | None = None,
-    objects: DataFrame | None = None,
 ) -> DataFrame:
     """Data records of the objects in `header_table`, with `columns` bound by header name.
 
     Output: object_id, record_no, the header-table columns listed in `keep`, one
     STRING column per name in `columns`, and `n_fields` (the record's field count).
     With `tokens_to_null`, empty fields and missing-value tokens become NULL.
-    `objects`, when given, is the listing the header table was built from; its
-    row count decides the broadcast.
     """
     keep = keep or []
     positions = header_table.select(
@@ -85,11 +53,7 @@ def data_fields(
         *keep,
         *[F.array_position(F.col("header"), name).alias(f"_pos_{i}") for i, name in enumerate(columns)],
     )
-    if broadcast is None:
-        broadcast = headers_to_broadcast(positions, objects)
-    if broadcast:
-        positions = F.broadcast(positions)
-    data = spread(restrict_to_objects(records, objects).where(F.col("record_no") > 0)).select(
+    data = spread(records.where(F.col("record_no") > 0)).select(
         "object_id", "record_no", split_fields(F.col("record")).alias("_fields")
     )
     bound = data.join(positions, "object_id")
