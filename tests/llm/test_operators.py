@@ -54,7 +54,13 @@ def test_packing_fills_sequences(docs):
     for r in rows:
         assert r.offset == ends.get(r.sequence_id, 0)
         ends[r.sequence_id] = r.offset + r.length
-    assert max(ends.values()) <= 256 and len(ends) == -(-sum(ends.values()) // 256)
+    gaps: list[int] = []  # plain best fit, one piece at a time
+    for length in sorted((r.length for r in rows), reverse=True):
+        gap = min((g for g in gaps if g >= length), default=None)
+        if gap is not None:
+            gaps.remove(gap)
+        gaps.append((256 if gap is None else gap) - length)
+    assert max(ends.values()) <= 256 and sorted(256 - n for n in ends.values()) == sorted(gaps)
 
 
 def test_token_files_round_trip(spark, docs, tmp_root):
