@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.session import checkpoint_root
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -30,19 +30,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Consecutive parts of a batch with at most SLICE_BYTES of text (one row at least).
+def text_slices(
+    batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES
+) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Consecutive parts of a batch with at most `most` bytes of text (one row at least).
 
     Yields each part with its texts; a null text becomes the empty text.
     """
-    texts = pc.fill_null(batch.column(column).cast(pa.large_string()), "")
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
+    ends = np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
-    while at < len(texts):
-        limit = (ends[at - 1] if at else 0) + SLICE_BYTES
+    while at < len(ends):
+        limit = (ends[at - 1] if at else 0) + most
         stop = max(at + 1, int(np.searchsorted(ends, limit, side="right")))
-        yield batch.slice(at, stop - at), texts.slice(at, stop - at)
+        part = batch.slice(at, stop - at)
+        yield part, pc.fill_null(part.column(column).cast(pa.large_string()), "")
         at = stop
+    pa.default_memory_pool().release_unused()  # workers live on, and share the executor's memory
 
 
 @dataclass

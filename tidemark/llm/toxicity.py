@@ -24,6 +24,7 @@ GRAM = 5
 MAX_TRAINING_ROWS = 20_000
 MAX_FEATURES = 4096
 MIN_TEXTS = 3
+SCORED_BYTES = 1 << 20
 _TABLE_BITS = 20
 
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -153,7 +154,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAIN
     def active(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = model.present()
         for batch in batches:
-            for rows, part in text_slices(batch):
+            for rows, part in text_slices(batch, most=SCORED_BYTES):
                 text, index = find(part)
                 own = np.split(index.astype(np.int32), np.searchsorted(text, np.arange(1, len(part))))
                 yield pa.RecordBatch.from_arrays(
@@ -175,7 +176,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = model.present()
         for batch in batches:
-            for rows, texts in text_slices(batch):
+            for rows, texts in text_slices(batch, most=SCORED_BYTES):
                 text, index = find(texts)
                 total = np.bincount(text, weights=model.weights[index], minlength=len(texts)) + model.bias
                 yield pa.RecordBatch.from_arrays(
@@ -192,7 +193,7 @@ def keep_clean(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> Dat
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = model.present()
         for batch in batches:
-            for rows, texts in text_slices(batch):
+            for rows, texts in text_slices(batch, most=SCORED_BYTES):
                 text, index = find(texts)
                 total = np.bincount(text, weights=model.weights[index], minlength=len(texts)) + model.bias
                 yield rows.filter(pa.array(_sigmoid(total) < limit))
