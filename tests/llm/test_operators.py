@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidemark.llm import chat, html_text, mixing, near_dup, packing, pii, quality, token_codes, top_vectors, toxicity
+from tidemark.llm.batches import split_words, text_slices
 from tidemark.llm.graph import connected_components
 from tidemark.llm.tokens import tokenizer_file
 
@@ -169,3 +170,13 @@ def test_similarity_estimate():
     packed = [near_dup.pack_low_bits(near_dup.minima(near_dup.mix64(s))) for s in (left, right)]
     assert abs(near_dup.estimated_similarity(*packed) - 800 / 1200) < 0.2
     assert len(list(near_dup.shingle_sets(pa.array(["a b c", "a", ""], pa.large_string()), 2))) == 3
+
+
+def test_slices_of_texts_keep_their_words():
+    texts = [f"É{i} two {'x' * 50}" if i % 9 else None for i in range(200)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
+    words = []
+    for _, part in text_slices(batch, most=1000):
+        found = split_words(pa.compute.ascii_lower(part))
+        words += found.vocabulary.take(pa.array(found.codes)).to_pylist()
+    assert words == [w for t in texts if t for w in t.split()]

@@ -39,12 +39,12 @@ def text_slices(
     """
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
     ends = np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64)
+    column_texts = batch.column(column).cast(pa.large_string())  # before slicing: a cast slice confuses later functions
     at = 0
     while at < len(ends):
         limit = (ends[at - 1] if at else 0) + most
         stop = max(at + 1, int(np.searchsorted(ends, limit, side="right")))
-        part = batch.slice(at, stop - at)
-        yield part, pc.fill_null(part.column(column).cast(pa.large_string()), "")
+        yield batch.slice(at, stop - at), pc.fill_null(column_texts.slice(at, stop - at), "")
         at = stop
     pa.default_memory_pool().release_unused()  # workers live on, and share the executor's memory
 
