@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from tidemark.llm.batches import split_words
 
 END_ID = 1
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 250_000
 
 
 def tokenizer_file(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
