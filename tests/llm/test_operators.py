@@ -132,6 +132,23 @@ def test_personal_data(docs):
     assert pii.find_personal_data(docs, model).count() == docs.count()
 
 
+def test_personal_data_next_to_other_numbers(spark):
+    # Made up: each format runs on into the number behind it, so only the trained model finds these two.
+    rng = np.random.default_rng(4)
+
+    def card() -> str:
+        head = "4" + "".join(map(str, rng.integers(0, 10, 14)))
+        return next(head + str(d) for d in range(10) if pii.luhn(head + str(d)))
+
+    texts = [f"call +1 ({rng.integers(200, 999)}) 555-{rng.integers(1000, 9999)} now, pay {card()} or so" for _ in range(80)]
+    texts += [f"order {int(card()) + 1} of 2024-01-02 10 20 30 token a{rng.integers(10**8, 10**9)}b" for _ in range(80)]
+    model = pii.train_span_model(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    number = card()
+    fixed, spans = model.spans(f"at +1 (269) 555-3296 {number} there, not {int(number) + 1}")
+    assert pii.fixed_spans(f"+1 (269) 555-3296 {number}") == [] == fixed
+    assert pii.span_list(spans) == "phone:3:20,card:21:37"
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made up: "blarg" stands for an insult.
     rng = np.random.default_rng(5)
