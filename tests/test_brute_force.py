@@ -129,3 +129,18 @@ def test_forecast_and_clusters_cover_every_entity(spark, lake):
     assert set(fc.entity) <= entities | {None} and (fc.groupby("entity").size() == 10).all()
     cl = models.entity_clusters(spark, lake).toPandas()
     assert set(cl.entity) == entities and cl.cluster.between(0, 3).all()
+
+
+def test_partners_across_blocks(spark):
+    """Series in many small blocks find the same partners as one correlation matrix."""
+    values = np.random.default_rng(11).normal(size=(40, 30))
+    rows = [(f"e{i:02}", 1990 + t, float(v)) for i, series in enumerate(values) for t, v in enumerate(series)]
+    series = spark.createDataFrame(rows, "entity string, year int, value double")
+    found = {(r.entity, r["rank"]): (r.partner, r.common_years, r.r) for r in top_correlated_partners(series, 3, block_size=6).collect()}
+    matrix = np.corrcoef(values)
+    np.fill_diagonal(matrix, -2)
+    assert len(found) == 120
+    for i in range(40):
+        for rank, j in enumerate(np.argsort(-matrix[i])[:3], start=1):
+            partner, common, r = found[f"e{i:02}", rank]
+            assert (partner, common) == (f"e{j:02}", 30) and abs(r - matrix[i, j]) < 1e-6

@@ -1,9 +1,8 @@
 """Blocked all-pairs statistics between series, keeping only the best partners.
 
-Series are hashed into blocks; each (row block, column block) group meets in
-one task, which computes every pairwise Pearson correlation over common times
-at once with masked matrix products and keeps each row series' best `top`
-partners. No pair rows are ever materialised: the shuffle carries the series
+Series are hashed into blocks; each pair of blocks meets once, in one task, which
+computes every pairwise Pearson correlation over common times at once with masked
+matrix products and keeps the best `top` partners of the series on both sides. No pair rows are ever materialised: the shuffle carries the series
 (replicated once per block) and the small per-block candidate lists. A group
 holds at most two blocks of series, whatever the number of series.
 """
@@ -11,6 +10,7 @@ holds at most two blocks of series, whatever the number of series.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,9 +23,20 @@ CANDIDATE_SCHEMA = "entity string, partner string, common_years long, r double"
 def _block_correlations(top: int, min_common: int):
     """A grouped pandas function for one block pair; built as a closure so it ships by value."""
 
+    def best(names: np.ndarray, others: np.ndarray, n: np.ndarray, r: np.ndarray, valid: np.ndarray) -> Iterator[tuple]:
+        for i in range(len(names)):
+            js = np.nonzero(valid[i])[0]
+            if len(js) > top:
+                js = js[r[i, js] >= np.partition(r[i, js], -top)[-top]]
+            for j in sorted(js, key=lambda j: (-r[i, j], others[j]))[:top]:
+                yield names[i], others[j], int(n[i, j]), float(r[i, j])
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        left = pdf[pdf["_side"] == 0].pivot_table(index="entity", columns="year", values="value", aggfunc="first")
-        right = pdf[pdf["_side"] == 1].pivot_table(index="entity", columns="year", values="value", aggfunc="first")
+        columns = ["entity", "partner", "common_years", "r"]
+        sides = [pdf[pdf["_block"] == pdf[side]] for side in ("_low", "_high")]
+        if any(side.empty for side in sides):
+            return pd.DataFrame([], columns=columns)
+        left, right = (side.pivot_table(index="entity", columns="year", values="value", aggfunc="first") for side in sides)
         years = left.columns.union(right.columns)
         left, right = left.reindex(columns=years), right.reindex(columns=years)
         xl, xr = left.to_numpy(dtype="float64"), right.to_numpy(dtype="float64")
@@ -48,16 +59,10 @@ def _block_correlations(top: int, min_common: int):
         r = np.clip(r, -1.0, 1.0)
         names_l, names_r = left.index.to_numpy(), right.index.to_numpy()
         valid = (n >= min_common) & ~np.isnan(r) & (names_l[:, None] != names_r[None, :])
-        out = []
-        for i in range(len(names_l)):
-            js = np.nonzero(valid[i])[0]
-            if len(js) == 0:
-                continue
-            if len(js) > top:
-                js = js[r[i, js] >= np.partition(r[i, js], -top)[-top]]
-            ranked = sorted(js, key=lambda j: (-r[i, j], names_r[j]))[:top]
-            out.extend((names_l[i], names_r[j], int(n[i, j]), float(r[i, j])) for j in ranked)
-        return pd.DataFrame(out, columns=["entity", "partner", "common_years", "r"])
+        out = list(best(names_l, names_r, n, r, valid))
+        if pdf["_low"].iloc[0] != pdf["_high"].iloc[0]:
+            out += best(names_r, names_l, n.T, r.T, valid.T)
+        return pd.DataFrame(out, columns=columns)
 
     return run
 
@@ -73,13 +78,10 @@ def top_correlated_partners(
     n_entities = series.select("entity").distinct().count()
     blocks = max(1, math.ceil(n_entities / block_size))
     block = F.pmod(F.xxhash64("entity"), F.lit(blocks))
-    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    rows = series.select("entity", "year", "value")
-    left = rows.select("*", block.alias("_rb"), every.alias("_cb"), F.lit(0).alias("_side"))
-    right = rows.select("*", every.alias("_rb"), block.alias("_cb"), F.lit(1).alias("_side"))
-    candidates = left.unionByName(right).groupBy("_rb", "_cb").applyInPandas(
-        _block_correlations(top, min_common), CANDIDATE_SCHEMA
-    )
+    rows = series.select("entity", "year", "value", block.alias("_block"))
+    met = rows.withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    cells = met.withColumn("_low", F.least("_block", "_other")).withColumn("_high", F.greatest("_block", "_other"))
+    candidates = cells.groupBy("_low", "_high").applyInPandas(_block_correlations(top, min_common), CANDIDATE_SCHEMA)
     w = Window.partitionBy("entity").orderBy(F.col("r").desc(), F.col("partner").asc())
     ranked = candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
     return ranked.select(
