@@ -291,8 +291,12 @@ def template_pages(texts: list[str], n: int = 600) -> tuple[list[list[Block]], l
 
 def train_labeller(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> BlockLabeller:
     """Fit on template pages filled with the first blocks of at most `max_pages` pages."""
-    sample = pages.filter("page_id is not null").orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages)
-    heads = [r.html or "" for r in sample.select(F.substring(F.col("html").cast("string"), 1, 20_000).alias("html")).collect()]
+    # Ids are chosen first, so that only the chosen pages' html leaves the tasks.
+    ids = pages.filter("page_id is not null").select("page_id").distinct()
+    chosen = ids.orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages)
+    head = F.substring(F.col("html").cast("string"), 1, 20_000)
+    sample = pages.join(F.broadcast(chosen), "page_id").groupBy("page_id").agg(F.min(head).alias("html"))
+    heads = [r.html or "" for r in sample.collect()]
     texts = sorted({text for html in heads for _, text in page_blocks(html)}) or ["text"]
     blocks, labels = template_pages(texts)
     return BlockLabeller().fit([block_features(b) for b in blocks], labels)
