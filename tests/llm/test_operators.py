@@ -95,6 +95,17 @@ def test_mixing(spark, docs):
     assert mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_mixing_with_one_very_long_document_in_each_source(spark):
+    rows = [(1000 * s + i, f"s{s:02}", 50 + i * 37 % 900) for s in range(24) for i in range(200)]
+    rows += [(1000 * s + 999, f"s{s:02}", 60_000) for s in range(24)]
+    copies = mixing.rounded_copies(spark.createDataFrame(rows, "doc_id bigint, source string, size bigint")).toPandas()
+    assert len(copies) == len(rows) and copies["extra_rows"].isin([0, 1]).all()
+    copies["taken"] = copies["size"] * (copies["copies"] + copies["extra_rows"])
+    for _, own in copies.groupby("source"):
+        assert abs(own["taken"].sum() - own["target"].iloc[0]) < 100
+    assert 10 <= copies[copies["size"] == 60_000]["extra_rows"].sum() <= 22  # 16 expected
+
+
 def test_chat_round_trip(spark):
     # Made up: long conversations, control strings in texts and roles, nulls and repeated turns.
     rows = [(1, 0, "system", "Be <|end|>\n kind \\1"), (2, 0, None, None), (2, None, "assistant", "late"), (3, 0, "a|b>", "x")]

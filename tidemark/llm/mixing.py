@@ -8,8 +8,9 @@ expectation, until one of them is taken fully or not at all. The other one goes
 
 Documents are dealt by hash into groups of about 32, each group rounds its members in one
 expression, and the one that is left over moves up to the next level of the tree. Ten levels
-serve 10^15 documents. What the very last document of a source still owes is filled up from a few
-untaken ones, so the words taken from a source come close to its target.
+serve 10^15 documents. The very last document of a source, often its longest, is taken or left at
+random too. Others of the source, as many as it needs, are then added or left out in exchange, so
+the words taken from a source come close to its target.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
 GROUP = 32
-FILL = 64
+CELL = 512
 
 
 def text_size(text: str = "text") -> Column:
@@ -108,6 +109,74 @@ def _round_level(items: DataFrame, level: int) -> DataFrame:
     return members.select("source", F.inline(state))
 
 
+def _exchanged(pool: DataFrame) -> DataFrame:
+    """owner and key of documents of `pool(owner, left, key, size)` with `left` words in all, or just under.
+
+    Documents are dealt by hash into cells of about 512 at most. A running sum over the cells of an owner
+    tells how many words each may still use; inside a cell, every document that still fits is
+    chosen. This repeats until no other document fits.
+    """
+    pool = materialize(pool.filter("size <= left"))
+    chosen, turn = pool.select("owner", "key").limit(0), 0
+    while most := pool.groupBy("owner").count().agg(F.max("count")).first()[0]:
+        dealt = pool.withColumn("cell", F.pmod(F.xxhash64("key", F.lit(turn)), F.lit(-(-most // CELL))))
+        words = dealt.groupBy("owner", "cell").agg(F.sum("size").alias("words"))
+        before = F.sum("words").over(Window.partitionBy("owner").orderBy("cell")) - F.col("words")
+        fitting = F.aggregate(
+            F.array_sort("members"),
+            F.struct(F.col("left").alias("left"), F.slice("members", 1, 0).alias("chosen")),
+            lambda s, d: F.when(
+                d["size"] <= s["left"],
+                F.struct((s["left"] - d["size"]).alias("left"), F.concat(s["chosen"], F.array(d)).alias("chosen")),
+            ).otherwise(s),
+            lambda s: s["chosen"],
+        )
+        now = materialize(
+            dealt.join(words.select("owner", "cell", before.alias("before")), ["owner", "cell"])
+            .withColumn("left", F.col("left") - F.col("before")).filter("left > 0")
+            .groupBy("owner", "cell", "left").agg(F.collect_list(F.struct("key", "size")).alias("members"))
+            .select("owner", F.inline(fitting))
+        )
+        used = now.groupBy("owner").agg(F.sum("size").alias("used"))
+        pool = materialize(
+            pool.join(now, ["owner", "key"], "left_anti").join(used, "owner")
+            .withColumn("left", F.col("left") - F.col("used")).drop("used").filter("size <= left")
+        )
+        chosen, turn = chosen.unionByName(now.select("owner", "key")), turn + 1
+    return chosen
+
+
+def _close(settled: DataFrame, last: DataFrame) -> DataFrame:
+    """All documents with `taken`, after the last open one of each source is taken or left.
+
+    Taking it is as likely as its mass asks for, unless the other documents can make up for only
+    one of the two; then the source comes closer to its target that way.
+    """
+    owner = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))  # never null
+    settled = settled.withColumn("owner", owner).withColumn("taken", (F.col("size") > 0) & (F.col("mass") > F.col("size") - 1e-6))
+    others = settled.groupBy("owner").agg(
+        F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0)).alias("used"),
+        F.sum(F.when(F.col("taken"), 0).otherwise(F.col("size"))).alias("free"),
+    )
+    spare = F.col("size") - F.col("mass")
+    over = F.greatest(F.lit(0.0), spare - F.coalesce("used", F.lit(0)))
+    under = F.greatest(F.lit(0.0), F.col("mass") - F.coalesce("free", F.lit(0)))
+    drawn = _uniform(F.col("key"), F.lit("last")) * F.col("size") < F.col("mass")
+    last = materialize(
+        last.withColumn("owner", owner).join(others, "owner", "left")
+        .withColumn("taken", F.when(over == under, drawn).otherwise(over < under)).drop("used", "free")
+    )
+    left = F.round(F.when(F.col("taken"), spare).otherwise(F.col("mass"))).cast("bigint")
+    owed = last.select("owner", F.col("taken").alias("_taken"), left.alias("left"))
+    pool = settled.join(owed, "owner").filter("size > 0 and taken = _taken").select("owner", "left", "key", "size")
+    changed = _exchanged(pool).withColumn("_changed", F.lit(True))
+    return (
+        settled.join(changed, ["owner", "key"], "left")
+        .withColumn("taken", F.col("taken") != F.coalesce("_changed", F.lit(False))).drop("_changed")
+        .unionByName(last)
+    )
+
+
 def rounded_copies(sized: DataFrame) -> DataFrame:
     """How often the mix takes each document of `sized(doc_id, source, size)`.
 
@@ -139,33 +208,12 @@ def rounded_copies(sized: DataFrame) -> DataFrame:
             break
         items = materialize(_round_level(items, level))
         level += 1
-    everything = items
-    for part in settled:
-        everything = everything.unionByName(part)
-
-    # What the last open document of a source owes is filled up from a few untaken ones, largest first.
-    owed = items.select(F.col("source").alias("_source"), F.col("mass").alias("_owed"), F.col("key").alias("_open"))
-    free = everything.join(owed, F.col("source").eqNullSafe(F.col("_source"))).filter("mass < size - 1e-6")
-    few = Window.partitionBy("_source").orderBy(F.col("key") != F.col("_open"), F.xxhash64("key"), "key")
-    fill = F.aggregate(
-        F.reverse(F.array_sort("free")),
-        F.struct(F.col("_owed").alias("left"), F.slice(F.transform("free", lambda d: d["key"]), 1, 0).alias("picked")),
-        lambda s, d: F.when(
-            d["size"] <= s["left"] + 0.5,
-            F.struct((s["left"] - d["size"]).alias("left"), F.concat(s["picked"], F.array(d["key"])).alias("picked")),
-        ).otherwise(s),
-        lambda s: s["picked"],
-    )
-    fills = (
-        free.withColumn("_place", F.row_number().over(few)).filter(F.col("_place") <= FILL)
-        .groupBy("_source", "_owed").agg(F.collect_list(F.struct("size", "key")).alias("free"))
-        .select("_source", fill.alias("_picked"))
-    )
-    filled = (F.col("size") > 0) & (F.col("mass") > F.col("size") - 1e-6)
-    picked = F.coalesce(F.array_contains("_picked", F.col("key")), F.lit(False))
-    return everything.join(fills, F.col("source").eqNullSafe(F.col("_source")), "left").select(
+    whole_ones = settled[0]
+    for part in settled[1:]:
+        whole_ones = whole_ones.unionByName(part)
+    return _close(whole_ones, items).select(
         "document.doc_id", "source", "size", "document.source_size", "document.target", "document.n_rows",
-        "document.copies", (F.col("document.extra_rows") + (filled | picked).cast("bigint")).alias("extra_rows"),
+        "document.copies", (F.col("document.extra_rows") + F.col("taken").cast("bigint")).alias("extra_rows"),
     )
 
 
