@@ -26,11 +26,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest doc_id."""
-    kept = near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return (
-        docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id", "text"])
+    """One document of each near-duplicate group: the one with the smallest doc_id, null last.
+
+    Rows are compared under an id made of doc_id and text, so those without a doc_id, or with the
+    same one, are judged one by one.
+    """
+    named = docs.withColumn("_id", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+    groups = near_duplicates(named.select(F.col("_id").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_id"), F.col("component_id").alias("_group")
     )
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_id"))
+    kept = named.select("_id", "doc_id").distinct().join(groups.distinct(), "_id").groupBy("_group").agg(first.alias("_first"))
+    return named.join(kept.select("_first._id"), "_id", "left_semi").dropDuplicates(["_id"]).select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tidemark.llm import chat, html_text, mixing, near_dup, packing, pii, quality, token_codes, top_vectors, toxicity
 from tidemark.llm.batches import split_words, text_slices
 from tidemark.llm.graph import connected_components
@@ -45,6 +46,16 @@ def test_near_duplicates(docs):
     assert near_dup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_copies_without_an_id_are_dropped(spark):
+    def text(name: str, changed: int = -1) -> str:
+        return " ".join("other" if i == changed else f"{name}{i}" for i in range(200))
+
+    rows = [(7, text("a")), (None, text("a", 50)), (None, text("b")), (None, text("b", 90)), (None, text("c")), (3, text("d")), (3, text("e"))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [(r.doc_id, r.text.split()[0]) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == [(3, "d0"), (3, "e0"), (7, "a0"), (None, "b0"), (None, "c0")]
+
+
 def test_packing_fills_sequences(docs):
     pieces = packing.token_pieces(docs, tokenizer_file(), capacity=256).withColumn("runs", F.lit(1))
     rows = packing.pack(pieces, 256).orderBy("sequence_id", "offset").collect()

@@ -258,7 +258,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id of the group) and kept
     (doc_id = component_id). A null or wordless text has no shingles and stays alone. Rows that
-    share a doc_id count as one document. A row without doc_id is kept unless its group has an id.
+    share a doc_id count as one document. A row without doc_id joins a group only if a row with an id
+    has the same shingles, and is kept otherwise; to compare such rows in full, give them ids first.
     """
     sketch = materialize(
         docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
