@@ -85,3 +85,40 @@ def mix64(values: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
+
+
+GAP, LETTER, BREAK = 0, 1, 2
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+
+
+def byte_kinds(gaps: str, breaks: str = "") -> np.ndarray:
+    """The kind of every byte: in a gap between words, a break between pieces of text, or part of a word.
+
+    Bytes of characters outside ASCII belong to words.
+    """
+    kinds = np.full(256, LETTER, np.uint8)
+    kinds[[ord(c) for c in gaps]] = GAP
+    kinds[[ord(c) for c in breaks]] = BREAK
+    return kinds
+
+
+def cut_words(texts: pa.Array, kinds: np.ndarray) -> tuple[Words, np.ndarray]:
+    """The words of `texts` with A-Z lower-cased, by `byte_kinds`, and which of them begin a piece."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    offsets = offsets - offsets[0]
+    kind = kinds[data]
+    inside = kind == LETTER
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    heads = offsets[:-1][offsets[:-1] < len(data)]
+    first[heads] = inside[heads]
+    at = np.flatnonzero(first)
+    ends = np.append(np.cumsum(inside)[at] - 1, np.count_nonzero(inside)).astype(np.int64)
+    letters = _LOWER[data[inside]]
+    coded = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(ends), pa.py_buffer(letters)).dictionary_encode()
+    starts = np.searchsorted(at, offsets)
+    passed = np.cumsum(kind == BREAK)[at]
+    fresh = np.diff(passed, prepend=-1) > 0
+    fresh[starts[:-1][starts[:-1] < len(at)]] = True
+    return Words(coded.indices.to_numpy(zero_copy_only=False), starts, coded.dictionary), fresh
