@@ -7,7 +7,9 @@ phrases, down to the number of words in a language.
 
 Windows are counted in tasks that hold all windows with the same first two words. What is seen there
 fewer than `least` times can't be part of a result: such a window is cut back to the prefix that
-is frequent enough, which leaves every other count as it is and few rows to sum.
+is frequent enough, which leaves every other count as it is and few rows to sum. Rare words are cut
+even earlier, by a bit table of fixed size: words are first counted by hashed cell, and a word whose whole
+cell was seen too seldom is rare for certain.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +31,7 @@ TOP = 2000
 ENCLOSED = 80
 SHARD_BYTES = 32 << 20
 TOP_ROWS = 50_000
+WORD_CELLS = 1 << 24
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 
 _KINDS = byte_kinds(gaps=" \t", breaks=".,;:!?\n\x0b\x0c\r")
@@ -35,13 +39,48 @@ _BLOCKS = "lang string, shard int, words array<string>, windows binary, counts b
 _COUNTS = "lang string, " + ", ".join(f"{w} string" for w in WORDS) + ", n bigint"
 
 
-def _windows(words: Words, fresh: np.ndarray) -> np.ndarray:
-    """One row of word numbers (from 1) for each place in every window, 0 for padding."""
+def _by_lang(batch: pa.RecordBatch) -> Iterator[tuple[str, Words, np.ndarray, np.ndarray]]:
+    """Per slice and language: the words, which of them begin a piece, and the hash of each distinct word."""
+    for rows, texts in text_slices(batch):
+        langs = rows.column("lang").dictionary_encode()
+        own = langs.indices.to_numpy(zero_copy_only=False)
+        seeds = pd.util.hash_array(np.array(langs.dictionary.to_pylist(), dtype=object), categorize=False) if len(langs) else []
+        for i, (lang, seed) in enumerate(zip(langs.dictionary.to_pylist(), seeds)):
+            words, fresh = cut_words(texts.take(pa.array(np.flatnonzero(own == i))), _KINDS)
+            if len(words.codes):
+                distinct = Words(np.arange(len(words.vocabulary)), words.starts, words.vocabulary)
+                yield lang, words, fresh, mix64(distinct.hashes() ^ seed)
+
+
+def _cell_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, words, _, hashes in _by_lang(batch):
+            n = np.bincount(words.codes)
+            yield pa.RecordBatch.from_arrays([pa.array((hashes % np.uint64(WORD_CELLS)).astype(np.int64)), pa.array(n)], names=["cell", "n"])
+
+
+def _frequent_cells(texts: DataFrame, least: int) -> np.ndarray:
+    """For each cell of the word table, whether its words were seen `least` times in all."""
+    counts = texts.mapInArrow(_cell_counts, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
+    place = F.col("cell") + 1  # bitmaps start at 1
+    bits = counts.filter(F.col("n") >= least).groupBy(F.bitmap_bucket_number(place)).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place))
+    )
+    table = np.zeros(WORD_CELLS, bool)
+    for bucket, packed in bits.collect():  # one bit for each cell at most
+        own = np.unpackbits(np.frombuffer(packed, np.uint8), bitorder="little")
+        start = (bucket - 1) * len(own)
+        table[start : start + len(own)] = own
+    return table
+
+
+def _windows(words: Words, fresh: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """One row of word numbers (from 1) for each place in every window, 0 for padding and from a rare word on."""
     piece = np.cumsum(fresh)
     out = np.zeros((LONGEST, len(piece)), np.int64)
-    out[0] = words.codes + 1
+    out[0] = np.where(frequent[words.codes], words.codes + 1, 0)
     for k in range(1, LONGEST):
-        out[k, :-k] = np.where(piece[k:] == piece[:-k], out[0, k:], 0)
+        out[k, :-k] = np.where((piece[k:] == piece[:-k]) & (out[k - 1, :-k] > 0), out[0, k:], 0)
     return out
 
 
@@ -55,37 +94,31 @@ def _counted(columns: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     return columns[:, new], np.add.reduceat(counts, new)
 
 
-def _window_blocks(shards: int):
+def _window_blocks(shards: int, frequent: np.ndarray):
     """Windows counted in each slice of texts, dealt out by their first two words."""
     schema = pa.schema([("lang", pa.string()), ("shard", pa.int32()), ("words", pa.list_(pa.string())),
                         ("windows", pa.binary()), ("counts", pa.binary())])
-
-    def blocks(lang: str, texts: pa.Array) -> Iterator[dict]:
-        words, fresh = cut_words(texts, _KINDS)
-        if not len(words.codes):
-            return
-        windows = _windows(words, fresh)
-        names = np.array(["", *words.vocabulary.to_pylist()], dtype=object)
-        hashes = Words(np.arange(len(words.vocabulary)), words.starts, words.vocabulary).hashes()
-        hashes = np.append(np.uint64(0), mix64(hashes))
-        shard = mix64(hashes[windows[0]] * np.uint64(3) + hashes[windows[1]]) % np.uint64(shards)
-        found, counts = _counted(np.vstack([shard.astype(np.int64), windows]), np.ones(len(shard), np.int64))
-        cuts = np.flatnonzero(np.diff(found[0], prepend=-1))
-        for start, stop in zip(cuts, [*cuts[1:], len(counts)]):
-            used, local = np.unique(np.append(0, found[1:, start:stop]), return_inverse=True)
-            yield {
-                "lang": lang, "shard": found[0, start], "words": names[used].tolist(),
-                "windows": local[1:].astype(np.min_scalar_type(len(used))).tobytes(),
-                "counts": counts[start:stop].astype(np.int64).tobytes(),
-            }
+    packed_cells = np.packbits(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in text_slices(batch):
-                langs = rows.column("lang").dictionary_encode()
-                own = langs.indices.to_numpy(zero_copy_only=False)
-                for i, lang in enumerate(langs.dictionary.to_pylist()):
-                    yield pa.RecordBatch.from_pylist(list(blocks(lang, texts.take(pa.array(np.flatnonzero(own == i))))), schema)
+            for lang, words, fresh, hashes in _by_lang(batch):
+                cell = (hashes % np.uint64(WORD_CELLS)).astype(np.int64)
+                windows = _windows(words, fresh, packed_cells[cell >> 3] >> (7 - (cell & 7)) & 1 > 0)
+                names = np.array(["", *words.vocabulary.to_pylist()], dtype=object)
+                hashes = np.append(np.uint64(0), hashes)
+                shard = mix64(hashes[windows[0]] * np.uint64(3) + hashes[windows[1]]) % np.uint64(shards)
+                found, counts = _counted(np.vstack([shard.astype(np.int64), windows]), np.ones(len(shard), np.int64))
+                cuts = np.flatnonzero(np.diff(found[0], prepend=-1))
+                blocks = []
+                for start, stop in zip(cuts, [*cuts[1:], len(counts)]):
+                    used, local = np.unique(np.append(0, found[1:, start:stop]), return_inverse=True)
+                    blocks.append({
+                        "lang": lang, "shard": found[0, start], "words": names[used].tolist(),
+                        "windows": local[1:].astype(np.min_scalar_type(len(used))).tobytes(),
+                        "counts": counts[start:stop].tobytes(),
+                    })
+                yield pa.RecordBatch.from_pylist(blocks, schema)
 
     return run
 
@@ -126,7 +159,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST) -> tuple[DataFrame, DataF
     """Phrases of up to four words found at least `least` times: lang, words, phrase, f. And words n by lang."""
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = texts.mapInArrow(_window_blocks(1 + size // SHARD_BYTES), _BLOCKS)
+    blocks = texts.mapInArrow(_window_blocks(1 + size // SHARD_BYTES, _frequent_cells(texts, least)), _BLOCKS)
     windows = blocks.groupBy("lang", "shard").applyInArrow(_frequent_prefixes(least), _COUNTS)
     depth = F.lit(LONGEST) - F.bit_count(F.grouping_id())
     sums = materialize(windows.rollup("lang", *WORDS).agg(F.sum("n").alias("f"), depth.alias("depth")).filter("lang is not null"))
