@@ -80,6 +80,19 @@ def test_equal_splits_go_to_the_earliest_year(spark):
     values = [0.1] * 5 + [0.7] * 5 + [0.1] * 5
     df = spark.createDataFrame([("X", 1990 + i, v) for i, v in enumerate(values)], "entity string, year int, v double")
     assert best_two_level_split(df, "entity", "year", "v").first().break_year == 1995
+    many = df.crossJoin(spark.range(3000)).unionByName(df.withColumn("id", F.lit(0)).where("year between 1995 and 1999"))
+    assert best_two_level_split(many, "entity", "year", "v").first().break_year == 1995
+
+
+def test_an_incremental_load_starts_without_bad_files(spark, lake_builder):
+    # Made up: at the cutoff, one of two files has a bad year; its next generation is fine.
+    lake_builder.add("temperature", "a.csv", 1, [TEMPERATURE, "X,,1990.5,1", "Y,,1990,2"])
+    lake_builder.add("temperature", "b.csv", 1, [TEMPERATURE, "Y,,1991,4"])
+    lake_builder.add("temperature", "a.csv", 9, [TEMPERATURE, "X,,1990,1", "Y,,1990,2"])
+    root, cutoff = lake_builder.write(), dt.datetime(2025, 1, 5, tzinfo=dt.timezone.utc)
+    assert [tuple(r) for r in history.upsert_fact_temperature(spark, root, cutoff).orderBy("entity", "year").collect()] == [
+        (1990, "X", 1.0, 1.0), (1990, "Y", 2.0, 2.0), (1991, "Y", 4.0, 3.0)
+    ]
 
 
 def test_partners_rank_by_the_whole_correlation(spark):

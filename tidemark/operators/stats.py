@@ -6,6 +6,9 @@ series (an entity's annual rows) is bounded by the span of years.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +18,6 @@ from tidemark.operators.series import round_half_up
 # Exact arithmetic for means of decimal-valued measures: sums do not depend on
 # row order or partitioning, and decimal ties round away from zero as stated.
 EXACT = "decimal(38,12)"
-# Below this, a value and up to ten thousand of them sum and square exactly in whole millionths.
-EXACT_SPLIT = 1e5
 
 
 def is_finite(c: Column) -> Column:
@@ -106,6 +107,23 @@ def interpolate_gaps(yearly: DataFrame, keys: list[str], time: str, value: str,
     return filled.select(*keys, F.col(time), round_half_up(value, digits).alias("filled"))
 
 
+def _best_split(rows: pd.DataFrame, min_side: int) -> tuple | None:
+    """The best split of one series from its sums per time, compared as exact fractions."""
+    rows = rows.sort_values("time")
+    sums = [Fraction(s if exact is None else exact) for s, exact in zip(rows["s"], rows["exact"])]
+    n_all, s_all = int(rows["n"].sum()), sum(sums)
+    best, n, s = None, 0, Fraction(0)
+    for time, more, value in zip(rows["time"], rows["n"], sums):
+        if n >= min_side and n_all - n >= min_side:
+            before, after = s / n, (s_all - s) / (n_all - n)
+            # The least squared deviation leaves the most to the means.
+            explained = s * before + (s_all - s) * after
+            if best is None or explained > best[0]:
+                best = explained, time, float(before), float(after)
+        n, s = n + int(more), s + value
+    return best and best[1:]
+
+
 def best_two_level_split(
     df: DataFrame, key: str, time: str, value: str, min_side: int = 5, digits: int = 6
 ) -> DataFrame:
@@ -113,50 +131,21 @@ def best_two_level_split(
 
     Candidate t splits rows into time < t and time >= t, both with at least
     `min_side` rows; the best has the smallest summed squared deviation from each
-    side's mean, and ties go to the earliest time. Series of moderate values are
-    compared in whole millionths, so that ties are exact; others in doubles,
-    centred on the series mean. The reported side means are exact decimal means.
-    Built from per-time sums and running window sums: no pairs are formed.
+    side's mean, and ties go to the earliest time. Spark sums the rows of every time, exactly for
+    values below 1e20, so a task compares one row for each time of a series, however many rows there are.
     """
-    means = df.groupBy(key).agg(F.avg(value).alias("_m"))
-    centred = join_per_key(df, means, key).withColumn("_c", F.col(value) - F.col("_m"))
-    per_time = centred.groupBy(key, time).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("_c").alias("_s"),
-        F.sum(F.when(F.abs(F.col(value)) < EXACT_SPLIT, F.round(F.col(value) * 1e6)).cast("decimal(12,0)")).alias("_u"),
-        F.max(F.abs(F.col(value))).alias("_top"),
-        F.sum(_exact(F.col(value))).alias("_raw"),
-    )
-    before = Window.partitionBy(key).orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(key)
-    stats = per_time.select(
-        key,
-        time,
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("nl"),
-        F.coalesce(F.sum("_s").over(before), F.lit(0.0)).alias("sl"),
-        F.coalesce(F.sum("_u").over(before), F.lit(0)).cast("decimal(16,0)").alias("ul"),
-        F.coalesce(F.sum("_raw").over(before), F.lit(0).cast(EXACT)).alias("rawl"),
-        F.sum("_n").over(whole).alias("nt"),
-        F.sum("_s").over(whole).alias("st"),
-        F.sum("_u").over(whole).cast("decimal(16,0)").alias("ut"),
-        ((F.max("_top").over(whole) < EXACT_SPLIT) & (F.sum("_n").over(whole) <= 10_000)).alias("exact"),
-        F.sum("_raw").over(whole).alias("rawt"),
+    per_time = df.groupBy(key, F.col(time).cast("long").alias("time")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(value).alias("s"),
+        F.when(F.count_if(_not_exact(F.col(value))) == 0, F.sum(_exact(F.col(value)))).alias("exact"),
     )
-    nr = F.col("nt") - F.col("nl")
-    sr = F.col("st") - F.col("sl")
-    # The split with the least deviation has the largest sum of squared totals over counts.
-    plain = F.when(~F.col("exact"), F.col("sl") * F.col("sl") / F.col("nl") + sr * sr / nr)
-    ul, ur = F.col("ul"), (F.col("ut") - F.col("ul")).cast("decimal(16,0)")
-    nl_, nr_ = F.col("nl").cast("decimal(5,0)"), nr.cast("decimal(5,0)")
-    whole_units = F.when(F.col("exact"), (ul * ul * nr_ + ur * ur * nl_) / (nl_ * nr_))
-    candidates = stats.where((F.col("nl") >= min_side) & (nr >= min_side)).withColumns(
-        {"_whole": whole_units, "_plain": plain}
-    )
-    order = [F.desc("_whole"), F.desc("_plain"), F.col(time).asc()]
-    best = top_n(candidates, [key], order, 1, rank="_rank")
-    return best.select(
-        key,
-        F.col(time).alias("break_year"),
-        round_half_up((F.col("rawl") / F.col("nl")).cast("double"), digits).alias("mean_before"),
-        round_half_up(((F.col("rawt") - F.col("rawl")) / nr).cast("double"), digits).alias("mean_after"),
+
+    def split(rows: pd.DataFrame) -> pd.DataFrame:
+        best = _best_split(rows, min_side)
+        return pd.DataFrame([(rows[key].iloc[0], *best)] if best else [], columns=[key, "break_year", "mean_before", "mean_after"])
+
+    kind = df.schema[key].dataType.simpleString()
+    found = per_time.groupBy(key).applyInPandas(split, f"`{key}` {kind}, break_year long, mean_before double, mean_after double")
+    return found.select(
+        key, "break_year", *[round_half_up(F.col(c), digits).alias(c) for c in ("mean_before", "mean_after")]
     )

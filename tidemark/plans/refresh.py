@@ -542,14 +542,15 @@ def refresh_all(lake: Lake, paths: MartPaths) -> dict[str, tuple[str, StageCount
             refresh(lake, dataset, paths, counts=counts)
             outcome[dataset] = ("ok", counts)
         except Exception as err:  # a failed stage: report it and stop
-            if not _is_job_failure(err):
+            if not is_job_failure(err):
                 raise
             outcome[dataset] = ("failed", counts)
             failed = True
     return outcome
 
 
-def _is_job_failure(err: Exception) -> bool:
+def is_job_failure(err: Exception) -> bool:
+    """Whether a stage failed on its data or in Spark, rather than by a fault in the calling code."""
     from pyspark.errors import PySparkException
 
     return isinstance(err, (MissingColumnsError, PySparkException)) or "Py4J" in type(err).__name__
@@ -580,7 +581,7 @@ def stage_row_counts(spark: SparkSession, lake_root: str) -> DataFrame:
             refresh(lake, dataset, paths, counts=counts)
             _remember(spark, lake_root, dataset, paths)
         except Exception as err:
-            if not _is_job_failure(err):
+            if not is_job_failure(err):
                 raise
         rows.append((dataset, counts.fetched, counts.normalised, counts.loaded, counts.fact_rows))
     return spark.createDataFrame(

@@ -54,6 +54,15 @@ def _current(spark: SparkSession, uri: str) -> tuple[str, dict]:
     return versions[-1], json.loads(read_text(spark, f"{versions[-1]}/{MARKER}"))
 
 
+def current_version(spark: SparkSession, uri: str) -> str:
+    """The folder of the latest published version."""
+    return _current(spark, uri)[0]
+
+
+def published_schema(spark: SparkSession, uri: str) -> StructType:
+    return StructType.fromJson(_current(spark, uri)[1]["schema"])
+
+
 def table_notes(spark: SparkSession, uri: str) -> dict[str, str]:
     """What the writer of the current version noted beside the data."""
     return _current(spark, uri)[1]["notes"]
