@@ -46,12 +46,41 @@ def test_near_duplicates(docs):
     assert near_dup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_large_groups_keep_every_link(spark, monkeypatch):
+    """Near copies of one text, and a chain of texts that are only like their neighbours, over many blocks."""
+    monkeypatch.setattr(near_dup, "BLOCK_DOCUMENTS", 20)
+    rng, words, texts = np.random.default_rng(6), [f"w{i}" for i in range(100)], []
+
+    def changed(text: list[str], n: int) -> list[str]:
+        text = list(text)
+        for i in rng.choice(len(text), n, replace=False):
+            text[i] = f"x{rng.integers(10**9)}"
+        return text
+
+    texts = [changed(words, int(rng.integers(0, 7))) for _ in range(120)]
+    for _ in range(40):
+        texts.append(changed(texts[-1], 3))
+    rng.shuffle(texts)
+    sets = [set(zip(t, t[1:])) for t in texts]
+    component = list(range(len(texts)))
+    for i, own in enumerate(sets):
+        for j in range(i):
+            both = len(own & sets[j])
+            if 100 * both >= 80 * (len(own) + len(sets[j]) - both):
+                old, new = max(component[i], component[j]), min(component[i], component[j])
+                component = [new if c == old else c for c in component]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in near_dup.near_duplicates(docs, 2).collect()}
+    assert 1 < len(set(component)) < 60 and found == dict(enumerate(component))
+
+
 def test_near_copies_without_an_id_are_dropped(spark):
     def text(name: str, changed: int = -1) -> str:
         return " ".join("other" if i == changed else f"{name}{i}" for i in range(200))
 
     rows = [(7, text("a")), (None, text("a", 50)), (None, text("b")), (None, text("b", 90)), (None, text("c")), (3, text("d")), (3, text("e"))]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    docs = spark.createDataFrame([(*r, 5) for r in rows], "doc_id bigint, text string, _id int")
+    assert {r._id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {5}
     kept = [(r.doc_id, r.text.split()[0]) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
     assert sorted(kept, key=str) == [(3, "d0"), (3, "e0"), (7, "a0"), (None, "b0"), (None, "c0")]
 

@@ -12,8 +12,9 @@ is a connected component of these links.
    deviations below the threshold. What passes forms candidate families.
 4. Inside a family, links are decided on the full sets.
 
-Large buckets and families are split into blocks, and blocks are compared pairwise, so a task
-holds a bounded number of documents. Only links that join separate groups leave a task. A pair
+Large buckets and families are split into blocks, so a task holds a bounded number of documents. They are
+compared with one member first, and only what is not linked with it meets all blocks. Only links that
+join separate groups leave a task. A pair
 exactly at the threshold shares no band key with a probability of 6e-5.
 """
 
@@ -140,16 +141,43 @@ def _sketches(size: int):
     return run
 
 
-def _in_blocks(df: DataFrame, group: list[str], blocks: str) -> DataFrame:
-    """Deal the rows of each group into `blocks` blocks, and each block to every pair of blocks."""
-    own = F.pmod(F.xxhash64("id"), F.col(blocks))
-    return (
-        df.withColumn("block", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1)))
-        .withColumn("cell_a", F.least("block", "other"))
-        .withColumn("cell_b", F.greatest("block", "other"))
-        .groupBy(*group, "cell_a", "cell_b")
+def _compared(members: DataFrame, keys: list[str], value: str, compare) -> DataFrame:
+    """links(a, b) that `compare` finds within each cell of `members`, the one marked `lead` first."""
+    item = F.struct((~F.col("lead")).alias("later"), "id", value)
+    cells = members.groupBy(*keys).agg(F.array_sort(F.collect_list(item)).alias("members")).select("members")
+    return cells.mapInArrow(compare, "a bigint, b bigint")
+
+
+def _linked(members: DataFrame, group: str, value: str, compare) -> DataFrame:
+    """links(a, b) that join all similar members of each group of `members(group, blocks, id, value)`.
+
+    A group of one block is compared at once. A larger one is dealt into its blocks, and every block also gets the
+    group's first member. What is linked with it there is settled: in a group of copies, nearly everything. Only
+    the others then meet all blocks, so the work grows with the group, not with its square.
+    """
+    members = members.withColumn("lead", F.lit(False))
+    small = _compared(members.filter("blocks = 1"), [group], value, compare)
+    large = members.filter("blocks > 1")
+    leads = large.groupBy(group).agg(F.min("id").alias("id"))
+    if leads.isEmpty():
+        return small
+    large = materialize(large.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks"))))
+    leads = materialize(large.join(leads, [group, "id"]).dropDuplicates([group]).withColumn("lead", F.lit(True)))
+    every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
+    around = large.unionByName(leads.withColumn("block", every_block))
+    # Links are told apart by group, as a member may be settled in one group and not in another.
+    near = materialize(_compared(around, [group, "block"], value, compare))
+    settled = near.join(leads.select(group, F.col("id").alias("b")), "b").select(group, F.col("a").alias("id")).distinct()
+    rest = large.join(settled.unionByName(leads.select(group, "id")), [group, "id"], "left_anti")
+    sizes = rest.groupBy(group).agg(F.count("*").alias("n"), F.max("blocks").alias("most"))
+    totals = large.groupBy(group).agg(F.count("*").alias("total"))
+    parts = materialize(sizes.join(totals, group).select(group, F.ceil(F.col("most") * F.col("n") / F.col("total")).alias("parts")))
+    every_part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
+    rest, large = rest.join(parts, group), large.join(parts, group)
+    met = large.withColumn("part", every_part).unionByName(
+        rest.withColumn("part", F.pmod(F.xxhash64("id", F.lit("part")), F.col("parts"))).withColumn("block", every_block)
     )
+    return small.unionByName(near).unionByName(_compared(met, [group, "block", "part"], value, compare))
 
 
 class _Groups:
@@ -282,12 +310,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .join(firsts.select("id", "signature"), "id")
         .withColumn("blocks", F.ceil(F.col("n") / BLOCK_DOCUMENTS))
     )
-    alike = (
-        _in_blocks(members, ["band"], "blocks")
-        .agg(F.collect_list(F.struct("id", "signature")).alias("members"))
-        .select("members")
-        .mapInArrow(_similar_by_signature(estimate_floor(percent / 100)), "a bigint, b bigint")
-    )
+    alike = _linked(members, "band", "signature", _similar_by_signature(estimate_floor(percent / 100)))
     families = materialize(
         connected_components(alike).select(F.col("node").alias("id"), F.col("component").alias("family"))
     )
@@ -300,16 +323,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("string").alias("text"))
     sets = texts.join(families.join(blocks, "family"), "id").select("family", "blocks", "id", "text")
-    confirmed = (
-        _in_blocks(
-            sets.mapInArrow(_full_sets(shingle_words), "family bigint, blocks bigint, id bigint, shingles binary"),
-            ["family"],
-            "blocks",
-        )
-        .agg(F.collect_list(F.struct("id", "shingles")).alias("members"))
-        .select("members")
-        .mapInArrow(_similar_by_sets(percent), "a bigint, b bigint")
-    )
+    sets = sets.mapInArrow(_full_sets(shingle_words), "family bigint, blocks bigint, id bigint, shingles binary")
+    confirmed = _linked(sets, "family", "shingles", _similar_by_sets(percent))
     groups = connected_components(confirmed).select(F.col("node").alias("id"), "component")
 
     named = classes.join(groups, "id", "left").select(*same_set, F.coalesce("component", "id").alias("component"))
