@@ -31,13 +31,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows are compared under an id made of doc_id and text, so those without a doc_id, or with the
     same one, are judged one by one.
     """
-    named = docs.withColumn("_id", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
-    groups = near_duplicates(named.select(F.col("_id").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("_id"), F.col("component_id").alias("_group")
+    named = docs.select(
+        F.struct(*docs.columns).alias("row"), F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text").alias("id"),
+        F.col("doc_id").alias("own"), "text",
     )
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_id"))
-    kept = named.select("_id", "doc_id").distinct().join(groups.distinct(), "_id").groupBy("_group").agg(first.alias("_first"))
-    return named.join(kept.select("_first._id"), "_id", "left_semi").dropDuplicates(["_id"]).select(docs.columns)
+    groups = near_duplicates(named.select(F.col("id").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("id"), F.col("component_id").alias("group")
+    )
+    first = F.min(F.struct(F.col("own").isNull().alias("last"), "own", "id"))
+    kept = named.select("id", "own").distinct().join(groups.distinct(), "id").groupBy("group").agg(first.alias("first"))
+    return named.join(kept.select("first.id"), "id", "left_semi").dropDuplicates(["id"]).select("row.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
