@@ -148,36 +148,41 @@ def _compared(members: DataFrame, keys: list[str], value: str, compare) -> DataF
     return cells.mapInArrow(compare, "a bigint, b bigint")
 
 
-def _linked(members: DataFrame, group: str, value: str, compare) -> DataFrame:
-    """links(a, b) that join all similar members of each group of `members(group, blocks, id, value)`.
+def _linked(members: DataFrame, sizes: DataFrame, group: str, value: str, compare, prepared=lambda rows: rows) -> DataFrame:
+    """links(a, b) that join all similar members of each group of `members(group, id)`.
 
+    `sizes(group, blocks)` says into how many blocks a group is dealt, and `prepared` adds the value to compare.
     A group of one block is compared at once. A larger one is dealt into its blocks, and every block also gets the
     group's first member. What is linked with it there is settled: in a group of copies, nearly everything. Only
     the others then meet all blocks, so the work grows with the group, not with its square.
     """
-    members = members.withColumn("lead", F.lit(False))
-    small = _compared(members.filter("blocks = 1"), [group], value, compare)
-    large = members.filter("blocks > 1")
-    leads = large.groupBy(group).agg(F.min("id").alias("id"))
-    if leads.isEmpty():
+    members = members.join(sizes, group)
+    small = _compared(prepared(members.filter("blocks = 1")).withColumn("lead", F.lit(False)), [group], value, compare)
+    if sizes.filter("blocks > 1").isEmpty():
         return small
-    large = materialize(large.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks"))))
-    leads = materialize(large.join(leads, [group, "id"]).dropDuplicates([group]).withColumn("lead", F.lit(True)))
+    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    large = materialize(prepared(members.filter("blocks > 1")).withColumn("lead", F.lit(False)).withColumn("block", block))
+    leads = large.groupBy(group).agg(F.min_by(F.struct("id", "blocks", value), "id").alias("first")).select(group, "first.*")
     every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
-    around = large.unionByName(leads.withColumn("block", every_block))
-    # Links are told apart by group, as a member may be settled in one group and not in another.
+    around = large.unionByName(leads.withColumn("lead", F.lit(True)).withColumn("block", every_block))
     near = materialize(_compared(around, [group, "block"], value, compare))
-    settled = near.join(leads.select(group, F.col("id").alias("b")), "b").select(group, F.col("a").alias("id")).distinct()
-    rest = large.join(settled.unionByName(leads.select(group, "id")), [group, "id"], "left_anti")
-    sizes = rest.groupBy(group).agg(F.count("*").alias("n"), F.max("blocks").alias("most"))
+    # A link found in one group holds in all others, so whatever is linked with a group's first member is settled.
+    settled = leads.select(group, F.col("id").alias("b")).join(near, "b").select(group, F.col("a").alias("id"))
+    rest = materialize(large.join(settled.unionByName(leads.select(group, "id")).distinct(), [group, "id"], "left_anti"))
+    links = materialize(small).unionByName(near).coalesce(small.sparkSession.sparkContext.defaultParallelism)
+    if rest.isEmpty():
+        return links
     totals = large.groupBy(group).agg(F.count("*").alias("total"))
-    parts = materialize(sizes.join(totals, group).select(group, F.ceil(F.col("most") * F.col("n") / F.col("total")).alias("parts")))
+    parts = materialize(
+        rest.groupBy(group).agg(F.count("*").alias("n"), F.max("blocks").alias("most")).join(totals, group)
+        .select(group, F.ceil(F.col("most") * F.col("n") / F.col("total")).alias("parts"))
+    )
     every_part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
-    rest, large = rest.join(parts, group), large.join(parts, group)
-    met = large.withColumn("part", every_part).unionByName(
-        rest.withColumn("part", F.pmod(F.xxhash64("id", F.lit("part")), F.col("parts"))).withColumn("block", every_block)
+    met = large.join(parts, group).withColumn("part", every_part).unionByName(
+        rest.join(parts, group).withColumn("part", F.pmod(F.xxhash64("id", F.lit("part")), F.col("parts")))
+        .withColumn("block", every_block)
     )
-    return small.unionByName(near).unionByName(_compared(met, [group, "block", "part"], value, compare))
+    return links.unionByName(_compared(met, [group, "block", "part"], value, compare))
 
 
 class _Groups:
@@ -304,27 +309,31 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
 
     keys = firsts.select("id", F.explode("bands").alias("band"))
-    shared = keys.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
-    members = (
-        keys.join(shared, "band")
-        .join(firsts.select("id", "signature"), "id")
-        .withColumn("blocks", F.ceil(F.col("n") / BLOCK_DOCUMENTS))
+    shared = materialize(
+        keys.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    )
+    alike = _linked(
+        keys, shared, "band", "signature", _similar_by_signature(estimate_floor(percent / 100)),
+        lambda rows: rows.join(firsts.select("id", "signature"), "id"),
     )
-    alike = _linked(members, "band", "signature", _similar_by_signature(estimate_floor(percent / 100)))
     families = materialize(
         connected_components(alike).select(F.col("node").alias("id"), F.col("component").alias("family"))
     )
 
     sized = families.join(firsts.select("id", "n_shingles"), "id")
-    blocks = sized.groupBy("family").agg(
-        F.greatest(
-            F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)
-        ).alias("blocks")
+    blocks = materialize(
+        sized.groupBy("family").agg(
+            F.greatest(
+                F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)
+            ).alias("blocks")
+        )
     )
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("string").alias("text"))
-    sets = texts.join(families.join(blocks, "family"), "id").select("family", "blocks", "id", "text")
-    sets = sets.mapInArrow(_full_sets(shingle_words), "family bigint, blocks bigint, id bigint, shingles binary")
-    confirmed = _linked(sets, "family", "shingles", _similar_by_sets(percent))
+    confirmed = _linked(
+        families, blocks, "family", "shingles", _similar_by_sets(percent),
+        lambda rows: texts.join(rows, "id").select("family", "blocks", "id", "text")
+        .mapInArrow(_full_sets(shingle_words), "family bigint, blocks bigint, id bigint, shingles binary"),
+    )
     groups = connected_components(confirmed).select(F.col("node").alias("id"), "component")
 
     named = classes.join(groups, "id", "left").select(*same_set, F.coalesce("component", "id").alias("component"))
