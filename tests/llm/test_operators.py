@@ -233,6 +233,19 @@ def test_page_text(spark):
     assert found == {1: "Title & more\nFirst bold text\nSecond line", 2: "", 3: ""}
 
 
+def test_pages_with_broken_markup():
+    # Made up pages: an unknown section, a comment and a tag that never end, and a great many unclosed tags.
+    def texts(html: str) -> list[str]:
+        return [text for _, text in html_text.page_blocks(html)]
+
+    assert texts("<p>a</p><![foo[b]]><p>c</p><![if x]><p>d") == ["a", "c", "d"]
+    assert texts("<p>a &lt;b&gt;</p><!-- never <p>closed") == ["a <b>"] and texts("<p>a<div class='x") == ["a"]
+    assert texts("<p>3 < 4</p>2 <") == ["3 < 4", "2 <"]
+    many = 100_000
+    assert len(texts("".join(f"<b class=c{i}><div>x" for i in range(many)))) == many
+    assert len(texts("<i>" * many + "<div>y</div></u>" * many)) == many
+
+
 def test_similarity_estimate():
     left, right = np.arange(1000, dtype=np.uint64), np.arange(200, 1200, dtype=np.uint64)
     packed = [near_dup.pack_low_bits(near_dup.minima(near_dup.mix64(s))) for s in (left, right)]

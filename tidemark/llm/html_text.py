@@ -11,9 +11,11 @@ known) and filled with blocks of text from a bounded sample of real pages.
 
 from __future__ import annotations
 
+import re
 import zlib
-from collections.abc import Iterator
-from functools import lru_cache
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from functools import lru_cache, reduce
 from html.parser import HTMLParser
 
 import numpy as np
@@ -24,16 +26,20 @@ from pyspark.sql import functions as F
 from tidemark.llm.batches import read_table, text_slices
 
 TRAINING_PAGES = 200
+TRAINING_BLOCKS = 20_000
+LONGEST_PART = 200  # words of a block that template pages use
 PATH_SIZE = 96
 WORD_SIZE = 32
 HIDDEN = 16
 
-Block = tuple[str, str]  # tags, classes and ids above the text, and the text
+Block = tuple[int, str]  # bits of the tags, classes and ids above the text, and the text
 
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
               "strong sub sup time tt u var wbr br".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _HIDDEN = {"script", "style", "template", "noscript", "title"}
+_ENDS_ITSELF = {"p", "li", "tr", "td", "option"}  # a paragraph or item ends where the next one begins
+_MARKUP = re.compile(r"<[A-Za-z/!?]")
 
 # Where the parts of a page stand, as paths of tag.class, and whether they are article text.
 ARTICLE_PLACES = [
@@ -47,84 +53,110 @@ OTHER_PLACES = [
     "div.ad", "div.ads p", "div.advert p", "article div.ad", "div.banner p", "div.cookie p", "div.notice p", "div.cookie-notice p",
     "form label", "form p", "form button", "div.newsletter form p", "div.comments p", "section#comments article.comment p",
     "article div.comments p", "ol.comment-list li p", "div.comment p", "div.share a", "div.related ul li a", "div.breadcrumb a",
-    "article aside p", "article footer p", "article nav a", "article form p",
+    "article aside p", "article footer p", "article nav a", "article form p", "section.responses p", "article section.responses p",
+    "div.replies p", "ul.replies li p", "section.discussion p", "div.thread p", "div.reviews p", "table.menu tr td a", "table.nav tr td a",
 ]
 
 
+@lru_cache(maxsize=100_000)
+def _bucket(word: str, size: int) -> int:
+    return zlib.crc32(word.encode()) % size
+
+
+@lru_cache(maxsize=100_000)
+def _bits(name: str) -> int:
+    """The bits of a tag, or of a class or id written with a dot, in a path vector."""
+    return 0 if name in ("html", "body") else 1 << _bucket(name, PATH_SIZE) | 1 << _bucket(name + "+", PATH_SIZE)
+
+
+def _all_bits(names: Iterable[str]) -> int:
+    return reduce(int.__or__, map(_bits, names), 0)
+
+
 class _Blocks(HTMLParser):
-    """Splits a page at block-level tags."""
+    """Splits a page at block-level tags.
+
+    Every open tag carries the bits of all tags above it, so a page with many unclosed tags takes no longer.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str]] = []
+        self.open: list[tuple[str, int]] = []
+        self.times_open: Counter[str] = Counter()
         self.parts: list[str] = []
-        self.tags: set[str] = set()
+        self.path = 0
         self.blocks: list[Block] = []
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip a section such as <![if x]> up to its bracket, whatever it says."""
+        return self.parse_bogus_comment(i, 0)
+
+    def finish_page(self) -> None:
+        """End the page. An unfinished tag or comment at its end is markup, not text."""
+        if _MARKUP.match(self.rawdata):
+            self.rawdata = ""
+        self.close()
+        self.finish_block()
+
     def finish_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((" ".join(sorted(self.tags)), text))
-        self.parts, self.tags = [], set()
+            self.blocks.append((self.path, text))
+        self.parts, self.path = [], 0
+
+    def _close_from(self, i: int) -> None:
+        self.times_open.subtract(tag for tag, _ in self.open[i:])
+        del self.open[i:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
             self.finish_block()
-            for i in range(len(self.open) - 1, -1, -1):  # a paragraph or item ends where the next one begins
-                if self.open[i][0] == tag and tag in ("p", "li", "tr", "td", "option"):
-                    del self.open[i:]
-                elif self.open[i][0] not in _INLINE and self.open[i][0] != "p":
-                    break
+            if tag in _ENDS_ITSELF and self.times_open[tag]:
+                for i in range(len(self.open) - 1, -1, -1):
+                    if self.open[i][0] == tag:
+                        self._close_from(i)
+                        break
+                    if self.open[i][0] not in _INLINE and self.open[i][0] != "p":
+                        break
         elif tag == "br":
             self.parts.append(" ")
         if tag not in _VOID:
             named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-            self.open.append((tag, " ".join([tag, *(f".{n}" for n in named.replace("-", " ").replace("_", " ").split())])))
+            names = [tag, *(f".{n}" for n in named.replace("-", " ").replace("_", " ").split())]
+            self.open.append((tag, (self.open[-1][1] if self.open else 0) | _all_bits(names)))
+            self.times_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
             self.finish_block()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
+        if self.times_open[tag]:
+            self._close_from(next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag))
 
     def handle_data(self, data: str) -> None:
         if any(tag in _HIDDEN for tag, _ in self.open[-2:]):
             return
         self.parts.append(data)
-        if not data.isspace():
-            self.tags.update(name for _, names in self.open for name in names.split())
+        if self.open and not data.isspace():
+            self.path |= self.open[-1][1]
 
 
 def page_blocks(html: str) -> list[Block]:
     parser = _Blocks()
     parser.feed(html)
-    parser.close()
-    parser.finish_block()
+    parser.finish_page()
     return parser.blocks
 
 
-@lru_cache(maxsize=100_000)
-def _bucket(word: str, size: int) -> int:
-    return zlib.crc32(word.encode()) % size
-
-
 @lru_cache(maxsize=10_000)
-def _path_vector(tags: str) -> np.ndarray:
-    out = np.zeros(PATH_SIZE)
-    for tag in tags.split():
-        if tag not in ("html", "body"):
-            for salt in ("", "+"):
-                out[_bucket(tag + salt, PATH_SIZE)] = 1
-    return out
+def _path_vector(path: int) -> np.ndarray:
+    return np.array([path >> i & 1 for i in range(PATH_SIZE)], float)
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
     """One row per block: its tag path, its words, and its length."""
     out = np.zeros((len(blocks), PATH_SIZE + WORD_SIZE + 1))
-    for row, (tags, text) in zip(out, blocks):
-        row[:PATH_SIZE] = _path_vector(tags)
+    for row, (path, text) in zip(out, blocks):
+        row[:PATH_SIZE] = _path_vector(path)
         words = text.split(" ")
         counts = np.bincount([_bucket(w, WORD_SIZE) for w in words], minlength=WORD_SIZE)
         row[PATH_SIZE:-1] = counts / len(words)
@@ -252,13 +284,13 @@ def _pad(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, mask
 
 
-def _place(path: str) -> str:
-    """The tags and class words of a template path, written as page_blocks writes them."""
+def _place(path: str) -> int:
+    """The bits of the tags and class words in a template path."""
     names = set()
     for step in path.split():
         tag, *more = step.replace("#", ".").split(".")
         names |= {tag, *(f".{n}" for word in more for n in word.split("-"))}
-    return " ".join(sorted({"html", "body"} | names))
+    return _all_bits(names)
 
 
 def template_pages(texts: list[str], n: int = 600) -> tuple[list[list[Block]], list[np.ndarray]]:
@@ -281,7 +313,7 @@ def template_pages(texts: list[str], n: int = 600) -> tuple[list[list[Block]], l
         if rng.random() < 0.4:
             plan.insert(int(rng.integers(len(plan))), 0)
         for kind in plan:
-            new = part(ARTICLE_PLACES, 5, 200) if kind else part(OTHER_PLACES, 6, 40)
+            new = part(ARTICLE_PLACES, 5, LONGEST_PART) if kind else part(OTHER_PLACES, 6, 40)
             blocks += new
             label += [float(kind)] * len(new)
         pages.append(blocks)
@@ -289,16 +321,20 @@ def template_pages(texts: list[str], n: int = 600) -> tuple[list[list[Block]], l
     return pages, labels
 
 
-def train_labeller(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> BlockLabeller:
-    """Fit on template pages filled with the first blocks of at most `max_pages` pages."""
-    # Ids are chosen first, so that only the chosen pages' html leaves the tasks.
+def _block_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, htmls in text_slices(batch, "html"):
+            texts = {" ".join(text.split(" ")[:LONGEST_PART]) for html in htmls.to_pylist() for _, text in page_blocks(html)}
+            yield pa.RecordBatch.from_arrays([pa.array(sorted(texts), pa.string())], names=["text"])
+
+
+def train_labeller(pages: DataFrame, max_pages: int = TRAINING_PAGES, max_blocks: int = TRAINING_BLOCKS) -> BlockLabeller:
+    """Fit on template pages filled with at most `max_blocks` blocks of at most `max_pages` pages, chosen by hash."""
     ids = pages.filter("page_id is not null").select("page_id").distinct()
     chosen = ids.orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages)
-    head = F.substring(F.col("html").cast("string"), 1, 20_000)
-    sample = pages.join(F.broadcast(chosen), "page_id").groupBy("page_id").agg(F.min(head).alias("html"))
-    heads = [r.html or "" for r in sample.collect()]
-    texts = sorted({text for html in heads for _, text in page_blocks(html)}) or ["text"]
-    blocks, labels = template_pages(texts)
+    htmls = pages.join(F.broadcast(chosen), "page_id").select(F.col("html").cast("string").alias("html"))
+    texts = htmls.mapInArrow(_block_texts, "text string").distinct().orderBy(F.xxhash64("text"), "text").limit(max_blocks)
+    blocks, labels = template_pages(sorted(r.text for r in texts.collect()) or ["text"])
     return BlockLabeller().fit([block_features(b) for b in blocks], labels)
 
 
