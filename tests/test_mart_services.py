@@ -12,7 +12,7 @@ import pytest
 
 from tidemark.functions.csv_fields import NULL_TOKENS
 from tidemark.plans import archive, catalogue, gate, recovery, schedule
-from tidemark.plans.link_test import link_test, shift_correlations
+from tidemark.plans.link_test import link_test
 from tidemark.plans.refresh import MartPaths, fact_rows
 from tidemark.sources.lake import Lake
 from tidemark.sources.tables import read_table
@@ -139,14 +139,16 @@ def test_run_history(spark, lake_builder):
 def test_links_survive_a_straight_line(spark):
     rng = np.random.default_rng(8)
     x, y = rng.normal(size=(2, 40))
-    assert np.allclose(shift_correlations(x, y), [np.corrcoef(np.roll(x, k), y)[0, 1] for k in range(40)])
     years = np.arange(1980, 2020)
-    series = {"linked": (x, x + y / 3), "tilted": (x + years, 2 - years * 0.5 + x + y / 3), "flat": (0 * x + years, y), "one": (x[:1], y[:1])}
+    series = {"linked": (x, x + y / 3), "tilted": (x + years, 2 - years * 0.5 + x + y / 3), "flat": (0 * x + years, y), "apart": (x, y), "one": (x[:1], y[:1]), "two": (x[:2], y[:2])}
     rows = [(e, int(t), float(a), float(b)) for e, (p, q) in series.items() for t, a, b in zip(years, p, q)]
     pairs = spark.createDataFrame(rows, "entity string, year long, temperature_anomaly double, sea_level_change double")
     found = {r.entity: (r.n_years, r.r, r.p_value) for r in link_test(pairs).collect()}
     assert found["linked"] == found["tilted"] and found["linked"][1] > 0.9 and found["linked"][2] == 0.025
-    assert found["flat"] == (40, None, None) and found["one"] == (1, None, None)
+    left = [v - np.polyval(np.polyfit(years, v, 1), years) for v in (x, y)]
+    moved = [np.corrcoef(np.roll(left[0], k), left[1])[0, 1] for k in range(40)]
+    assert found["apart"] == (40, round(moved[0], 6), round(np.mean(np.abs(moved) >= abs(moved[0]) - 1e-9), 6))
+    assert found["flat"] == (40, None, None) and found["one"] == (1, None, None) and found["two"] == (2, None, None)
 
 
 def test_an_incomplete_archive_is_reported(spark, lake_builder, monkeypatch):

@@ -107,23 +107,6 @@ def interpolate_gaps(yearly: DataFrame, keys: list[str], time: str, value: str,
     return filled.select(*keys, F.col(time), round_half_up(value, digits).alias("filled"))
 
 
-def _best_split(rows: pd.DataFrame, min_side: int) -> tuple | None:
-    """The best split of one series from its sums per time, compared as exact fractions."""
-    rows = rows.sort_values("time")
-    sums = [Fraction(s if exact is None else exact) for s, exact in zip(rows["s"], rows["exact"])]
-    n_all, s_all = int(rows["n"].sum()), sum(sums)
-    best, n, s = None, 0, Fraction(0)
-    for time, more, value in zip(rows["time"], rows["n"], sums):
-        if n >= min_side and n_all - n >= min_side:
-            before, after = s / n, (s_all - s) / (n_all - n)
-            # The least squared deviation leaves the most to the means.
-            explained = s * before + (s_all - s) * after
-            if best is None or explained > best[0]:
-                best = explained, time, float(before), float(after)
-        n, s = n + int(more), s + value
-    return best and best[1:]
-
-
 def best_two_level_split(
     df: DataFrame, key: str, time: str, value: str, min_side: int = 5, digits: int = 6
 ) -> DataFrame:
@@ -141,8 +124,20 @@ def best_two_level_split(
     )
 
     def split(rows: pd.DataFrame) -> pd.DataFrame:
-        best = _best_split(rows, min_side)
-        return pd.DataFrame([(rows[key].iloc[0], *best)] if best else [], columns=[key, "break_year", "mean_before", "mean_after"])
+        """The best split of one series, compared as exact fractions."""
+        rows = rows.sort_values("time")
+        sums = [Fraction(s if exact is None else exact) for s, exact in zip(rows["s"], rows["exact"])]
+        n_all, s_all = int(rows["n"].sum()), sum(sums)
+        best, most, n, s = [], None, 0, Fraction(0)
+        for at, more, value in zip(rows["time"], rows["n"], sums):
+            if n >= min_side and n_all - n >= min_side:
+                before, after = s / n, (s_all - s) / (n_all - n)
+                # The least squared deviation leaves the most to the means.
+                explained = s * before + (s_all - s) * after
+                if most is None or explained > most:
+                    best, most = [(rows[key].iloc[0], at, float(before), float(after))], explained
+            n, s = n + int(more), s + value
+        return pd.DataFrame(best, columns=[key, "break_year", "mean_before", "mean_after"])
 
     kind = df.schema[key].dataType.simpleString()
     found = per_time.groupBy(key).applyInPandas(split, f"`{key}` {kind}, break_year long, mean_before double, mean_after double")

@@ -21,31 +21,6 @@ from tidemark.plans.sql_text import sql_round
 FLAT = 1e-9
 
 
-def _remainders(years: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """What the least-squares line over the years leaves."""
-    t, v = years - years.mean(), values - values.mean()
-    spread = t @ t
-    return v - t * (t @ v) / spread if spread else v
-
-
-def shift_correlations(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """The Pearson correlation of x, moved on by 0, 1, 2 ... places in a circle, with y."""
-    x, y = x - x.mean(), y - y.mean()
-    products = np.correlate(np.concatenate([x, x[:-1]]), y, "valid")  # moved back by 0, 1, 2 ... places
-    return np.append(products[:1], products[:0:-1]) / np.sqrt((x @ x) * (y @ y))
-
-
-def _link(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values("year")
-    years = rows["year"].to_numpy(float)
-    x, y = (_remainders(years, rows[c].to_numpy(float)) for c in ("temperature", "sea_level"))
-    r = p_value = None
-    if max(abs(x)) > FLAT and max(abs(y)) > FLAT:
-        correlations = shift_correlations(x, y)
-        r, p_value = correlations[0], np.mean(abs(correlations) >= abs(correlations[0]) - 1e-9)
-    return pd.DataFrame({"entity": [rows["entity"].iloc[0]], "n_years": [len(rows)], "r": [r], "p_value": [p_value]})
-
-
 def link_test(pairs: DataFrame) -> DataFrame:
     """Per entity of `pairs(entity, year, temperature_anomaly, sea_level_change)`: n_years, r and p_value.
 
@@ -55,7 +30,23 @@ def link_test(pairs: DataFrame) -> DataFrame:
     yearly = both.groupBy("entity", "year").agg(
         F.avg("temperature_anomaly").alias("temperature"), F.avg("sea_level_change").alias("sea_level")
     )
-    found = yearly.groupBy("entity").applyInPandas(_link, "entity string, n_years bigint, r double, p_value double")
+
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("year")
+        t = rows["year"].to_numpy(float) - rows["year"].mean()
+        left = []
+        for name in ("temperature", "sea_level"):  # what the least-squares line over the years leaves
+            v = rows[name].to_numpy(float) - rows[name].mean()
+            v = v - t * (t @ v) / (t @ t or 1)
+            left.append(v - v.mean())
+        (x, y), r, p_value = left, None, None
+        if max(abs(x)) > FLAT and max(abs(y)) > FLAT:
+            # Against x moved by 0, 1, 2 ... places; all places are covered, whichever way it moves.
+            moved = np.correlate(np.concatenate([x, x[:-1]]), y, "valid") / np.sqrt((x @ x) * (y @ y))
+            r, p_value = moved[0], np.mean(abs(moved) >= abs(moved[0]) - 1e-9)
+        return pd.DataFrame({"entity": [rows["entity"].iloc[0]], "n_years": [len(rows)], "r": [r], "p_value": [p_value]})
+
+    found = yearly.groupBy("entity").applyInPandas(link, "entity string, n_years bigint, r double, p_value double")
     return found.select("entity", "n_years", *[round_half_up(F.nanvl(c, F.lit(None)), 6).alias(c) for c in ("r", "p_value")])
 
 
