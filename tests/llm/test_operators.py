@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 
 import numpy as np
@@ -183,6 +184,16 @@ def test_personal_data(docs):
     assert pii.find_personal_data(docs, model).count() == docs.count()
 
 
+def test_addresses_in_any_text():
+    """Like the pattern, on made-up runs of its characters, and quick on a long run without a domain."""
+    pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    rng = np.random.default_rng(9)
+    for _ in range(3000):
+        text = "".join(rng.choice(list("ab1@@..-+ é"), rng.integers(0, 25)))
+        assert [s for s in pii.fixed_spans(text) if s[1] == 0] == [(m.start(), 0, m.end()) for m in pattern.finditer(text)]
+    assert pii.fixed_spans("a" * 2_000_000 + "@ x@y.example")[0][0] == 2_000_002
+
+
 def test_personal_data_next_to_other_numbers(spark):
     # Made up: each format runs on into the number behind it, so only the trained model finds these two.
     rng = np.random.default_rng(4)
