@@ -124,9 +124,18 @@ def fit_logistic(
     return weights[:-1] * value, float(weights[-1])
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
+def train_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int = MAX_TRAINING_ROWS,
+    max_features: int = MAX_FEATURES,
+    min_texts: int = MIN_TEXTS,
+) -> ToxicityModel:
     """Fit on the documents that `labels(doc_id, toxic)` marks 0 or 1.
 
+    At most `max_rows` of them are read, chosen by hash. The model keeps the `max_features` n-grams that tell the
+    labels apart best, among those found in at least `min_texts` of these documents.
+
     A document labelled both ways counts as toxic. Without labelled documents of both kinds the
     model scores every text 0 or 1 by the only label seen, or 0 if there is none.
     """
@@ -144,9 +153,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAIN
     counts = (
         texts.select("toxic", "text").mapInArrow(_count_grams, "gram bigint, toxic bigint, clean bigint")
         .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .filter(F.col("toxic") + F.col("clean") >= MIN_TEXTS)
+        .filter(F.col("toxic") + F.col("clean") >= min_texts)
         .select("gram", F.log(p / q).alias("ratio"), (F.abs(p - q) / F.sqrt((p + q) / 2)).alias("strength"))
-        .orderBy(F.desc("strength"), "gram").limit(MAX_FEATURES).toPandas().sort_values("gram")
+        .orderBy(F.desc("strength"), "gram").limit(max_features).toPandas().sort_values("gram")
     )
     ratio = counts["ratio"].to_numpy()
     model = ToxicityModel(counts["gram"].to_numpy(), ratio, 0.0)
