@@ -9,6 +9,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tidemark.functions.buckets import range_boundaries, range_bucket
 from tidemark.functions.csv_fields import null_tokens
 from tidemark.functions.parsing import first_available
 from tidemark.operators.series import delta_of_copies, period_delta, rolling_mean, trailing_mean_of_copies
@@ -56,3 +57,9 @@ def test_run_based_windows_equal_plain_windows_with_a_hot_key(spark):
         assert norm(plain_d.collect()) == norm(runs_d.collect())
     finally:
         series.EXPAND_CHUNK = chunk
+
+
+def test_buckets_begin_at_their_boundaries(spark):
+    edges = spark.range(1).select(F.explode(range_boundaries(0, 40, 10)).alias("edge"))
+    found = edges.select("edge", range_bucket(F.col("edge"), 0, 40, 10), range_bucket(F.col("edge") - 1, 0, 40, 10))
+    assert [tuple(r) for r in found.orderBy("edge").collect()] == [(e, e, e - 10) for e in range(0, 50, 10)]
