@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ WORD_CELLS = 1 << 24
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 
 _KINDS = byte_kinds(gaps=" \t", breaks=".,;:!?\n\x0b\x0c\r")
-_BLOCKS = "lang string, shard int, words array<string>, windows binary, counts binary"
+_BLOCKS = "lang string, shard int, size int, body binary"
 _COUNTS = "lang string, " + ", ".join(f"{w} string" for w in WORDS) + ", n bigint"
 
 
@@ -94,10 +95,35 @@ def _counted(columns: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     return columns[:, new], np.add.reduceat(counts, new)
 
 
+def _pack(words: list[str], windows: np.ndarray, counts: np.ndarray) -> tuple[int, bytes]:
+    """Counted windows over their own word list, as compressed bytes, and the size of these before compression.
+
+    Windows come in order, so the steps of their first column compress better than its values.
+    """
+    text = " ".join(words).encode()
+    steps = np.vstack([np.diff(windows[:1], prepend=0), windows[1:]])
+    head = np.array([len(text), len(words), len(counts), counts.max()], np.int64)
+    raw = b"".join([
+        head.tobytes(), text, steps.astype(np.min_scalar_type(len(words))).tobytes(),
+        counts.astype(np.min_scalar_type(head[3])).tobytes(),
+    ])
+    return len(raw), pa.compress(raw, "zstd", asbytes=True)
+
+
+def _unpack(size: int, body: bytes) -> tuple[str, int, np.ndarray, np.ndarray]:
+    """What `_pack` has packed: words joined by spaces, their number, windows and counts."""
+    raw = pa.decompress(body, size, "zstd", asbytes=True)
+    length, n_words, n, most = np.frombuffer(raw, np.int64, 4).tolist()
+    start, code = 32 + length, np.min_scalar_type(n_words)
+    windows = np.frombuffer(raw, code, LONGEST * n, start).reshape(LONGEST, n).astype(np.int64)
+    windows[0] = np.cumsum(windows[0])
+    counts = np.frombuffer(raw, np.min_scalar_type(most), n, start + LONGEST * n * code.itemsize)
+    return raw[32:start].decode(), n_words, windows, counts.astype(np.int64)
+
+
 def _window_blocks(shards: int, frequent: np.ndarray):
     """Windows counted in each slice of texts, dealt out by their first two words."""
-    schema = pa.schema([("lang", pa.string()), ("shard", pa.int32()), ("words", pa.list_(pa.string())),
-                        ("windows", pa.binary()), ("counts", pa.binary())])
+    schema = pa.schema([("lang", pa.string()), ("shard", pa.int32()), ("size", pa.int32()), ("body", pa.binary())])
     packed_cells = np.packbits(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,11 +139,8 @@ def _window_blocks(shards: int, frequent: np.ndarray):
                 blocks = []
                 for start, stop in zip(cuts, [*cuts[1:], len(counts)]):
                     used, local = np.unique(np.append(0, found[1:, start:stop]), return_inverse=True)
-                    blocks.append({
-                        "lang": lang, "shard": found[0, start], "words": names[used].tolist(),
-                        "windows": local[1:].astype(np.min_scalar_type(len(used))).tobytes(),
-                        "counts": counts[start:stop].tobytes(),
-                    })
+                    size, body = _pack(names[used].tolist(), local[1:].reshape(LONGEST, -1), counts[start:stop])
+                    blocks.append({"lang": lang, "shard": found[0, start], "size": size, "body": body})
                 yield pa.RecordBatch.from_pylist(blocks, schema)
 
     return run
@@ -128,15 +151,12 @@ def _frequent_prefixes(least: int):
     schema = pa.schema([("lang", pa.string()), *((w, pa.string()) for w in WORDS), ("n", pa.int64())])
 
     def run(table: pa.Table) -> pa.Table:
-        lists = table.column("words").combine_chunks()
-        coded = lists.flatten().dictionary_encode()  # number 0 is the padding, the first word of every list
-        codes, starts = coded.indices.to_numpy(zero_copy_only=False), lists.offsets.to_numpy() - lists.offsets[0].as_py()
-        counts = [np.frombuffer(b, np.int64) for b in table.column("counts").to_pylist()]
-        windows = []
-        for i, packed in enumerate(table.column("windows").to_pylist()):
-            width = len(packed) // (LONGEST * len(counts[i]))
-            local = np.frombuffer(packed, f"u{width}").reshape(LONGEST, -1)
-            windows.append(codes[starts[i] : starts[i + 1]][local].astype(np.int64))
+        texts, sizes, windows, counts = zip(*map(_unpack, table.column("size").to_pylist(), table.column("body").to_pylist()))
+        # Number 0 is the padding, the first word of every list.
+        coded = pc.split_pattern(pa.array([" ".join(texts)], pa.large_string()), " ").flatten().dictionary_encode()
+        codes = coded.indices.to_numpy(zero_copy_only=False)
+        starts = np.cumsum([0, *sizes[:-1]])
+        windows = [codes[start:][own].astype(np.int64) for start, own in zip(starts, windows)]
         found, n = _counted(np.hstack(windows), np.concatenate(counts))
         new = np.append(True, found[0, 1:] != found[0, :-1])
         for k in range(1, LONGEST):
@@ -144,7 +164,7 @@ def _frequent_prefixes(least: int):
             total = np.add.reduceat(n, np.flatnonzero(new))[np.cumsum(new) - 1]
             found[k:, total < least] = 0
         found, n = _counted(found, n)
-        names = [coded.dictionary.take(pa.array(column)) for column in found]
+        names = [coded.dictionary.take(pa.array(column)).cast(pa.string()) for column in found]
         lang = pa.array([table.column("lang")[0].as_py()] * len(n), pa.string())
         return pa.Table.from_arrays([lang, *names, pa.array(n)], schema=schema)
 
