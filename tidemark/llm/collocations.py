@@ -111,14 +111,13 @@ def _pack(words: list[str], windows: np.ndarray, counts: np.ndarray) -> tuple[in
 
 
 def _unpack(size: int, body: bytes) -> tuple[str, int, np.ndarray, np.ndarray]:
-    """What `_pack` has packed: words joined by spaces, their number, windows and counts."""
+    """What `_pack` has packed: words joined by spaces, their number, windows (first column in steps) and counts."""
     raw = pa.decompress(body, size, "zstd", asbytes=True)
     length, n_words, n, most = np.frombuffer(raw, np.int64, 4).tolist()
     start, code = 32 + length, np.min_scalar_type(n_words)
-    windows = np.frombuffer(raw, code, LONGEST * n, start).reshape(LONGEST, n).astype(np.int64)
-    windows[0] = np.cumsum(windows[0])
+    windows = np.frombuffer(raw, code, LONGEST * n, start).reshape(LONGEST, n)
     counts = np.frombuffer(raw, np.min_scalar_type(most), n, start + LONGEST * n * code.itemsize)
-    return raw[32:start].decode(), n_words, windows, counts.astype(np.int64)
+    return raw[32:start].decode(), n_words, windows, counts
 
 
 def _window_blocks(shards: int, frequent: np.ndarray):
@@ -155,9 +154,13 @@ def _frequent_prefixes(least: int):
         # Number 0 is the padding, the first word of every list.
         coded = pc.split_pattern(pa.array([" ".join(texts)], pa.large_string()), " ").flatten().dictionary_encode()
         codes = coded.indices.to_numpy(zero_copy_only=False)
-        starts = np.cumsum([0, *sizes[:-1]])
-        windows = [codes[start:][own].astype(np.int64) for start, own in zip(starts, windows)]
-        found, n = _counted(np.hstack(windows), np.concatenate(counts))
+        found, at = np.empty((LONGEST, sum(map(len, counts))), np.int32), 0
+        for first, own in zip(np.cumsum([0, *sizes[:-1]]), windows):
+            stop = at + own.shape[1]
+            found[0, at:stop] = codes[first + np.cumsum(own[0], dtype=np.int64)]
+            found[1:, at:stop] = codes[first:][own[1:]]
+            at = stop
+        found, n = _counted(found, np.concatenate(counts).astype(np.int64))
         new = np.append(True, found[0, 1:] != found[0, :-1])
         for k in range(1, LONGEST):
             new[1:] |= found[k, 1:] != found[k, :-1]
