@@ -57,6 +57,27 @@ def join_per_key(df: DataFrame, per_key: DataFrame, key: str, how: str = "inner"
     return df.join(side, df[key].eqNullSafe(side["_key"]), how).drop("_key")
 
 
+def median_size(df: DataFrame, key: str, value: str, out: str = "median") -> DataFrame:
+    """Per key, the exact median of a column of values from 0 up; the mean of the middle two if their number is even.
+
+    Values are counted by size class first. Only the classes around the middle are then ordered, each
+    by itself, so that no task holds all values of a key.
+    """
+    counts = df.groupBy(F.col(key).alias("_k"), F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.withColumn("_size", F.when(F.col("_v") > 0, F.floor(F.log2(F.least("_v", F.lit(1e308))) * 16)).otherwise(-(1 << 20)))
+    sizes = counts.groupBy(F.col("_k").alias(key), F.col("_size").alias("_class")).agg(F.sum("_n").alias("_in"))
+    whole = Window.partitionBy(key)
+    below = F.sum("_in").over(whole.orderBy("_class")) - F.col("_in")
+    sizes = sizes.withColumn("_below", below).withColumn("_all", F.sum("_in").over(whole))
+    low, high = F.expr("(_all - 1) div 2"), F.expr("_all div 2")
+    middle = sizes.where((F.col("_below") <= high) & (F.col("_below") + F.col("_in") > low))
+    inside = counts.join(middle, F.col("_k").eqNullSafe(F.col(key)) & (F.col("_size") == F.col("_class")))
+    end = F.col("_below") + F.sum("_n").over(Window.partitionBy(key, "_class").orderBy("_v"))
+    inside = inside.withColumn("_end", end)
+    low, high = (F.max(F.when((F.col("_end") - F.col("_n") <= at) & (at < F.col("_end")), F.col("_v"))) for at in (low, high))
+    return inside.groupBy(key).agg((low / 2 + high / 2).alias(out))
+
+
 def top_n(df: DataFrame, keys: list[str], order: list[Column], n: int, rank: str = "rank") -> DataFrame:
     """The first `n` rows per key by `order`, numbered 1..n (ties numbered in turn)."""
     w = Window.partitionBy(*keys).orderBy(*order)

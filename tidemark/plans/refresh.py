@@ -192,12 +192,11 @@ def fact_temperature(stg: DataFrame) -> DataFrame:
     )
 
 
-def fact_sea_level_unrounded(stg: DataFrame) -> DataFrame:
-    """Last reading per entity and year, fallback series, change from the previous year.
+def last_readings(stg: DataFrame) -> DataFrame:
+    """The reading that stands for each entity and year, with its day.
 
     Order matters: rank on the last day first, then resolve the value from that one
-    row (blended series, else Church and White), then drop years without a value,
-    then difference against the previous remaining year, and round last.
+    row (blended series, else Church and White), then drop years without a value.
     """
     dated = drop_nulls(stg, ["day"])
     last = latest_per_period(
@@ -212,11 +211,20 @@ def fact_sea_level_unrounded(stg: DataFrame) -> DataFrame:
         ],
         period_name="year",
     )
-    annual = last.select(
+    return last.select(
         "entity",
         "year",
+        "day",
         first_available(F.col("sea_level_change"), F.col("sea_level_church_and_white_2011")).alias("sea_level_change"),
     ).where(F.col("sea_level_change").isNotNull())
+
+
+def fact_sea_level_unrounded(stg: DataFrame) -> DataFrame:
+    """Last reading per entity and year, and its change from the previous remaining year.
+
+    Rounding comes after the difference.
+    """
+    annual = last_readings(stg).drop("day")
     return period_delta(annual, ["entity"], [F.col("year").asc()], "sea_level_change", out="yoy_change_mm")
 
 
