@@ -104,8 +104,9 @@ def source_fields(
     return data_fields(records, headers(records, objects), spec.required, tokens_to_null)
 
 
-def type_temperature(df: DataFrame, anomaly: str) -> DataFrame:
+def type_temperature(df: DataFrame, anomaly: str, keep: list[str] = ()) -> DataFrame:
     return df.select(
+        *keep,
         coerce_text(F.col("entity")).alias("entity"),
         coerce_text(F.col("code")).alias("code"),
         coerce_long_strict(F.col("year")).alias("year"),
@@ -113,8 +114,9 @@ def type_temperature(df: DataFrame, anomaly: str) -> DataFrame:
     )
 
 
-def type_sea_level(df: DataFrame, average: str) -> DataFrame:
+def type_sea_level(df: DataFrame, average: str, keep: list[str] = ()) -> DataFrame:
     return df.select(
+        *keep,
         coerce_text(F.col("entity")).alias("entity"),
         coerce_text(F.col("code")).alias("code"),
         parse_day_strict(F.col("day")).alias("day"),
@@ -124,11 +126,14 @@ def type_sea_level(df: DataFrame, average: str) -> DataFrame:
     )
 
 
-def normalise(fields: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """Rename and type bound source fields; every row is kept, strict casts fail the job."""
+def normalise(fields: DataFrame, spec: DatasetSpec, keep: list[str] = ()) -> DataFrame:
+    """Rename and type bound source fields; every row is kept, strict casts fail the job.
+
+    Columns named in `keep` come first, as they are.
+    """
     if spec.name == TEMPERATURE:
-        return type_temperature(fields, "near_surface_temperature_anomaly")
-    return type_sea_level(fields, "sea_level_average")
+        return type_temperature(fields, "near_surface_temperature_anomaly", keep)
+    return type_sea_level(fields, "sea_level_average", keep)
 
 
 def retype_lake(raw: DataFrame, spec: DatasetSpec) -> DataFrame:
