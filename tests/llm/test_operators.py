@@ -232,6 +232,51 @@ def test_quality_measures(docs):
     assert quality.repeated_words(hashes) == 6 and quality.repeated_lines("a\n\nb\na\na\n \n ") == 2
 
 
+def test_quality_measures_equal_plain_counts(spark):
+    """Over random made-up texts of few words, so that lines and windows repeat, with odd white space."""
+    rng = np.random.default_rng(8)
+    parts = ["a", "b,", "É#", "<c>", "10%", "\xa0", " ", " ", " ", "\t", "\n", "\n", "\r\n", "\x0b"]
+    texts = ["".join(rng.choice(parts, rng.integers(0, 160))) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").withColumn("lang", F.lit("en"))
+    for r in quality.quality_rules(docs).collect():
+        text = texts[r.doc_id]
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = list(zip(words, words[1:], words[2:]))
+        repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)}
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        want = (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated),
+            len(words) < 50 or 100 * len(repeated) > 50 * len(words),
+        )
+        assert tuple(r)[1:7] == want
+
+
+def test_quality_rejects_texts_unlike_their_language(spark):
+    """Also where every text of a language is junk. All texts are made up."""
+    rng = np.random.default_rng(3)
+
+    def prose(lang: str) -> str:
+        common = quality.REFERENCES[lang].words
+        rest = ["".join(rng.choice(list("etaoinshrdlu"), rng.integers(3, 10))) for _ in range(400)]
+        share = sum(common.values()) / 1000
+        pick = rng.random(400) < share
+        often = rng.choice(list(common), 400, p=np.array(list(common.values())) / sum(common.values()))
+        words = [str(often[i]) if pick[i] else rest[i] for i in range(400)]
+        return "".join(w.capitalize() + " " if i % 12 == 0 else w + (". " if i % 12 == 11 else " ") for i, w in enumerate(words))
+
+    def codes() -> str:
+        return " ".join(f"{rng.integers(10**6)}|{rng.integers(10**4)}" for _ in range(200))
+
+    def letters() -> str:
+        return " ".join("".join(rng.choice(list("qwxzkvjb"), 6)) for _ in range(300))
+
+    rows = [(i, lang, prose(lang)) for i, lang in enumerate(["en", "fr", "de", "es"])]
+    rows += [(10, None, rows[1][2]), (11, "eo", letters()), (12, "en", "the river and the stone " + " ".join(map(str, range(60))))]
+    rows += [(i, "fr", codes()) for i in range(20, 30)] + [(i, "es", letters()) for i in range(30, 40)] + [(40, None, letters())]
+    kept = {r.doc_id: r.kept for r in quality.quality_rules(spark.createDataFrame(rows, "doc_id bigint, lang string, text string")).collect()}
+    assert {i for i, ok in kept.items() if ok} == {0, 1, 2, 3, 10, 11, 12}
+
+
 def test_page_text(spark):
     # Made up page with an unclosed tag, a character reference, and parts that are not the article.
     html = (
