@@ -31,10 +31,12 @@ TOP = 2000
 # An enclosing phrase this often (in hundredths) as frequent as a phrase replaces it.
 ENCLOSED = 80
 SHARD_BYTES = 32 << 20
+COUNTED_BYTES = 8 << 20  # of text whose windows are counted before they travel
 TOP_ROWS = 50_000
 WORD_CELLS = 1 << 24
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 
+_ZSTD = ("zstd", 9)
 _KINDS = byte_kinds(gaps=" \t", breaks=".,;:!?\n\x0b\x0c\r")
 _BLOCKS = "lang string, shard int, size int, body binary"
 _COUNTS = "lang string, " + ", ".join(f"{w} string" for w in WORDS) + ", n bigint"
@@ -42,7 +44,7 @@ _COUNTS = "lang string, " + ", ".join(f"{w} string" for w in WORDS) + ", n bigin
 
 def _by_lang(batch: pa.RecordBatch) -> Iterator[tuple[str, Words, np.ndarray, np.ndarray]]:
     """Per slice and language: the words, which of them begin a piece, and the hash of each distinct word."""
-    for rows, texts in text_slices(batch):
+    for rows, texts in text_slices(batch, most=COUNTED_BYTES):
         langs = rows.column("lang").dictionary_encode()
         own = langs.indices.to_numpy(zero_copy_only=False)
         seeds = pd.util.hash_array(np.array(langs.dictionary.to_pylist(), dtype=object), categorize=False) if len(langs) else []
@@ -78,7 +80,7 @@ def _frequent_cells(texts: DataFrame, least: int) -> np.ndarray:
 def _windows(words: Words, fresh: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """One row of word numbers (from 1) for each place in every window, 0 for padding and from a rare word on."""
     piece = np.cumsum(fresh)
-    out = np.zeros((LONGEST, len(piece)), np.int64)
+    out = np.zeros((LONGEST, len(piece)), np.int32)
     out[0] = np.where(frequent[words.codes], words.codes + 1, 0)
     for k in range(1, LONGEST):
         out[k, :-k] = np.where((piece[k:] == piece[:-k]) & (out[k - 1, :-k] > 0), out[0, k:], 0)
@@ -107,12 +109,12 @@ def _pack(words: list[str], windows: np.ndarray, counts: np.ndarray) -> tuple[in
         head.tobytes(), text, steps.astype(np.min_scalar_type(len(words))).tobytes(),
         counts.astype(np.min_scalar_type(head[3])).tobytes(),
     ])
-    return len(raw), pa.compress(raw, "zstd", asbytes=True)
+    return len(raw), pa.Codec(*_ZSTD).compress(raw, asbytes=True)
 
 
 def _unpack(size: int, body: bytes) -> tuple[str, int, np.ndarray, np.ndarray]:
     """What `_pack` has packed: words joined by spaces, their number, windows (first column in steps) and counts."""
-    raw = pa.decompress(body, size, "zstd", asbytes=True)
+    raw = pa.Codec(*_ZSTD).decompress(body, size, asbytes=True)
     length, n_words, n, most = np.frombuffer(raw, np.int64, 4).tolist()
     start, code = 32 + length, np.min_scalar_type(n_words)
     windows = np.frombuffer(raw, code, LONGEST * n, start).reshape(LONGEST, n)
@@ -133,7 +135,7 @@ def _window_blocks(shards: int, frequent: np.ndarray):
                 names = np.array(["", *words.vocabulary.to_pylist()], dtype=object)
                 hashes = np.append(np.uint64(0), hashes)
                 shard = mix64(hashes[windows[0]] * np.uint64(3) + hashes[windows[1]]) % np.uint64(shards)
-                found, counts = _counted(np.vstack([shard.astype(np.int64), windows]), np.ones(len(shard), np.int64))
+                found, counts = _counted(np.vstack([shard.astype(np.int32), windows]), np.ones(len(shard), np.int64))
                 cuts = np.flatnonzero(np.diff(found[0], prepend=-1))
                 blocks = []
                 for start, stop in zip(cuts, [*cuts[1:], len(counts)]):
@@ -185,11 +187,16 @@ def phrase_counts(docs: DataFrame, least: int = LEAST) -> tuple[DataFrame, DataF
     blocks = texts.mapInArrow(_window_blocks(1 + size // SHARD_BYTES, _frequent_cells(texts, least)), _BLOCKS)
     windows = blocks.groupBy("lang", "shard").applyInArrow(_frequent_prefixes(least), _COUNTS)
     depth = F.lit(LONGEST) - F.bit_count(F.grouping_id())
-    sums = materialize(windows.rollup("lang", *WORDS).agg(F.sum("n").alias("f"), depth.alias("depth")).filter("lang is not null"))
+    # Sums over padding are no phrases. This filter runs before the shuffle, as it only reads grouping columns.
+    last = F.element_at(F.array(*WORDS), F.greatest("depth", F.lit(1)))
+    sums = materialize(
+        windows.rollup("lang", *WORDS).agg(F.sum("n").alias("f"), depth.alias("depth"))
+        .filter(F.col("lang").isNotNull() & ((F.col("depth") < 1) | (last != "")))
+    )
     words = F.slice(F.array(*WORDS), F.lit(1), F.greatest("depth", F.lit(0)))
     phrases = (
         sums.filter(F.col("depth") > 0).withColumn("words", words)
-        .filter((F.element_at("words", -1) != "") & (F.col("f") >= least))
+        .filter(F.col("f") >= least)
         .select("lang", "words", _joined(F.col("words")).alias("phrase"), "f")
     )
     return phrases, sums.filter("depth = 0").select("lang", F.col("f").alias("n"))
