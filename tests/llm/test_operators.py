@@ -211,6 +211,20 @@ def test_personal_data_next_to_other_numbers(spark):
     assert pii.span_list(spans) == "phone:3:20,card:21:37"
 
 
+def test_personal_data_in_other_formats(spark):
+    # Made up: addresses written with (at), national numbers behind a contact word, and look-alikes.
+    rng = np.random.default_rng(7)
+
+    def number() -> str:
+        return f"({rng.integers(200, 999)}) 555-{rng.integers(1000, 9999)}"
+
+    texts = [f"please call {number()} or write to user{i}(at)mail.example today" for i in range(80)]
+    texts += [f"lunch @ {i}.30 and order {number()} with part {rng.integers(10**9, 10**10)}" for i in range(80)]
+    model = pii.train_span_model(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    fixed, spans = model.spans("Call (269) 555-3296, or ann.b(at)post.example; order (269) 555-3297 @ 9.30")
+    assert fixed == [] and pii.span_list(spans) == "phone:5:19,email:24:45"
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made up: "blarg" stands for an insult.
     rng = np.random.default_rng(5)
