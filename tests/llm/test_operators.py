@@ -225,6 +225,17 @@ def test_personal_data_in_other_formats(spark):
     assert fixed == [] and pii.span_list(spans) == "phone:5:19,email:24:45"
 
 
+def test_personal_data_is_learnt_from_every_document(spark):
+    # Made up: a few contact numbers and look-alikes among many documents without any.
+    numbers = [f"({200 + 7 * i}) 555-{1000 + 37 * i}" for i in range(80)]
+    texts = [f"please call {n} today" if i % 2 else f"lunch and order {n} with part" for i, n in enumerate(numbers)]
+    few = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    docs = few.unionByName(spark.range(100, 100_000).selectExpr("id as doc_id", "'nothing' as text"))
+    assert pii.count_candidates(docs).agg({"copies": "sum"}).first()[0] >= 80
+    spans = pii.train_span_model(docs).spans("Call (269) 555-3296; order (269) 555-3297 now")[1]
+    assert pii.span_list(spans) == "phone:5:19"
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made up: "blarg" stands for an insult.
     rng = np.random.default_rng(5)

@@ -6,7 +6,7 @@ it misses a phone number or card with another number right behind it. Generators
 therefore propose overlapping spans: every run of neighbouring digit groups of a likely length.
 Boosted trees score them by their format and context.
 
-The trees learn from candidates in a sample of documents. Those that are a span of a fixed format
+The trees learn from the candidates of all documents. Those that are a span of a fixed format
 are positive, and so are addresses written with (at) and national numbers right behind a word such
 as "call". Those inside a longer match that the format refused are left out, as their truth is
 unknown. All others are negative. The threshold of each kind is the lowest score above which at
@@ -19,6 +19,7 @@ from __future__ import annotations
 import re
 import string
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -47,8 +48,7 @@ DIGITS = re.compile(r"[0-9]+")
 MORE_DIGITS = re.compile(r"[ ().-]{0,2}[0-9]")
 HIDDEN_AT = re.compile(r"\(at\)|\[at\]")
 CONTACT = re.compile(r"\b(?:call|phone|telephone|tel|mobile|fax)[.: ]{1,3}$", re.IGNORECASE)
-TRAINING_DOCUMENTS = 20_000
-TRAINING_CANDIDATES = 50_000
+HIGHEST = 40.0
 PRECISION = 0.99
 MIN_POSITIVES = 20
 
@@ -172,18 +172,22 @@ def other_format(text: str, span: Span) -> bool:
 
 
 def features(text: str, span: Span) -> list[float]:
-    """Format of a candidate and what stands around it."""
+    """Format of a candidate and what stands around it.
+
+    Lengths and counts end at HIGHEST, so that the number of different candidates stays small in any corpus.
+    """
     start, kind, stop = span
     found, before, after = text[start:stop], text[max(0, start - 1) : start], text[stop : stop + 1]
     groups = DIGITS.findall(found)
     digits = [len(g) for g in groups]
-    return [
+    values = [
         kind, stop - start, sum(digits), len(digits), max(digits, default=0), min(digits, default=0),
         digits[0] if digits else 0, digits[-1] if digits else 0, found.count("."), found.count("-"), found.count(" "),
         found.count("("), found.count("@"), found.startswith("+"), kind == 2 and luhn("".join(groups)),
         before.isalnum(), after.isalnum(), before in ("+", ".", "-", "=", '"', "/"), after in (".", "-", '"', "/"),
         _announced(text, start), kind == 0 and HIDDEN_AT.search(found) is not None,
     ]
+    return [min(float(v), HIGHEST) for v in values]
 
 
 def labelled_candidates(text: str) -> Iterator[list[float]]:
@@ -193,7 +197,7 @@ def labelled_candidates(text: str) -> Iterator[list[float]]:
     unknown = [Cover([s for s in refused if s[1] == kind]) for kind in range(len(KINDS))]
     for span in candidates(text):
         if span in positive or span in negative or not unknown[span[1]].touches(span):
-            yield [float(span in positive or other_format(text, span)), *map(float, features(text, span))]
+            yield [float(span in positive or other_format(text, span)), *features(text, span)]
 
 
 @dataclass
@@ -215,12 +219,13 @@ class BoostedTrees:
             total += tree[-1][self._leaf(tree, x)]
         return 1 / (1 + np.exp(-total))
 
-    def fit(self, x: np.ndarray, y: np.ndarray, rounds: int = 40, rate: float = 0.3) -> BoostedTrees:
-        share = np.clip(y.mean(), 1e-3, 1 - 1e-3)
+    def fit(self, x: np.ndarray, y: np.ndarray, copies: np.ndarray, rounds: int = 40, rate: float = 0.3) -> BoostedTrees:
+        """Learn labels `y` from different rows `x`, each of which stands for a number of equal candidates."""
+        share = np.clip(np.average(y, weights=copies), 1e-3, 1 - 1e-3)
         self.bias = float(np.log(share / (1 - share)))
         for _ in range(rounds):
             p = self.score(x)
-            slope, curve = y - p, p * (1 - p) + 1e-6
+            slope, curve = copies * (y - p), copies * (p * (1 - p) + 1e-6)
             f, cut = _best_cut(x, slope, curve)
             low = x[:, f] <= cut
             tree = (f, cut, *_best_cut(x[low], slope[low], curve[low]), *_best_cut(x[~low], slope[~low], curve[~low]), None)
@@ -262,42 +267,50 @@ class SpanModel:
         return fixed, sorted(taken)
 
 
-def train_span_model(
-    docs: DataFrame, max_documents: int = TRAINING_DOCUMENTS, max_candidates: int = TRAINING_CANDIDATES
-) -> SpanModel:
-    """Fit on at most `max_candidates` candidates of `max_documents` documents, both chosen by hash.
-
-    Each half of them is held out once to find the thresholds. A kind with under 20 positive
-    candidates, or without a negative one, adds no spans.
-    """
-    chosen = docs.filter("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
+def count_candidates(docs: DataFrame) -> DataFrame:
+    """Each different label and features among the candidates of all texts (row), with their number (copies)."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, part in text_slices(batch):
-                rows = [row for text in part.to_pylist() for row in labelled_candidates(text)]
-                yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64()))], names=["row"])
+                rows = Counter(tuple(row) for text in part.to_pylist() for row in labelled_candidates(text))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(map(list, rows), pa.list_(pa.float64())), pa.array(rows.values(), pa.int64())],
+                    names=["row", "copies"],
+                )
+
+    found = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(label, "row array<double>, copies bigint")
+    return found.groupBy("row").agg(F.sum("copies").alias("copies"))
+
+
+def train_span_model(docs: DataFrame) -> SpanModel:
+    """Fit on the candidates of all documents; equal ones travel and count as one row with their number.
 
-    found = texts.select("text").mapInArrow(label, "row array<double>")
-    rows = sorted(tuple(r.row) for r in found.orderBy(F.xxhash64("row"), "row").limit(max_candidates).collect())
+    Each half of them is held out once to find the thresholds. A kind with under 20 positive
+    candidates, or without a negative one, adds no spans.
+    """
+    data = np.array(sorted((*r.row, r.copies) for r in count_candidates(docs).collect()))
     thresholds = np.full(len(KINDS), np.inf)
-    if len(rows) < 2 * MIN_POSITIVES:
+    if not len(data) or data[:, -1].sum() < 2 * MIN_POSITIVES:
         return SpanModel(BoostedTrees(), thresholds)
-    data = np.array(rows)
-    x, y, score = data[:, 1:], data[:, 0], np.empty(len(data))
-    for fold in (0, 1):
-        score[fold::2] = BoostedTrees().fit(x[1 - fold :: 2], y[1 - fold :: 2]).score(x[fold::2])
+    x, y, copies = data[:, 1:-1], data[:, 0], data[:, -1]
+    # Every other candidate belongs to the second half, so that equal ones are shared out evenly.
+    ends = np.cumsum(copies)
+    second = ends // 2 - (ends - copies) // 2
+    halves = [copies - second, second]
+    scores = [BoostedTrees().fit(x[h > 0], y[h > 0], h[h > 0]).score(x) for h in reversed(halves)]
+    held, score = np.concatenate(halves), np.concatenate(scores)
+    kind, positive = np.tile(x[:, 0], 2), np.tile(y, 2) * held
     for k in range(len(KINDS)):
-        own = x[:, 0] == k
-        order = np.argsort(-score[own], kind="stable")
-        right, cut = np.cumsum(y[own][order]), score[own][order]
-        good = (right >= PRECISION * np.arange(1, len(cut) + 1)) & (np.append(cut[1:], -1) < cut) & (right >= MIN_POSITIVES)
-        if good.any() and right[-1] < len(right):
+        own = np.flatnonzero((kind == k) & (held > 0))
+        own = own[np.argsort(-score[own], kind="stable")]
+        right, seen, cut = np.cumsum(positive[own]), np.cumsum(held[own]), score[own]
+        good = (right >= PRECISION * seen) & (np.append(cut[1:], -1) < cut) & (right >= MIN_POSITIVES)
+        if good.any() and right[-1] < seen[-1]:
             last = np.flatnonzero(good)[-1]
             # Halfway to the next candidate, but never one that is more likely something else.
             thresholds[k] = max(0.5, (cut[last] + np.append(cut, 0)[last + 1]) / 2)
-    return SpanModel(BoostedTrees().fit(x, y), thresholds)
+    return SpanModel(BoostedTrees().fit(x, y, copies), thresholds)
 
 
 def span_list(spans: list[Span]) -> str:
