@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators.pairs import top_correlated_partners
+from tidemark.operators.pairs import _block_correlations, top_correlated_partners
 from tidemark.plans import analytics, models, quality
 from tidemark.plans.mart import fact_table, staging_table
 
@@ -144,3 +146,20 @@ def test_partners_across_blocks(spark):
         for rank, j in enumerate(np.argsort(-matrix[i])[:3], start=1):
             partner, common, r = found[f"e{i:02}", rank]
             assert (partner, common) == (f"e{j:02}", 30) and abs(r - matrix[i, j]) < 1e-6
+
+
+def test_one_block_takes_little_more_room_than_its_correlations():
+    n = 1000
+    values = np.random.default_rng(12).normal(size=(n, 30))
+    block = pd.DataFrame({
+        "entity": [f"e{i:04}" for i in range(n)], "years": [np.arange(1990, 2020)] * n, "series": list(values),
+        "_block": 0, "_low": 0, "_high": 0,
+    })
+    tracemalloc.start()
+    found = _block_correlations(3, 20)(block)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 6 * 8 * n * n
+    matrix = np.corrcoef(values)
+    np.fill_diagonal(matrix, -2)
+    assert found["partner"].to_list() == [f"e{j:04}" for row in matrix for j in np.argsort(-row)[:3]]
