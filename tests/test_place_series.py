@@ -10,7 +10,7 @@ import pytest
 
 from tidemark.operators.stats import median_size
 from tidemark.plans.place_index import AGGREGATES, place_index, world_from_places
-from tidemark.plans.suspects import suspect_readings
+from tidemark.plans.suspects import expected_levels, suspect_readings
 
 READINGS = "entity string, day date, sea_level_change double, sea_level_church_and_white_2011 double, sea_level_uhslc double"
 
@@ -75,3 +75,17 @@ def test_suspect_readings(spark):
     assert out[0][None, dt.date(1999, 1, 1), False] == (float("inf"), None)
     for key in (k for k in out[0] if k[0]):
         assert np.subtract(out[1][key], out[0][key]) == pytest.approx([1000, 1000])
+
+
+def test_expected_levels_of_dense_and_long_series(spark):
+    """Medians of thousands of readings at a time, and across the edges of blocks of days."""
+    rng = np.random.default_rng(8)
+    dense = [("dense", dt.date(2000, 1, 1) + dt.timedelta(days=i % 40), float(i)) for i in range(30_001)]
+    days = np.sort(rng.choice(9000, 700, replace=False))
+    values = rng.normal(size=700)
+    long = [(None, dt.date(1600, 1, 1) + dt.timedelta(days=int(d)), float(v)) for d, v in zip(days, values)]
+    found = expected_levels(spark.createDataFrame(dense + long, "entity string, day date, value_mm double")).collect()
+    assert len(found) == len(dense) + len(long)
+    assert {r.expected_mm for r in found if r.entity} == {15_000.0}
+    want = [np.median(values[abs(days - d) <= 45]) for d in days]
+    assert [r.expected_mm for r in sorted((r for r in found if not r.entity), key=lambda r: r.day)] == want

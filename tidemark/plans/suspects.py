@@ -7,7 +7,8 @@ when some readings are wrong, and a shift of a whole series moves nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import first_available
@@ -19,7 +20,7 @@ from tidemark.plans.specs import SEA_LEVEL
 AROUND = 45  # days on either side
 MOST = 10  # usual distances
 # Days that one task reads for a place, so that no long series is a single task.
-BLOCK = 720
+BLOCK = 3600
 # Doubles that should be equal may differ by this much after a subtraction.
 NOISE = 1e-9
 
@@ -28,13 +29,27 @@ def expected_levels(readings: DataFrame, around: int = AROUND) -> DataFrame:
     """Adds expected_mm to `readings(entity, day, value_mm)`: the median of the finite values up to `around` days away.
 
     Series are cut into blocks of days. Readings near an edge also go to the block beyond it, as neighbours only.
+    Within a block the values around a reading stay in order from one reading to the next, so that a median
+    costs little more than the few values that come and go.
     """
     at = F.unix_date("day")
     block = [F.floor((at + step) / BLOCK) for step in (0, -around, around)]
     spread = readings.withColumn("at", at).withColumn("own", block[0]).withColumn("block", F.explode(F.array_distinct(F.array(*block))))
-    near = Window.partitionBy("entity", "block").orderBy("at").rangeBetween(-around, around)
-    middle = F.percentile(F.when(is_finite(F.col("value_mm")), F.col("value_mm")), F.lit(0.5)).over(near)
-    return spread.withColumn("expected_mm", middle).where("own = block").drop("at", "own", "block")
+    finite = F.when(is_finite(F.col("value_mm")), F.col("value_mm")).alias("finite")
+
+    def medians(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("at")
+        days = pd.to_timedelta(rows["at"] - rows["at"].iloc[0], unit="D")
+        near = pd.Series(rows["finite"].to_numpy("float64"), index=pd.TimedeltaIndex(days))
+        middle = near.rolling(pd.Timedelta(days=2 * around), min_periods=1, center=True, closed="both").median()
+        rows["expected_mm"] = middle.to_numpy()
+        return rows.loc[rows["own"] == rows["block"], ["entity", "at", "value_mm", "expected_mm"]]
+
+    found = spread.select("entity", "at", "value_mm", finite, "own", "block").groupBy("entity", "block").applyInPandas(
+        medians, "entity string, at int, value_mm double, expected_mm double"
+    )
+    known = F.when(~F.isnan("expected_mm"), F.col("expected_mm"))
+    return found.select("entity", F.date_from_unix_date("at").alias("day"), "value_mm", known.alias("expected_mm"))
 
 
 def suspect_readings(stg: DataFrame, around: int = AROUND, most: float = MOST) -> DataFrame:
