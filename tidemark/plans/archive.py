@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans.specs import DATASETS
 from tidemark.session import fresh_dir
-from tidemark.sources.lake import Lake, distinct_generations
+from tidemark.sources.lake import Lake, by_keys, distinct_generations
 from tidemark.sources.tables import read_table, replace_table
 
 
@@ -30,13 +30,14 @@ def raw_versions(lake: Lake) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def archived(versions: DataFrame) -> DataFrame:
-    """Each distinct record of a file name, with the generations that hold it, as often as they do."""
-    copies = versions.groupBy("object_name", "is_header", "record", "generation").agg(F.count(F.lit(1)).alias("n"))
-    held = F.array_sort(F.collect_list(F.struct("generation", "n")))
-    listed = F.flatten(F.transform("held", lambda g: F.array_repeat(g["generation"], g["n"].cast("int"))))
-    return copies.groupBy("object_name", "is_header", "record").agg(held.alias("held")).select(
-        "object_name", "is_header", "record", listed.alias("generations")
+def archived(versions: DataFrame, rows: int) -> DataFrame:
+    """Each distinct record of a file name, with the generations that hold it, as often as they do.
+
+    `rows` is about how many records there are.
+    """
+    together = by_keys(versions, ["object_name", "record"], rows)
+    return together.groupBy("object_name", "is_header", "record").agg(
+        F.array_sort(F.collect_list("generation")).alias("generations")
     )
 
 
@@ -53,8 +54,9 @@ def _fingerprints(versions: DataFrame) -> DataFrame:
 
 def archive_raw_history(spark: SparkSession, lake_root: str) -> DataFrame:
     """Write the archive, check that every file version can be restored from it, and return its rows."""
-    versions, target = raw_versions(Lake(spark, lake_root)), f"{fresh_dir(spark, 'archive')}/raw_history"
-    replace_table(archived(versions), target)
+    lake, target = Lake(spark, lake_root), f"{fresh_dir(spark, 'archive')}/raw_history"
+    versions = raw_versions(lake)
+    replace_table(archived(versions, lake.count_records(DATASETS)), target)
     archive = read_table(spark, target)
     # Both sides are summed in one aggregate: what is left over names the versions that differ.
     differing = _fingerprints(versions).exceptAll(_fingerprints(restored(archive)))
