@@ -30,3 +30,14 @@ def test_archive_moves_records_once_in_bounded_partitions(spark, monkeypatch):
     found = archived(spark.createDataFrame(rows, "object_name string, generation bigint, is_header boolean, record string"), 1000)
     assert shuffles(found) == ["object_name, record, 100"]
     assert sorted(map(tuple, found.collect())) == [("a", False, "x", [1, 2, 2]), ("a", True, "x", [1]), ("b", False, "x", [1])]
+
+
+def test_revisions_compare_rows_in_bounded_partitions(spark, lake_builder, monkeypatch):
+    monkeypatch.setattr(lake, "ROWS_PER_TASK", 1 / 10)
+    lake_builder.add("temperature", "a.csv", 1, [TEMPERATURE_HEADER, "X,,1990,1", "X,,1990,1", "X,,1991,2"])
+    lake_builder.add("temperature", "a.csv", 2, [TEMPERATURE_HEADER, "X,,1990,1", "X,,1992,2"])
+    lake_builder.add("sea_level", "b.csv", 1, [SEA_LEVEL_HEADER])
+    found = history.object_revision_diff(spark, lake_builder.write())
+    assert "object_name, row, 80" in shuffles(found)
+    assert not [keys for keys in shuffles(found) if "pair, row" in keys]
+    assert [tuple(r) for r in found.collect()] == [("a.csv", 2, 1, 1, 2, 1)]
