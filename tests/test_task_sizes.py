@@ -41,3 +41,15 @@ def test_revisions_compare_rows_in_bounded_partitions(spark, lake_builder, monke
     assert "object_name, row, 80" in shuffles(found)
     assert not [keys for keys in shuffles(found) if "pair, row" in keys]
     assert [tuple(r) for r in found.collect()] == [("a.csv", 2, 1, 1, 2, 1)]
+
+
+def test_repeated_keys_are_counted_in_bounded_partitions(spark, monkeypatch):
+    monkeypatch.setattr(lake, "ROWS_PER_TASK", 1 / 10)
+    staged = {
+        "temperature": spark.createDataFrame([(None, 1990, 1.0), (None, 1990, 2.0), ("X", 1990, 1.0)], "entity string, year bigint, global_temperature_anomaly double"),
+        "sea_level": spark.createDataFrame([("X", dt.date(2000, 1, 2), 1.0)] * 4, "entity string, day date, sea_level_change double"),
+    }
+    monkeypatch.setattr(quality, "staging_table", lambda spark, root, ds: staged[ds])
+    found = quality.duplicate_keys(spark, "")
+    assert shuffles(found) == ["entity, year, 30", "entity, day, 40"]
+    assert sorted(map(tuple, found.collect())) == [("sea_level", "X", "2000-01-02", 4, 1), ("temperature", None, "1990", 2, 2)]

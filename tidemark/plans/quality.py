@@ -19,6 +19,7 @@ from tidemark.plans.mart import fact_table, staging_table
 from tidemark.plans.refresh import STAGED_SEA_LEVEL_SQL, STAGED_TEMPERATURE_SQL
 from tidemark.plans.sql_text import sql_round
 from tidemark.plans.specs import DATASETS, SEA_LEVEL, TEMPERATURE
+from tidemark.sources.lake import by_keys
 
 PERIOD = {TEMPERATURE: "year", SEA_LEVEL: "day"}
 KEY_MEASURE = {TEMPERATURE: "global_temperature_anomaly", SEA_LEVEL: "sea_level_change"}
@@ -39,10 +40,10 @@ def duplicate_keys(spark: SparkSession, lake_root: str) -> DataFrame:
     for ds in DATASETS:
         stg = staging_table(spark, lake_root, ds).where(F.col(PERIOD[ds]).isNotNull())
         parts.append(
-            stg.groupBy("entity", _period_text(ds).alias("key_value"))
+            by_keys(stg, ["entity", PERIOD[ds]], stg.count()).groupBy("entity", PERIOD[ds])
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(KEY_MEASURE[ds]).alias("n_values"))
             .where(F.col("n_rows") > 1)
-            .select(F.lit(ds).alias("dataset"), "entity", "key_value", "n_rows", "n_values")
+            .select(F.lit(ds).alias("dataset"), "entity", _period_text(ds).alias("key_value"), "n_rows", "n_values")
         )
     return parts[0].unionByName(parts[1])
 
