@@ -53,3 +53,13 @@ def test_repeated_keys_are_counted_in_bounded_partitions(spark, monkeypatch):
     found = quality.duplicate_keys(spark, "")
     assert shuffles(found) == ["entity, year, 30", "entity, day, 40"]
     assert sorted(map(tuple, found.collect())) == [("sea_level", "X", "2000-01-02", 4, 1), ("temperature", None, "1990", 2, 2)]
+
+
+def test_only_last_readings_of_a_file_meet_its_states(spark, lake_builder, monkeypatch):
+    days = [f"X,,2000-01-{day:02d},{day},," for day in range(1, 31)]
+    for generation in (1, 2, 3):
+        lake_builder.add("sea_level", "a.csv", generation, [SEA_LEVEL_HEADER, *days])
+    counts, build = [], fact_history.FACT_BUILDERS[SEA_LEVEL]
+    monkeypatch.setitem(fact_history.FACT_BUILDERS, SEA_LEVEL, lambda rows: counts.append(rows.count()) or build(rows))
+    found = fact_history.fact_states(lake.Lake(spark, lake_builder.write()), SEA_LEVEL).collect()
+    assert counts == [3] and [(r.year, r.measure, r.valid_to) for r in found] == [(2000, 30.0, None)]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans.files import bad_objects
 from tidemark.plans.history import entity_files
-from tidemark.plans.refresh import FACT_BUILDERS, normalise
+from tidemark.plans.refresh import FACT_BUILDERS, last_rows, normalise
 from tidemark.plans.schedule import current_spans
 from tidemark.plans.specs import FACT_COLUMNS, SEA_LEVEL, SPECS, TEMPERATURE
 from tidemark.session import fresh_dir
@@ -46,6 +46,9 @@ def fact_states(lake: Lake, dataset: str) -> DataFrame:
     records = lake.records(dataset)
     fields = data_fields(records, headers(records, spans), SPECS[dataset].required)
     staged = normalise(fields, SPECS[dataset], keep=["object_id"])
+    if dataset == SEA_LEVEL:
+        # Only a file's last reading of a year can be the last of all files; the others need not meet every state.
+        staged = last_rows(staged, ["object_id", "entity"]).drop("year")
     same = (F.col("object_id") == F.col("file")) & F.col("entity").eqNullSafe(F.col("state.entity"))
     fact = FACT_BUILDERS[dataset](staged.join(states, same).withColumn("entity", F.col("state")))
     measure, window_value = FACT_COLUMNS[dataset][2:]
