@@ -63,3 +63,13 @@ def test_only_last_readings_of_a_file_meet_its_states(spark, lake_builder, monke
     monkeypatch.setitem(fact_history.FACT_BUILDERS, SEA_LEVEL, lambda rows: counts.append(rows.count()) or build(rows))
     found = fact_history.fact_states(lake.Lake(spark, lake_builder.write()), SEA_LEVEL).collect()
     assert counts == [3] and [(r.year, r.measure, r.valid_to) for r in found] == [(2000, 30.0, None)]
+
+
+def test_only_records_of_wanted_objects_are_split(spark, lake_builder):
+    lake_builder.add("temperature", "a.csv", 1, [TEMPERATURE_HEADER, "X,,1990,1"])
+    lake_builder.add("temperature", "b.csv", 1, [TEMPERATURE_HEADER, "Y,,1990,1"])
+    tables = lake.Lake(spark, lake_builder.write())
+    records = tables.records("temperature")
+    found = data_fields(records, headers(records, tables.objects().where("object_name = 'b.csv'")), ["entity", "year"])
+    before_join = plan(found, "optimizedPlan").split("Join", 1)[1]
+    assert "split(" not in before_join and [(r.entity, r.year) for r in found.collect()] == [("Y", "1990")]
