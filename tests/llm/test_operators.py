@@ -71,7 +71,10 @@ def test_large_groups_keep_every_link(spark, monkeypatch):
                 old, new = max(component[i], component[j]), min(component[i], component[j])
                 component = [new if c == old else c for c in component]
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    moved, full_sets = [], near_dup._full_sets
+    monkeypatch.setattr(near_dup, "_full_sets", lambda size: moved.append(size) or full_sets(size))
     found = {r.doc_id: r.component_id for r in near_dup.near_duplicates(docs, 2).collect()}
+    assert moved == [2]  # small and large families share one join with the texts
     assert 1 < len(set(component)) < 60 and found == dict(enumerate(component))
 
 

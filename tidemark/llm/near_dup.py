@@ -149,14 +149,14 @@ def _compared(members: DataFrame, keys: list[str], value: str, compare) -> DataF
 
 
 def _linked(members: DataFrame, sizes: DataFrame, group: str, value: str, compare, prepared=lambda rows: rows) -> DataFrame:
-    """links(a, b) that join all similar members of each group of `members(group, id)`.
+    """links(a, b) that join all similar members of each group of `members(group, blocks, id)`.
 
-    `sizes(group, blocks)` says into how many blocks a group is dealt, and `prepared` adds the value to compare.
+    `sizes(group, blocks)` says into how many blocks a group is dealt. `prepared` adds the value to compare, unless
+    the members have it. It runs for small and for large groups, so what is costly to add belongs into `members`.
     A group of one block is compared at once. A larger one is dealt into its blocks, and every block also gets the
     group's first member. What is linked with it there is settled: in a group of copies, nearly everything. Only
     the others then meet all blocks, so the work grows with the group, not with its square.
     """
-    members = members.join(sizes, group)
     small = _compared(prepared(members.filter("blocks = 1")).withColumn("lead", F.lit(False)), [group], value, compare)
     if sizes.filter("blocks > 1").isEmpty():
         return small
@@ -313,7 +313,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         keys.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"), F.count("*").alias("n")).filter("n > 1").drop("n")
     )
     alike = _linked(
-        keys, shared, "band", "signature", _similar_by_signature(estimate_floor(percent / 100)),
+        keys.join(shared, "band"), shared, "band", "signature", _similar_by_signature(estimate_floor(percent / 100)),
         lambda rows: rows.join(firsts.select("id", "signature"), "id"),
     )
     families = materialize(
@@ -329,11 +329,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         )
     )
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("string").alias("text"))
-    confirmed = _linked(
-        families, blocks, "family", "shingles", _similar_by_sets(percent),
-        lambda rows: texts.join(rows, "id").select("family", "blocks", "id", "text")
-        .mapInArrow(_full_sets(shingle_words), "family bigint, blocks bigint, id bigint, shingles binary"),
+    # Written once: this join moves every text, so small and large families share it.
+    sets = materialize(
+        texts.join(families.join(blocks, "family"), "id").select("family", "blocks", "id", "text")
+        .mapInArrow(_full_sets(shingle_words), "family bigint, blocks bigint, id bigint, shingles binary")
     )
+    confirmed = _linked(sets, blocks, "family", "shingles", _similar_by_sets(percent))
     groups = connected_components(confirmed).select(F.col("node").alias("id"), "component")
 
     named = classes.join(groups, "id", "left").select(*same_set, F.coalesce("component", "id").alias("component"))
