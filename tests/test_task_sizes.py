@@ -27,7 +27,8 @@ def shuffles(df) -> list[str]:
 def test_archive_moves_records_once_in_bounded_partitions(spark, monkeypatch):
     monkeypatch.setattr(lake, "ROWS_PER_TASK", 10)
     rows = [("a", 2, False, "x"), ("a", 1, False, "x"), ("a", 2, False, "x"), ("a", 1, True, "x"), ("b", 1, False, "x")]
-    found = archived(spark.createDataFrame(rows, "object_name string, generation bigint, is_header boolean, record string"), 1000)
+    versions = spark.createDataFrame(rows, "object_name string, generation bigint, is_header boolean, record string")
+    found = archived(lake.by_keys(versions, ["object_name", "record"], 1000))
     assert shuffles(found) == ["object_name, record, 100"]
     assert sorted(map(tuple, found.collect())) == [("a", False, "x", [1, 2, 2]), ("a", True, "x", [1]), ("b", False, "x", [1])]
 

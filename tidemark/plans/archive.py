@@ -30,13 +30,9 @@ def raw_versions(lake: Lake) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def archived(versions: DataFrame, rows: int) -> DataFrame:
-    """Each distinct record of a file name, with the generations that hold it, as often as they do.
-
-    `rows` is about how many records there are.
-    """
-    together = by_keys(versions, ["object_name", "record"], rows)
-    return together.groupBy("object_name", "is_header", "record").agg(
+def archived(versions: DataFrame) -> DataFrame:
+    """Each distinct record of a file name, with the generations that hold it, as often as they do."""
+    return versions.groupBy("object_name", "is_header", "record").agg(
         F.array_sort(F.collect_list("generation")).alias("generations")
     )
 
@@ -56,7 +52,8 @@ def archive_raw_history(spark: SparkSession, lake_root: str) -> DataFrame:
     """Write the archive, check that every file version can be restored from it, and return its rows."""
     lake, target = Lake(spark, lake_root), f"{fresh_dir(spark, 'archive')}/raw_history"
     versions = raw_versions(lake)
-    replace_table(archived(versions, lake.count_records(DATASETS)), target)
+    together = by_keys(versions, ["object_name", "record"], lake.count_records(DATASETS))
+    replace_table(archived(together), target)
     archive = read_table(spark, target)
     # Both sides are summed in one aggregate: what is left over names the versions that differ.
     differing = _fingerprints(versions).exceptAll(_fingerprints(restored(archive)))
